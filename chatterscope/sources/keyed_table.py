@@ -1,0 +1,90 @@
+"""Parquet tables with one row per key, updated by dynamic partition overwrite.
+
+The partition column, ``shard``, is computed from the key, so a change reads and rewrites only the shards that its
+keys fall in. A table expects one writer at a time.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chatterscope import files
+from chatterscope.workspace import cached
+
+
+def id_shard(key: str, block_bits: int = 20, shards: int = 256) -> Column:
+    """Deal blocks of neighbouring ids out to shards. A load of recent ids then touches only a few of them."""
+    return F.pmod(F.shiftright(key, block_bits), F.lit(shards))
+
+
+def hash_shard(key: str, shards: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(shards))
+
+
+@dataclass(frozen=True, eq=False)
+class KeyedTable:
+    spark: SparkSession
+    path: str
+    schema: str
+    keys: Sequence[str]
+    shard: Column
+
+    def shards(self) -> list[int]:
+        return files.numbered_children(self.spark, self.path, "shard")
+
+    def read(self, shards: Sequence[int] | None = None) -> DataFrame:
+        """The stored rows of all shards or of some. A table that was never written is empty."""
+        paths = [self.path] if shards is None else [f"{self.path}/shard={shard}" for shard in shards]
+        present = [path for path in paths if files.exists(self.spark, path)]
+        return self.spark.read.schema(self.schema).parquet(*present).drop("shard")
+
+    def touched(self, rows: DataFrame) -> list[int]:
+        """The shards that rows fall in."""
+        return [shard for (shard,) in rows.select(self.shard).distinct().collect()]
+
+    def replace_shards(self, rows: DataFrame) -> None:
+        """Make rows the whole content of the shards that they fall in. A large shard is written by many tasks."""
+        sharded = rows.withColumn("shard", self.shard).hint("rebalance", "shard")
+        writer = sharded.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite", partitionBy="shard")
+
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Rewrite the shards that rows touch as ``combine(their stored rows, rows)``."""
+        with cached(rows):
+            if shards := self.touched(rows):
+                self.replace_shards(combine(self.read(shards), rows))
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert rows, in place of the stored rows with the same keys."""
+        self.merge(rows, lambda stored, new: stored.join(new, list(self.keys), "left_anti").unionByName(new))
+
+    def accumulate(self, increments: DataFrame, batch_id: int, totals: Sequence[Column]) -> None:
+        """Fold a micro-batch's partial results into the table with the aggregates ``totals``, exactly once.
+
+        The table's ``batch_id`` column tells which batch changed a row last, so a batch that is run again after a
+        crash skips the rows that it had reached.
+        """
+
+        def add(stored: DataFrame, new: DataFrame) -> DataFrame:
+            unapplied = new.join(stored.where(F.col("batch_id") >= batch_id), list(self.keys), "left_anti")
+            return stored.unionByName(unapplied).groupBy(*self.keys).agg(*totals, F.max("batch_id").alias("batch_id"))
+
+        self.merge(with_batch_id(increments, batch_id), add)
+
+
+def window_table(spark: SparkSession, path: str, columns: str) -> KeyedTable:
+    """A table with a shard per ``window_end``, so that writing a window again replaces it and touches no other."""
+    return KeyedTable(spark, path, f"window_end timestamp, {columns}", ["window_end"], F.unix_seconds("window_end"))
+
+
+def batch_table(spark: SparkSession, path: str, columns: str) -> KeyedTable:
+    """A table with a shard per ``batch_id``, so that appending a micro-batch again adds no copies."""
+    return KeyedTable(spark, path, f"{columns}, batch_id bigint", ["batch_id"], F.col("batch_id"))
+
+
+def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
