@@ -13,7 +13,8 @@ from chatterscope.functions.windows import SlidingWindows
 from chatterscope.models import ClusterModel, IdfModel, UpdateRule
 from chatterscope.operators import topics
 from chatterscope.operators.deliveries import first_deliveries
-from chatterscope.operators.tracking import VERSION_COLUMNS, Stretch, Tracker, windowed_posts
+from chatterscope.operators.stretches import windowed_posts
+from chatterscope.operators.tracking import VERSION_COLUMNS, TrackedStretch, track
 from chatterscope.sources.keyed_table import window_table
 from chatterscope.sources.lexicons import Lexicon
 from chatterscope.sources.messages import decode_posts
@@ -64,7 +65,7 @@ class TrendStore:
         self._per_window = per_window
         self._keep_members = keep_members
 
-    def write(self, stretch: Stretch) -> None:
+    def write(self, stretch: TrackedStretch) -> None:
         """Store the windows of a stretch, in place of whatever was stored for them before."""
         self.models.replace_shards(stretch.versions())
         members = stretch.members().select("window_end", "post_id", "cluster_id", "sq_dist", "text")
@@ -93,14 +94,14 @@ class TrendStore:
         return self.snapshots.read().select("window_end", F.inline("clusters"))
 
 
-def track_messages(messages: DataFrame, settings: TrendSettings, *other_rules: UpdateRule) -> Iterator[Stretch]:
+def track_messages(messages: DataFrame, settings: TrendSettings, *other_rules: UpdateRule) -> Iterator[TrackedStretch]:
     """Train across all windows of stored messages. Each further rule trains a further model in the same passes."""
     posts = decode_posts(messages.drop("account"))
     if settings.by_publish_time:
         posts = first_deliveries(posts)
-    tracker = Tracker(settings.start, settings.windows, [settings.rule, *other_rules], settings.idf)
     with temporary_folder(messages.sparkSession, "posts") as folder:
-        yield from tracker.advance(write_table(settings.windowed(posts), folder, "hour"))
+        stored = write_table(settings.windowed(posts), folder, "hour")
+        yield from track(stored, settings.start, settings.windows, [settings.rule, *other_rules], settings.idf)
 
 
 def backfill(messages: DataFrame, store: TrendStore, settings: TrendSettings) -> None:

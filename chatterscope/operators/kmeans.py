@@ -83,6 +83,12 @@ def cache_vectors(
         yield VectorSet(vectors, partitions)
 
 
+def usable_features(rows: DataFrame, length: int) -> DataFrame:
+    """The rows whose ``features`` are exactly ``length`` finite numbers."""
+    finite = F.forall("features", lambda value: F.abs(value) < math.inf)
+    return rows.where((F.size("features") == length) & finite)
+
+
 def random_model(spark: SparkSession, clusters: int, dimensions: int, weight: float = 0.0, seed: int = 0) -> ClusterModel:
     """Standard-normal centres of one weight: the same numbers that MLlib draws on the JVM for this seed."""
     if clusters < 1 or dimensions < 1 or weight < 0:

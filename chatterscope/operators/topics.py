@@ -11,7 +11,7 @@ from chatterscope.functions.text import distinct_words, post_terms
 from chatterscope.functions.windows import utc_text
 from chatterscope.operators.kmeans import DISTANCE_DECIMALS, representatives, with_assignment
 from chatterscope.operators.ranking import top_per_group
-from chatterscope.operators.tracking import Stretch
+from chatterscope.operators.tracking import TrackedStretch
 
 WINDOW_CLUSTER = ["window_end", "cluster_id"]
 REPRESENTATIVES = "array<struct<cluster_id:bigint,post_id:bigint,text:string,sq_dist:double>>"
@@ -44,7 +44,7 @@ def report_text(window_length: int) -> Column:
     return F.concat_ws("\n", heading, intro, lines)
 
 
-def cluster_health(stretch: Stretch) -> DataFrame:
+def cluster_health(stretch: TrackedStretch) -> DataFrame:
     """Size, tightness and movement of every cluster in every window that has security posts."""
     spread = stretch.members().groupBy(WINDOW_CLUSTER).agg(
         F.count("*").alias("members"),
@@ -64,7 +64,7 @@ def cluster_health(stretch: Stretch) -> DataFrame:
     )
 
 
-def top_terms(stretch: Stretch, stopwords: Sequence[str], count: int = 5) -> DataFrame:
+def top_terms(stretch: TrackedStretch, stopwords: Sequence[str], count: int = 5) -> DataFrame:
     """The terms that mark each cluster most: the members that have a term, times the term's IDF in the window."""
     members = stretch.members(words=distinct_words(post_terms(F.col("text"), stopwords)))
     counts = (
@@ -93,14 +93,14 @@ def transitions(members: DataFrame) -> DataFrame:
     )
 
 
-def least_familiar(stretch: Stretch, count: int = 5) -> DataFrame:
+def least_familiar(stretch: TrackedStretch, count: int = 5) -> DataFrame:
     """Per window, the posts of its last slide that lie farthest from every centre known before the window."""
     scored = with_assignment(stretch.arrivals(), stretch.nearest(updated=False)).withColumnRenamed("sq_dist", "novelty")
     best = top_per_group(scored, ["window_end"], [F.desc("novelty"), "post_id"], count)
     return best.select("window_end", "place", "post_id", "text", "novelty")
 
 
-def fit_costs(stretch: Stretch) -> DataFrame:
+def fit_costs(stretch: TrackedStretch) -> DataFrame:
     """Per tracked model and window, the mean squared distance to the nearest centre before and after the update."""
     distances, summaries = {}, []
     for track, rule in enumerate(stretch.rules):

@@ -1,56 +1,24 @@
-"""Carry cluster models through sliding windows. The live job and the batch jobs share this code.
-
-Only training is sequential: one pass per window, over that window's posts alone. Cleaning and hashing happen once per
-post, and IDF and scoring run for many windows at a time. Time is cut into *stretches* of a bounded number of windows,
-so the model versions held in memory do not grow with the input.
-"""
+"""Carry online k-means models through sliding windows. The live job and the batch jobs share this code."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatterscope.functions.matching import names_keyword
-from chatterscope.functions.text import post_terms, term_buckets
 from chatterscope.functions.vectors import TermSpace
-from chatterscope.functions.windows import HOUR, SPAN, SlidingWindows, clip_spans
+from chatterscope.functions.windows import SlidingWindows
 from chatterscope.models import ClusterModel, IdfModel, Update, UpdateRule
 from chatterscope.operators import kmeans
-from chatterscope.operators.tfidf import idf_per_window
+from chatterscope.operators.stretches import MAX_STRETCH_WINDOWS, Stretch, stretches
 from chatterscope.sources import schemas
-from chatterscope.sources.lexicons import Lexicon
-from chatterscope.sources.model_files import MAX_COORDINATES, clusters_to_arrow
-from chatterscope.workspace import checkpoint, new_folder
+from chatterscope.sources.model_files import MAX_COORDINATES
 
-MAX_STRETCH_WINDOWS = 180
 VERSION_COLUMNS = f"{schemas.CENTERS}, sq_shift double, split_from bigint"
 
 
-def windowed_posts(posts: DataFrame, span: Mapping[str, Column], lexicon: Lexicon, buckets: int) -> DataFrame:
-    """Posts as the tracker reads them: span, ``post_id``, ``text``, ``buckets`` and an ``hour`` to partition by.
-
-    A post that names no keyword keeps only its span. That costs next to nothing in Parquet, and tells which windows
-    had traffic without a second scan of the feed.
-    """
-    text = F.col("text")
-    return (
-        posts.withColumns({**span, "text": F.when(names_keyword(text, lexicon.keywords), text)})
-        .where(F.col("first_end") <= F.col("last_end"))
-        .select(
-            *SPAN,
-            F.when(text.isNotNull(), F.col("post_id")).alias("post_id"),
-            text,
-            term_buckets(post_terms(text, lexicon.stopwords), buckets).alias("buckets"),
-            F.floor(F.col("last_end") / HOUR).alias("hour"),
-        )
-    )
-
-
 @dataclass(frozen=True)
 class WindowFit:
     """A window's weights, and the step that each tracked model took in it."""
@@ -60,17 +28,10 @@ class WindowFit:
 
 
 @dataclass(frozen=True)
-class Stretch:
-    """Successive windows after training.
-
-    ``sizes`` maps the end of each window with traffic to its number of security posts, ``fits`` covers the windows
-    that have some, and ``posts`` are those posts. ``track`` selects among several tracked models.
-    """
+class TrackedStretch(Stretch):
+    """A stretch after training, with a fit for each busy window and one model per rule."""
 
-    windows: SlidingWindows
     rules: Sequence[UpdateRule]
-    posts: DataFrame
-    sizes: Mapping[int, int]
     fits: Mapping[int, WindowFit]
 
     def nearest(self, track: int = 0, updated: bool = True) -> Column:
@@ -79,118 +40,43 @@ class Stretch:
             end: (fit.space, fit.updates[track].after if updated else fit.updates[track].before)
             for end, fit in self.fits.items()
         }
-        return kmeans.nearest_by_key(
-            F.unix_seconds("window_end"), F.col("buckets"), models, self.rules[track].tie_tolerance
-        )
+        tolerance = self.rules[track].tie_tolerance
+        return kmeans.nearest_by_key(F.unix_seconds("window_end"), F.col("buckets"), models, tolerance)
 
     def members(self, **extra: Column) -> DataFrame:
         """Each post in each of its windows, with ``cluster_id``, ``sq_dist`` and any extra columns of the post."""
         return kmeans.with_assignment(self.windows.expand(self.posts.withColumns(extra)), self.nearest())
 
-    def arrivals(self) -> DataFrame:
-        """The posts whose very first window lies in this stretch, with that ``window_end``."""
-        new = self.posts.where(F.col("first_end") == F.col("arrival_end"))
-        return new.withColumn("window_end", F.timestamp_seconds("first_end"))
-
-    def size_table(self) -> DataFrame:
-        """``matching_posts`` per ``window_end``."""
-        columns = {"window_end": self.sizes.keys(), "matching_posts": self.sizes.values()}
-        return self._by_window(pa.table({name: pa.array(values, pa.int64()) for name, values in columns.items()}))
-
     def versions(self) -> DataFrame:
         """Every cluster after every window, with how far it moved and the cluster that it was split off, if any."""
-        if not self.fits:
-            return self.posts.sparkSession.createDataFrame([], f"window_end timestamp, {VERSION_COLUMNS}")
-        return self._by_window(pa.concat_tables(_version(end, fit.updates[0]) for end, fit in self.fits.items()))
-
-    def _by_window(self, table: pa.Table) -> DataFrame:
-        rows = self.posts.sparkSession.createDataFrame(table.combine_chunks())
-        return rows.withColumn("window_end", F.timestamp_seconds("window_end"))
-
-
-def _version(end: int, update: Update) -> pa.Table:
-    model = update.after
-    return (
-        clusters_to_arrow(model)
-        .add_column(0, "window_end", [np.full(model.size, end)])
-        .append_column("sq_shift", [((model.centers - update.before.centers) ** 2).sum(axis=1)])
-        .append_column("split_from", pa.array([update.split_from.get(each) for each in model.ids], pa.int64()))
-    )
-
-
-class Tracker:
-    """One evolving model per update rule, all from the same start.
+        rows = []
+        for end, fit in self.fits.items():
+            update = fit.updates[0]
+            model = update.after
+            shifts = ((model.centers - update.before.centers) ** 2).sum(axis=1)
+            for cluster_id, *state in zip(model.ids, model.weights, model.centers, shifts):
+                rows.append((end, cluster_id, *state, update.split_from.get(cluster_id)))
+        return self.per_window_table(rows, VERSION_COLUMNS)
+
+
+def track(
+    posts: DataFrame,
+    start: ClusterModel,
+    windows: SlidingWindows = SlidingWindows(),
+    rules: Sequence[UpdateRule] = (UpdateRule(),),
+    idf: IdfModel | None = None,
+) -> Iterator[TrackedStretch]:
+    """Train one model per rule, all from the same start, on a stored table of ``windowed_posts``.
 
     Without ``idf``, the weights are fitted afresh on each window.
     """
-
-    def __init__(
-        self,
-        start: ClusterModel,
-        windows: SlidingWindows = SlidingWindows(),
-        rules: Sequence[UpdateRule] = (UpdateRule(),),
-        idf: IdfModel | None = None,
-    ):
-        if idf is not None:
-            idf.require_buckets(start.dimensions)
-        self.models = [start] * len(rules)
-        self._windows = windows
-        self._rules = rules
-        self._idf = idf
-        fitting_in_memory = MAX_COORDINATES // (start.centers.size * len(rules))
-        self._stretch_windows = max(1, min(MAX_STRETCH_WINDOWS, fitting_in_memory))
-
-    def advance(self, posts: DataFrame) -> Iterator[Stretch]:
-        """Learn from a stored table of ``windowed_posts`` in time order. There is always at least one stretch."""
-        for sizes in self._window_sizes(posts):
-            busy = {end: size for end, size in sizes.items() if size}
-            members = self._posts_between(posts, min(busy), max(busy)) if busy else posts.limit(0)
-            yield Stretch(self._windows, self._rules, members, sizes, self._fit(members, busy) if busy else {})
-
-    def _window_sizes(self, posts: DataFrame) -> Iterator[dict[int, int]]:
-        per_span = posts.groupBy(*SPAN).agg(F.count("post_id").alias("size"))
-        sizes = self._windows.expand(per_span).groupBy(F.unix_seconds("window_end").alias("end")).sum("size")
-        page = dict(sizes.orderBy("end").take(self._stretch_windows))
-        yield page
-        if len(page) == self._stretch_windows:
-            sizes = checkpoint(sizes)
-            while page := dict(sizes.where(F.col("end") > max(page)).orderBy("end").take(self._stretch_windows)):
-                yield page
-
-    def _posts_between(self, posts: DataFrame, first: int, last: int) -> DataFrame:
-        nearby = posts.where(F.col("hour").between(first // HOUR, (last + self._windows.length) // HOUR))
-        matching = nearby.where(F.col("post_id").isNotNull())
-        return clip_spans(matching.withColumn("arrival_end", F.col("first_end")), first, last)
-
-    def _spaces(self, posts: DataFrame, ends: Sequence[int]) -> list[TermSpace]:
-        if self._idf is not None:
-            return [TermSpace(self._idf.weights)] * len(ends)
-        fitted = idf_per_window(posts, self._windows).select(F.unix_seconds("window_end"), "bucket", "idf").toArrow()
-        end, bucket, idf = (column.to_numpy() for column in fitted.columns)
-        weights = np.zeros((len(ends), self.models[0].dimensions))
-        weights[np.searchsorted(ends, end), bucket] = idf
-        return [TermSpace(row) for row in weights]
-
-    def _fit(self, posts: DataFrame, sizes: Mapping[int, int]) -> dict[int, WindowFit]:
-        ends = sorted(sizes)
-        spaces = self._spaces(posts, ends)
-        # Integer bounds are written into generated code, and would compile a new filter per window; decimals are not.
-        rows = posts.select(*(F.col(name).cast("decimal(18,0)") for name in SPAN), "buckets")
-        count = sum(sizes.values()) * self._windows.slide // self._windows.length
+    models = [start] * len(rules)
+    fitting_in_memory = max(1, MAX_COORDINATES // (start.centers.size * len(rules)))
+    for stretch in stretches(posts, windows, min(MAX_STRETCH_WINDOWS, fitting_in_memory)):
+        weights = dict.fromkeys(stretch.busy_ends, idf.weights) if idf else stretch.idf_weights(start.dimensions)
         fits = {}
-        with kmeans.cache_vectors(rows, count, max(sizes.values()), sort_by="last_end") as vectors:
-            for end, space in zip(ends, spaces):
-                window = vectors.where(f"{end}BD BETWEEN first_end AND last_end")
-                fits[end] = WindowFit(space, kmeans.update_models(window, space, self.models, self._rules))
-                self.models = [update.after for update in fits[end].updates]
-        return fits
-
-
-def gather(stretches: Iterable[Stretch], select: Callable[[Stretch], DataFrame]) -> DataFrame:
-    """One table, in the shared folder, of what ``select`` makes of each stretch."""
-    path = None
-    for stretch in stretches:
-        rows = select(stretch)
-        path = path or new_folder(rows.sparkSession, "windows")
-        rows.write.parquet(path, mode="append")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        for end, vectors in stretch.each_window():
+            space = TermSpace(weights[end])
+            fits[end] = WindowFit(space, kmeans.update_models(vectors, space, models, rules))
+            models = [update.after for update in fits[end].updates]
+        yield TrackedStretch(windows, stretch.posts, stretch.sizes, rules, fits)

@@ -14,7 +14,10 @@ from chatterscope.models import MLLIB_RULE
 from chatterscope.operators.deliveries import GRACE_SECONDS
 from chatterscope.operators.kmeans import flag_representatives, random_model
 from chatterscope.operators.topics import WINDOW_CLUSTER, report_text
+from chatterscope.plans.corpus_topics import pretrained_folder
 from chatterscope.sources.dataset import Dataset
+from chatterscope.sources.model_files import load_topics
+from chatterscope.streaming.adaptive_topics import AdaptiveTopics
 from chatterscope.streaming.replay import Replay, replay
 from chatterscope.streaming.trending_clusters import TrendingClusters
 from chatterscope.workspace import new_folder, temporary_folder
@@ -60,6 +63,22 @@ def trending_clusters_cold_start(spark: SparkSession, data_dir: str) -> DataFram
     return flag_representatives(store.members.read(), store.representatives(), ["window_end", "post_id"])
 
 
+def trending_clusters_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trending clusters that start from the topics pre-trained on the corpus, and keep the corpus's IDF."""
+    data = Dataset(spark, data_dir)
+    lexicon = data.lexicon()
+    topics = load_topics(spark, pretrained_folder(data, lexicon))
+    return _stream(data, TrendSettings(lexicon, topics.clusters, idf=topics.idf)).representatives()
+
+
+def adaptive_clusters_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per minute, the topics that are new, active, merged or retired, each with its size and its most typical post."""
+    data = Dataset(spark, data_dir)
+    job = AdaptiveTopics(spark, new_folder(spark, "adaptive"), data.lexicon())
+    replay(data.texts("messages"), job)
+    return job.topics()
+
+
 def trending_clusters_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: the weights and representatives that the live job ends with after failing in mid-feed.
 

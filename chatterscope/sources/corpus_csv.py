@@ -27,10 +27,10 @@ def corpus_schema(id_column: str | None = None, labelled: bool = False) -> str:
     return f"{before}{schemas.CORPUS}{after}"
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, records_per_file: int = RECORDS_PER_FILE) -> None:
     """Write rows to a new folder. Null is an empty field, and the empty string is a pair of quotes."""
     flags = {name: F.initcap(F.col(name).cast("string")) for name, kind in rows.dtypes if kind == "boolean"}
-    rows.withColumns(flags).write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=RECORDS_PER_FILE).csv(path)
+    rows.withColumns(flags).write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=records_per_file).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str, line_end: str = "\n") -> DataFrame:

@@ -42,6 +42,10 @@ class KeyedTable:
         present = [path for path in paths if files.exists(self.spark, path)]
         return self.spark.read.schema(self.schema).parquet(*present).drop("shard")
 
+    def read_before(self, shard: float) -> DataFrame:
+        """The rows of the highest shard below the given one, if there is any."""
+        return self.read([stored for stored in self.shards() if stored < shard][-1:])
+
     def touched(self, rows: DataFrame) -> list[int]:
         """The shards that rows fall in."""
         return [shard for (shard,) in rows.select(self.shard).distinct().collect()]

@@ -25,23 +25,26 @@ def clusters_from_table(centers: DataFrame) -> ClusterModel:
     rows = centers.select("cluster_id", "weight", "center").orderBy("cluster_id").take(MAX_CLUSTERS + 1)
     if not 0 < len(rows) <= MAX_CLUSTERS:
         raise ValueError(f"a cluster model needs between 1 and {MAX_CLUSTERS} clusters")
-    ids, weights, coordinates = zip(*rows)
-    if len(set(ids)) < len(ids) or len(set(map(len, coordinates))) > 1:
+    ids, weights, points = zip(*rows)
+    if len(set(ids)) < len(ids) or len(set(map(len, points))) > 1:
         raise ValueError("cluster ids must be unique, and all centres must have the same length")
-    if sum(map(len, coordinates)) > MAX_COORDINATES:
+    if sum(map(len, points)) > MAX_COORDINATES:
         raise ValueError(f"a cluster model may hold at most {MAX_COORDINATES} coordinates")
-    return ClusterModel(np.array(ids, np.int64), np.array(weights, float), np.array(coordinates, float))
+    return ClusterModel(np.array(ids, np.int64), np.array(weights, float), np.array(points, float))
 
 
-def clusters_to_arrow(model: ClusterModel) -> pa.Table:
-    return pa.table({"cluster_id": model.ids, "weight": model.weights, "center": list(model.centers)})
+def coordinates(centers: DataFrame, *keys: str) -> DataFrame:
+    """Saved clusters in long form, for reading: a row per cluster and bucket, to nine decimals."""
+    long_form = centers.select(*keys, "cluster_id", "weight", F.posexplode("center").alias("bucket", "value"))
+    return long_form.select(*keys, "cluster_id", "bucket", "weight", F.round("value", 9).alias("coordinate"))
 
 
 def save_clusters(spark: SparkSession, model: ClusterModel, path: str) -> None:
     """Write a model as one file. A finished model at the path is never replaced."""
     if files.is_complete(spark, path):
         raise FileExistsError(f"{path} already holds a model")
-    spark.createDataFrame(clusters_to_arrow(model)).coalesce(1).write.parquet(path, mode="append")
+    table = pa.table({"cluster_id": model.ids, "weight": model.weights, "center": list(model.centers)})
+    spark.createDataFrame(table).coalesce(1).write.parquet(path, mode="append")
 
 
 def read_clusters(spark: SparkSession, path: str) -> DataFrame:
@@ -88,6 +91,10 @@ def save_topics(spark: SparkSession, topics: TopicModel, folder: str) -> None:
     IdfStore(spark, f"{folder}/idf").save(topics.idf)
 
 
+def topic_centers(spark: SparkSession, folder: str) -> DataFrame:
+    return read_clusters(spark, f"{folder}/clusters")
+
+
 def load_topics(spark: SparkSession, folder: str) -> TopicModel:
     """A saved topic model. It is refused if its IDF and its clusters differ in their numbers of buckets."""
-    return TopicModel(IdfStore(spark, f"{folder}/idf").load(), load_clusters(spark, f"{folder}/clusters"))
+    return TopicModel(IdfStore(spark, f"{folder}/idf").load(), clusters_from_table(topic_centers(spark, folder)))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections import deque
 
 from pyspark.sql import DataFrame
 
 from chatterscope import files
 from chatterscope.operators.deliveries import time_slices
+from chatterscope.sources.corpus_csv import RECORDS_PER_FILE, stream_csv, write_csv
 from chatterscope.sources.messages import stream_messages
 from chatterscope.streaming.job import StreamJob
 from chatterscope.workspace import temporary_folder
@@ -46,3 +48,12 @@ def replay(messages: DataFrame, job: StreamJob, slices: int = DEFAULT_SLICES) ->
     """Run a job over a whole table of messages."""
     with temporary_folder(job.spark, "inbox") as inbox:
         Replay(messages, inbox, slices).play_rest(job)
+
+
+def replay_as_csv(rows: DataFrame, job: StreamJob, slices: int = DEFAULT_SLICES) -> None:
+    """Run a job over a table as a stream of CSV files, in about ``slices`` micro-batches that keep every core busy."""
+    per_batch = math.ceil(rows.count() / slices)
+    files_per_batch = max(job.spark.sparkContext.defaultParallelism, math.ceil(per_batch / RECORDS_PER_FILE))
+    with temporary_folder(job.spark, "inbox") as inbox:
+        write_csv(rows, inbox, records_per_file=max(1, math.ceil(per_batch / files_per_batch)))
+        job.drain(stream_csv(job.spark, inbox, rows.schema.toDDL(), files_per_batch))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from chatterscope.jobs.trends import TrendSettings, TrendStore
 from chatterscope.operators.topics import report_text
-from chatterscope.operators.tracking import Stretch, Tracker
+from chatterscope.operators.tracking import TrackedStretch, track
 from chatterscope.sources.messages import decode_posts
 from chatterscope.streaming.closed_windows import ClosedWindowJob
 from chatterscope.streaming.ledger import DeliveryLedger
@@ -54,12 +54,12 @@ class TrendingClusters(ClosedWindowJob):
 
     def emit(self, rows: DataFrame, first_end: int) -> None:
         model = self.store.model_before(first_end) or self._start
-        for stretch in Tracker(model, self.windows, [self._settings.rule], self._settings.idf).advance(rows):
+        for stretch in track(rows, model, self.windows, [self._settings.rule], self._settings.idf):
             if stretch.sizes:
                 self.store.write(stretch)
                 self._announce(stretch)
 
-    def _announce(self, stretch: Stretch) -> None:
+    def _announce(self, stretch: TrackedStretch) -> None:
         stored = self.store.snapshots.read(list(stretch.sizes))
         windows = stored.select(F.unix_seconds("window_end"), "clusters", report_text(self.windows.length))
         for end, clusters, report in sorted(windows.collect()):
