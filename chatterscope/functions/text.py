@@ -39,30 +39,28 @@ def trim_padding(text: Column) -> Column:
     return F.btrim(text, F.lit(PADDING))
 
 
-def _normalised_pieces(text: Column, spellings: Mapping[str, str]) -> Column:
+def _replace_each(text: Column, replacements: Mapping[str, str]) -> Column:
     # ``replace`` works on the bytes, so a chain of them is cheaper than one ``translate`` or regular expression.
-    for old, new in {**dict.fromkeys(PUNCTUATION, ""), **spellings}.items():
+    for old, new in replacements.items():
         text = F.replace(text, F.lit(old), F.lit(new))
-    return F.split(F.lower(text), " ")
+    return text
 
 
-def _content_words(pieces: Column, stopwords: Sequence[str]) -> Column:
-    return F.filter(pieces, lambda piece: ~piece.isin("", *stopwords) & ~piece.startswith(LINK_MARK))
+def _normalised_pieces(text: Column, spellings: Mapping[str, str]) -> Column:
+    return F.split(F.lower(_replace_each(text, {**dict.fromkeys(PUNCTUATION, ""), **spellings})), " ")
 
 
 def clean_post(text: Column, stopwords: Sequence[str]) -> Column:
     """The live cleaner: normalise characters, then drop link starts and stop words."""
-    pieces = F.transform(_normalised_pieces(text, LIVE_SPELLINGS), trim_padding)
-    return F.array_join(_content_words(pieces, stopwords), " ")
+    pieces = _normalised_pieces(text, LIVE_SPELLINGS)
+    # Trimming is the costliest step, and only the few texts with a control character need it.
+    trimmed = F.when(text.rlike(_CONTROL_BESIDES_NEWLINE), F.transform(pieces, trim_padding)).otherwise(pieces)
+    return F.array_join(F.filter(trimmed, lambda word: ~word.isin("", *stopwords) & ~word.startswith(LINK_MARK)), " ")
 
 
 def post_terms(text: Column, stopwords: Sequence[str]) -> Column:
     """The cleaned text split at every ASCII white-space character. An empty text is one empty term."""
-    # Most posts hold no control character. Their words need no trimming and no second split.
-    words = _content_words(_normalised_pieces(text, LIVE_SPELLINGS), stopwords)
-    return F.when(text.rlike(_CONTROL_BESIDES_NEWLINE), F.split(clean_post(text, stopwords), r"\s")).otherwise(
-        F.split(F.array_join(words, " "), " ")
-    )
+    return F.split(_replace_each(clean_post(text, stopwords), dict.fromkeys("\t\v\f\r", " ")), " ")
 
 
 def distinct_words(terms: Column) -> Column:

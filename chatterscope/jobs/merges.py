@@ -19,7 +19,6 @@ from chatterscope.operators.deliveries import first_deliveries
 from chatterscope.sources.keyed_table import KeyedTable, id_shard
 from chatterscope.sources.messages import decode_posts
 from chatterscope.sources.statuses import parse_fetches
-from chatterscope.workspace import cached
 
 _CLUSTER_LIST = "array<struct<cluster_id:bigint,tweet:string>>"
 
@@ -31,13 +30,10 @@ def _merge_and_count(
 
     A count cannot be merged twice, so the ids of the rows are kept as a set in ``receipts`` and counted there.
     """
-    keys = list(table.keys)
-    with cached(rows):
-        if shards := table.touched(rows):
-            known = receipts.read(shards)
-            receipts.replace_shards(known.unionByName(rows.select(known.columns)).distinct())
-            counts = receipts.read(shards).groupBy(keys).agg(F.count("*").alias(count))
-            table.replace_shards(reduce(table.read(shards).drop(count).unionByName(rows)).join(counts, keys))
+    keys, shards = list(table.keys), table.touched(rows)
+    receipts.rewrite(shards, lambda known: known.unionByName(rows.select(known.columns)).distinct())
+    counts = receipts.read(shards).groupBy(keys).agg(F.count("*").alias(count))
+    table.rewrite(shards, lambda stored: reduce(stored.drop(count).unionByName(rows)).join(counts, keys))
 
 
 class MessageArchive:
@@ -96,12 +92,13 @@ class LabelledCorpus:
             F.col("fetched_at").alias("first_fetched_at"),
             F.col("fetched_at").alias("last_fetched_at"),
         )
-        self.table.merge(corpus.label(cleaned, self._keywords), self._combine)
+        labelled = corpus.label(cleaned, self._keywords)
+        self.table.rewrite(self.table.touched(fetches), lambda stored: self._latest(stored.unionByName(labelled)))
 
     @staticmethod
-    def _combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+    def _latest(versions: DataFrame) -> DataFrame:
         latest = F.max_by(F.struct("account", "retweet", "tweet", "contain_keywords"), "last_fetched_at")
-        merged = stored.unionByName(new).groupBy("status_id").agg(
+        merged = versions.groupBy("status_id").agg(
             latest.alias("latest"),
             F.min("first_fetched_at").alias("first_fetched_at"),
             F.max("last_fetched_at").alias("last_fetched_at"),

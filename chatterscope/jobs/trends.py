@@ -72,7 +72,7 @@ class TrendStore:
         snapshots = topics.snapshots(members, stretch.size_table(), self._per_window)
         if self._keep_members:
             with cached(members):
-                self.members.replace_shards(members.drop("text"))
+                self.members.replace_shards(members.drop("text"), regroup=True)
                 self.snapshots.replace_shards(snapshots)
         else:
             self.snapshots.replace_shards(snapshots)

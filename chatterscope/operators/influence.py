@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from chatterscope.functions.entities import folded_names
@@ -38,8 +38,8 @@ def page_rank(pairs: DataFrame, iterations: int = 20, damping: float = 0.85, hub
     is_edge = F.col("source") != F.col("target")
     nodes = pairs.groupBy(F.col("target").alias("account")).agg(F.count_if(is_edge).alias("mentioned_by"))
     node_count, edge_count = nodes.select(F.count("*"), F.sum("mentioned_by")).first()
-    if not node_count:
-        return nodes.select("account", F.lit(0.0).alias("score"), "mentioned_by")
+    if not edge_count:
+        return nodes.select("account", F.lit(1 / max(node_count, 1)).alias("score"), "mentioned_by")
 
     outgoing = pairs.where(is_edge).groupBy("source").agg(F.count("*").alias("edges"), F.sum("weight").alias("total"))
     hubs = outgoing.where(F.col("edges") > max(hub_edges, edge_count / MAX_HUBS)).collect()
@@ -61,6 +61,8 @@ def page_rank(pairs: DataFrame, iterations: int = 20, damping: float = 0.85, hub
         for _ in range(iterations):
             senders = _with_salts(received.withColumnRenamed("account", "source"), is_hub)
             sent = edges.join(senders, route, "left").groupBy(F.col("target").alias("account"))
-            received = checkpoint(sent.agg(F.sum((even + damped) * F.col("share")).alias("received")))
-            even = (1 - (received.select(F.sum(damped)).first()[0] or 0)) / node_count
+            sums = sent.agg(F.sum((even + damped) * F.col("share")).alias("received"))
+            passed_on = Observation()
+            received = checkpoint(sums.observe(passed_on, F.sum(damped).alias("total")))
+            even = (1 - passed_on.get["total"]) / node_count
     return nodes.join(received, "account", "left").select("account", (even + damped).alias("score"), "mentioned_by")

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructType
 
 import chatterscope
 from chatterscope.functions.vectors import Space, nearest
@@ -34,6 +35,8 @@ MAX_TASK_ROWS = 2_000_000
 # The most partial totals that are added up in one place.
 FAN_IN = 64
 
+_PARTIAL = StructType().add("partial", BinaryType())
+
 
 @dataclass(frozen=True)
 class VectorSet:
@@ -58,12 +61,12 @@ class VectorSet:
         def unpack(partials: Sequence[bytes]) -> np.ndarray:
             return sum((np.frombuffer(partial).reshape(shape) for partial in partials), np.zeros(shape))
 
-        partials = self.rows.mapInArrow(add_up(lambda batch: measure(batch[column])), "partial binary")
+        partials = self.rows.mapInArrow(add_up(lambda batch: measure(batch[column])), _PARTIAL)
         remaining = self.partitions
         while remaining > FAN_IN:
             remaining = math.ceil(remaining / FAN_IN)
             combine = add_up(lambda batch: unpack(batch["partial"].to_pylist()))
-            partials = partials.repartition(remaining).mapInArrow(combine, "partial binary")
+            partials = partials.repartition(remaining).mapInArrow(combine, _PARTIAL)
         return unpack([row.partial for row in partials.collect()])
 
 

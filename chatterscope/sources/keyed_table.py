@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from chatterscope import files
 from chatterscope.workspace import cached
 
+_FEW_SHARDS = 4
+
 
 def id_shard(key: str, block_bits: int = 20, shards: int = 256) -> Column:
     """Deal blocks of neighbouring ids out to shards. A load of recent ids then touches only a few of them."""
@@ -50,17 +52,24 @@ class KeyedTable:
         """The shards that rows fall in."""
         return [shard for (shard,) in rows.select(self.shard).distinct().collect()]
 
-    def replace_shards(self, rows: DataFrame) -> None:
-        """Make rows the whole content of the shards that they fall in. A large shard is written by many tasks."""
-        sharded = rows.withColumn("shard", self.shard).hint("rebalance", "shard")
-        writer = sharded.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy="shard")
+    def replace_shards(self, rows: DataFrame, regroup: bool = False) -> None:
+        """Make rows the whole content of the shards that they fall in.
+
+        Pass ``regroup`` if every task holds rows of many shards. It costs a shuffle and avoids a flood of small files.
+        """
+        sharded = rows.withColumn("shard", self.shard)
+        writer = (sharded.hint("rebalance", "shard") if regroup else sharded).write
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite", partitionBy="shard")
+
+    def rewrite(self, shards: Sequence[int], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace some shards by ``change(their stored rows)``."""
+        if shards:
+            self.replace_shards(change(self.read(shards)), regroup=len(shards) > _FEW_SHARDS)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Rewrite the shards that rows touch as ``combine(their stored rows, rows)``."""
+        """Replace the shards that rows touch by ``combine(their stored rows, rows)``."""
         with cached(rows):
-            if shards := self.touched(rows):
-                self.replace_shards(combine(self.read(shards), rows))
+            self.rewrite(self.touched(rows), lambda stored: combine(stored, rows))
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert rows, in place of the stored rows with the same keys."""

@@ -62,10 +62,10 @@ def describe_entries(lines: DataFrame, list_name: str) -> DataFrame:
 
 def word_list(lines: DataFrame, max_words: int = MAX_WORDS) -> tuple[str, ...]:
     """The distinct entries of a short list, in code point order. A longer list is refused, never cut."""
-    words = entries(lines).select("entry").distinct().take(max_words + 1)
+    words = entries(lines).select("entry").take(max_words + 1)
     if len(words) > max_words:
         raise ValueError(f"a keyword or stop-word list may hold at most {max_words} entries")
-    return tuple(sorted(row.entry for row in words))
+    return tuple(sorted({row.entry for row in words}))
 
 
 def read_lexicon(spark: SparkSession, keywords_path: str | None = None, stopwords_path: str | None = None) -> Lexicon:

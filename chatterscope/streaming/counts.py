@@ -105,9 +105,8 @@ class KeywordCounts(ClosedWindowJob):
 
     def emit(self, rows: DataFrame, first_end: int) -> None:
         per_keyword = self.windows.expand(rows).groupBy("window_end", "keyword")
-        self.table.replace_shards(
-            per_keyword.agg(F.sum("count").alias("posts"), F.count_distinct("account").alias("accounts"))
-        )
+        counts = per_keyword.agg(F.sum("count").alias("posts"), F.count_distinct("account").alias("accounts"))
+        self.table.replace_shards(counts, regroup=True)
 
 
 class PublishMinuteCounts(StreamJob):

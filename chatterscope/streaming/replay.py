@@ -14,7 +14,7 @@ from chatterscope.sources.messages import stream_messages
 from chatterscope.streaming.job import StreamJob
 from chatterscope.workspace import temporary_folder
 
-DEFAULT_SLICES = 3
+DEFAULT_SLICES = 2
 
 
 class Replay:
