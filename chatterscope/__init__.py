@@ -1,3 +1,10 @@
 """Trending security topics in tables and streams of short posts, on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The little Python that runs inside tasks travels with each job, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -44,4 +44,5 @@ def contained_keywords(clean_text: Column, keywords: Sequence[str]) -> Column:
 
 def contains_keyword(clean_text: Column, keywords: Sequence[str]) -> Column:
     """Whether the lenient matcher finds any keyword."""
-    return F.size(contained_keywords(clean_text, keywords)) > 0
+    folded = F.lit(sorted({keyword.lower() for keyword in keywords})).cast("array<string>")
+    return F.exists(F.array(clean_text), lambda text: text.isNotNull() & F.exists(folded, lambda k: text.contains(k)))

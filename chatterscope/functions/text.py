@@ -26,8 +26,6 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-_CONTROL_BESIDES_NEWLINE = r"[\x00-\x09\x0b-\x1f]"
-
 
 def decode_utf8(payload: Column) -> Column:
     """Bytes as text, with U+FFFD for each stray byte or cut-off character."""
@@ -50,12 +48,16 @@ def _normalised_pieces(text: Column, spellings: Mapping[str, str]) -> Column:
     return F.split(F.lower(_replace_each(text, {**dict.fromkeys(PUNCTUATION, ""), **spellings})), " ")
 
 
+def _trim_pieces(pieces: Column, characters: str, text: Column) -> Column:
+    """Trim the pieces of a text that was split at spaces. That is costly, and printable ASCII needs none of it."""
+    trimmed = F.transform(pieces, lambda piece: F.btrim(piece, F.lit(characters)))
+    return F.when(text.rlike(r"\A[ -~]*+\z"), pieces).otherwise(trimmed)
+
+
 def clean_post(text: Column, stopwords: Sequence[str]) -> Column:
     """The live cleaner: normalise characters, then drop link starts and stop words."""
-    pieces = _normalised_pieces(text, LIVE_SPELLINGS)
-    # Trimming is the costliest step, and only the few texts with a control character need it.
-    trimmed = F.when(text.rlike(_CONTROL_BESIDES_NEWLINE), F.transform(pieces, trim_padding)).otherwise(pieces)
-    return F.array_join(F.filter(trimmed, lambda word: ~word.isin("", *stopwords) & ~word.startswith(LINK_MARK)), " ")
+    words = _trim_pieces(_normalised_pieces(text, LIVE_SPELLINGS), PADDING, text)
+    return F.array_join(F.filter(words, lambda word: ~word.isin("", *stopwords) & ~word.startswith(LINK_MARK)), " ")
 
 
 def post_terms(text: Column, stopwords: Sequence[str]) -> Column:
@@ -83,5 +85,5 @@ def term_buckets(terms: Column, buckets: int = DEFAULT_BUCKETS) -> Column:
 def clean_corpus_text(text: Column) -> Column:
     """The corpus cleaner: drop the pieces that hold a link, then normalise characters."""
     pieces = F.filter(F.split(text, " "), lambda piece: ~piece.contains(LINK_MARK))
-    stripped = F.array_join(F.transform(pieces, lambda piece: F.btrim(piece, F.lit(WHITE_SPACE))), " ")
+    stripped = F.array_join(_trim_pieces(pieces, WHITE_SPACE, text), " ")
     return F.array_join(F.array_remove(_normalised_pieces(stripped, CORPUS_SPELLINGS), ""), " ")

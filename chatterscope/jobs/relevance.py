@@ -1,69 +1,95 @@
-"""A classifier that learns from a reader's verdicts which posts are really about security."""
+"""A classifier that learns from a reader's verdicts which posts are really about security.
+
+It is naive Bayes on the hashed words that a post has. Training is one aggregation of whole counts, so it reads the
+examples once and gives the same model however they are partitioned.
+"""
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer, RegexTokenizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatterscope.workspace import cached, write_table
+from chatterscope.functions.text import term_buckets
+from chatterscope.functions.vectors import TermRows
+from chatterscope.workspace import write_table
 
 log = logging.getLogger(__name__)
 
+WORD_BUCKETS = 2**16
+
 # Every row whose id is a multiple of this is held out of training, to measure the error.
 TEST_EVERY = 5
 
+# Every example is also counted in this extra bucket, which so holds the size of each class.
+_ALL_EXAMPLES = WORD_BUCKETS
 
-def split_rows(raw: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Every corpus row with its ``text``, its verdict and its ``split``: train, test or unlabelled."""
-    split = (
-        F.when(F.col("relevant").isNull(), "unlabelled")
-        .when(F.col("row_id") % TEST_EVERY == 0, "test")
-        .otherwise("train")
-    )
-    return raw.join(verdicts, "row_id", "left").select(
-        "row_id", split.alias("split"), F.coalesce("tweet", F.lit("")).alias("text"), "relevant"
+
+def _word_buckets(text: Column) -> Column:
+    words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.array_distinct(term_buckets(words, WORD_BUCKETS))
+
+
+def _split() -> Column:
+    held_out = F.col("row_id") % TEST_EVERY == 0
+    return F.when(F.col("relevant").isNull(), "unlabelled").when(held_out, "test").otherwise("train")
+
+
+def fit_classifier(examples: DataFrame) -> DataFrame:
+    """The model: per word bucket, the ``relevant`` and the ``irrelevant`` examples whose ``tweet`` has it."""
+    buckets = F.array_append(_word_buckets(F.col("tweet")), _ALL_EXAMPLES)
+    return (
+        examples.select("relevant", F.explode(buckets).alias("bucket"))
+        .groupBy("bucket")
+        .agg(F.count_if("relevant").alias("relevant"), F.count_if(~F.col("relevant")).alias("irrelevant"))
     )
 
 
-def fit_classifier(examples: DataFrame, buckets: int = 2**15, penalty: float = 1e-3) -> PipelineModel:
-    """Logistic regression on which hashed words a ``text`` has, scaled to unit length."""
-    stages = [
-        RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}]+"),
-        HashingTF(inputCol="words", outputCol="present", numFeatures=buckets, binary=True),
-        Normalizer(inputCol="present", outputCol="features"),
-        LogisticRegression(regParam=penalty, standardization=False, maxIter=30, tol=1e-4),
-    ]
-    return Pipeline(stages=stages).fit(examples.select("text", F.col("relevant").cast("double").alias("label")))
+def relevance(text: Column, model: DataFrame) -> Column:
+    """The estimated probability that a text is relevant.
+
+    A model that has seen only one verdict always gives that one, and a model that has seen none gives 0.5.
+    """
+    bucket, *per_class = (column.to_numpy() for column in model.toArrow().columns)
+    counts = np.zeros((2, WORD_BUCKETS + 1))
+    counts[:, bucket] = per_class
+    (relevant, irrelevant), words = counts[:, _ALL_EXAMPLES], counts[:, :WORD_BUCKETS]
+    if not (relevant and irrelevant):
+        return F.lit(0.5 if relevant == irrelevant else float(relevant > 0))
+
+    seen = words.any(axis=0)
+    smoothed = words[:, seen] + 1
+    likelihoods = smoothed / smoothed.sum(axis=1, keepdims=True)
+    evidence = np.zeros(WORD_BUCKETS)
+    evidence[seen] = np.log(likelihoods[0] / likelihoods[1])
 
+    def probability(batch: pa.Array) -> pa.Array:
+        rows = TermRows(batch, evidence)
+        # The words of a post are far from independent, so their evidence is damped by the root of their number.
+        damping = np.sqrt(np.maximum(batch.value_lengths().to_numpy(), 1))
+        log_odds = np.log(relevant / irrelevant) + np.bincount(rows.row, rows.value, rows.count) / damping
+        return pa.array((1 + np.tanh(log_odds / 2)) / 2)
 
-def score_texts(rows: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add ``score``, the estimated probability that a row's ``text`` is relevant."""
-    return model.transform(rows).select(*rows.columns, F.round(vector_to_array(F.col("probability"))[1], 6).alias("score"))
+    return F.arrow_udf(probability, "double")(_word_buckets(text))
 
 
 def classify_corpus(raw: DataFrame, verdicts: DataFrame, output: str) -> tuple[DataFrame, float | None]:
-    """Train, save the model to ``<output>/model`` and every row's score to ``<output>/scores``.
+    """Train, and save the model to ``<output>/model`` and every row's score to ``<output>/scores``.
 
-    Returns the scores and the error on the test rows. Without both verdicts among the training rows there is nothing
-    to learn: all rows get the one verdict seen, or 0.5.
+    Returns the scores, each with its ``split``, and the error on the test rows.
     """
-    with cached(split_rows(raw, verdicts)) as rows:
-        examples = rows.where(F.col("split") == "train")
-        relevant_share = examples.select(F.avg(F.col("relevant").cast("double"))).first()[0]
-        if relevant_share in (None, 0, 1):
-            scored = rows.withColumn("score", F.lit(0.5 if relevant_share is None else relevant_share))
-        else:
-            fit_classifier(examples).save(f"{output}/model")
-            scored = score_texts(rows, PipelineModel.load(f"{output}/model"))
-        scored = write_table(scored.drop("text").withColumn("predicted", F.col("score") >= 0.5), f"{output}/scores")
-
+    examples = raw.join(verdicts.where(_split() == "train"), "row_id")
+    model = write_table(fit_classifier(examples), f"{output}/model")
+    scored = raw.select("row_id", relevance(F.col("tweet"), model).alias("score")).join(verdicts, "row_id", "left")
+    predicted = F.col("score") >= 0.5
+    scores = write_table(
+        scored.select("row_id", _split().alias("split"), "score", predicted.alias("predicted"), "relevant"),
+        f"{output}/scores",
+    )
     wrong = (F.col("predicted") != F.col("relevant")).cast("double")
-    error = scored.where(F.col("split") == "test").select(F.avg(wrong)).first()[0]
+    error = scores.where(F.col("split") == "test").select(F.avg(wrong)).first()[0]
     log.info("error on the test rows: %s", error)
-    return scored.drop("relevant"), error
+    return scores.drop("relevant"), error

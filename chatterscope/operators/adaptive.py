@@ -117,10 +117,14 @@ def learn_window(
     founders = [group for group in range(len(known), len(counts) - 1) if counts[group] >= needed]
     topics += [Topic(next_id + at, "new", None, counts[group], profiles[group]) for at, group in enumerate(founders)]
 
-    floor = rule.retire_share * sum(topic.weight for topic in topics)
+    # Only topics that this window has fed may merge: its IDF says too little about the others.
+    idle = [topic for topic, count in zip(topics[: len(known)], counts) if count < rule.founding_posts]
+    topics = idle + _merge_alike([topic for topic in topics if topic not in idle], space, rule.merge_similarity)
+
+    floor = rule.retire_share * sum(topic.weight for topic in topics if topic.status in LIVE)
     return [
         replace(topic, status="retired") if topic.status in LIVE and topic.weight < floor else topic
-        for topic in _merge_alike(topics, space, rule.merge_similarity)
+        for topic in sorted(topics, key=lambda topic: topic.topic_id)
     ]
 
 

@@ -13,19 +13,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
-import chatterscope
 from chatterscope.functions.vectors import Space, nearest
 from chatterscope.models import ClusterModel, Update, UpdateRule
 from chatterscope.workspace import cached
 
-# Task code travels with the job, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(chatterscope)
-
 DISTANCE_DECIMALS = 6
 
 # A task is worth starting for the first number of vectors per pass, and holds at most about the second.

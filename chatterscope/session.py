@@ -6,12 +6,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# No result depends on these settings, so the library also works in a session that was started elsewhere.
+SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Every micro-batch plans the same few dozen stages. These keep their generated code from being compiled again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python line of each column expression would cost several calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(name: str, master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Without ``master``, the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(name).config(
-        map={"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()

@@ -6,6 +6,7 @@ keys fall in. A table expects one writer at a time.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -44,9 +45,9 @@ class KeyedTable:
         present = [path for path in paths if files.exists(self.spark, path)]
         return self.spark.read.schema(self.schema).parquet(*present).drop("shard")
 
-    def read_before(self, shard: float) -> DataFrame:
-        """The rows of the highest shard below the given one, if there is any."""
-        return self.read([stored for stored in self.shards() if stored < shard][-1:])
+    def read_last(self, before: float = math.inf) -> DataFrame:
+        """The rows of the highest shard, or of the highest one below ``before``."""
+        return self.read([shard for shard in self.shards() if shard < before][-1:])
 
     def touched(self, rows: DataFrame) -> list[int]:
         """The shards that rows fall in."""

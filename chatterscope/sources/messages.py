@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from chatterscope.functions.text import decode_utf8
 from chatterscope.sources import schemas
 
+_OFFSET_BITS = 48
+
 
 def stream_messages(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a folder into which a receiver drops Parquet files of messages, in order of arrival."""
@@ -17,6 +19,23 @@ def stream_messages(spark: SparkSession, folder: str, files_per_batch: int | Non
     return reader.parquet(folder)
 
 
+def from_broker(records: DataFrame) -> DataFrame:
+    """Messages from one topic of a broker that gives ``partition``, ``offset``, ``timestamp`` and a binary ``value``.
+
+    That is the shape of Spark's Kafka source. A record's position is its id, so ids are stable on replay and copies
+    of a text stay apart.
+    """
+    position = F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS) + F.col("offset")
+    return records.select(
+        position.alias("post_id"),
+        position.alias("message_id"),
+        F.col("timestamp").alias("published_at"),
+        F.col("timestamp").alias("received_at"),
+        F.lit(None).cast("string").alias("account"),
+        F.col("value").alias("payload"),
+    )
+
+
 def decode_posts(messages: DataFrame) -> DataFrame:
     """The deliveries that have a payload, with ``text`` in place of it. Each of them is a *post*."""
     payload = F.col("payload")

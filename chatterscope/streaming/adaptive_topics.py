@@ -28,9 +28,9 @@ class AdaptiveTopics(ClosedWindowJob):
         spark: SparkSession,
         folder: str,
         lexicon: Lexicon,
-        rule: AdaptiveRule = AdaptiveRule(),
         windows: SlidingWindows = SlidingWindows(MINUTE, MINUTE),
         wait_seconds: int = 0,
+        rule: AdaptiveRule = AdaptiveRule(),
     ):
         super().__init__(spark, folder, windows, wait_seconds)
         self._table = window_table(spark, f"{folder}/topics", f"{_STATE}, {_DESCRIPTION}")
@@ -52,7 +52,7 @@ class AdaptiveTopics(ClosedWindowJob):
                 self._learn(stretch)
 
     def _state_before(self, window_end: int) -> tuple[list[Topic], int]:
-        saved = self._table.read_before(window_end).orderBy("topic_id").collect()
+        saved = self._table.read_last(before=window_end).orderBy("topic_id").collect()
         topics = [Topic(row.topic_id, row.status, row.merged_into, row.weight, np.array(row.profile)) for row in saved]
         return topics, saved[0].next_id if saved else 0
 

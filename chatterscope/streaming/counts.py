@@ -32,7 +32,7 @@ class WatermarkedCounts(StreamJob):
     columns: str
 
     def __init__(
-        self, spark: SparkSession, folder: str, windows: SlidingWindows = SlidingWindows(), wait_seconds: int = 60
+        self, spark: SparkSession, folder: str, windows: SlidingWindows = SlidingWindows(), wait_seconds: int = 0
     ):
         super().__init__(spark, folder)
         schema = f"window_end timestamp, window_start timestamp, {self.columns}"
@@ -58,8 +58,15 @@ class PostCounts(WatermarkedCounts):
 
     columns = "posts bigint, matching_posts bigint"
 
-    def __init__(self, spark: SparkSession, folder: str, keywords: Sequence[str], **timing):
-        super().__init__(spark, folder, **timing)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        keywords: Sequence[str],
+        windows: SlidingWindows = SlidingWindows(),
+        wait_seconds: int = 0,
+    ):
+        super().__init__(spark, folder, windows, wait_seconds)
         self._keywords = keywords
 
     def aggregate(self, posts: DataFrame) -> DataFrame:
@@ -89,8 +96,15 @@ class WindowReach(WatermarkedCounts):
 class KeywordCounts(ClosedWindowJob):
     """Per sliding window and keyword, the posts that name it and the exact number of their accounts."""
 
-    def __init__(self, spark: SparkSession, folder: str, keywords: Sequence[str], **timing):
-        super().__init__(spark, folder, **timing)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        keywords: Sequence[str],
+        windows: SlidingWindows = SlidingWindows(),
+        wait_seconds: int = 0,
+    ):
+        super().__init__(spark, folder, windows, wait_seconds)
         self.table = window_table(spark, f"{folder}/table", "keyword string, posts bigint, accounts bigint")
         self._keywords = keywords
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from chatterscope.functions.windows import SlidingWindows
 from chatterscope.operators import hashtags
 from chatterscope.sources import schemas
 from chatterscope.sources.keyed_table import KeyedTable, hash_shard, window_table
@@ -22,8 +23,15 @@ def hashtag_snapshots(spark: SparkSession, folder: str) -> KeyedTable:
 class TrendingHashtags(ClosedWindowJob):
     """Stores one snapshot per sliding window, with its ``count`` most frequent hashtags in order."""
 
-    def __init__(self, spark: SparkSession, folder: str, count: int = 10, **timing):
-        super().__init__(spark, folder, **timing)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        windows: SlidingWindows = SlidingWindows(),
+        wait_seconds: int = 0,
+        count: int = 10,
+    ):
+        super().__init__(spark, folder, windows, wait_seconds)
         self.table = hashtag_snapshots(spark, folder)
         self._count = count
 

@@ -3,11 +3,19 @@ import os
 import pytest
 
 from chatterscope.session import build_session
+from tests.odd_tables import MADE_UP, write_odd_tables
 from tests.support import SqlTables
 
 
 def pytest_addoption(parser):
-    parser.addoption("--tables", default="sf0.001", help="the folder in TEST_DATA_DIR that whole queries run on")
+    parser.addoption("--tables", help="run the whole-query tests on this folder of TEST_DATA_DIR instead")
+
+
+def pytest_generate_tests(metafunc):
+    """Run the tests that take ``data_dir`` on each dataset that their module lists in ``DATASETS``."""
+    if "data_dir" in metafunc.fixturenames:
+        chosen = metafunc.config.getoption("--tables")
+        metafunc.parametrize("data_dir", [chosen] if chosen else metafunc.module.DATASETS, indirect=True)
 
 
 @pytest.fixture(scope="session")
@@ -28,16 +36,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    return os.environ["TEST_DATA_DIR"]
+def odd_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder)
+    return str(folder)
 
 
-@pytest.fixture(scope="session")
-def data_dir(data_root, request):
-    return os.path.join(data_root, request.config.getoption("--tables"))
+@pytest.fixture(scope="module")
+def data_dir(request):
+    if request.param == MADE_UP:
+        return request.getfixturevalue("odd_dir")
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="module")
 def tables(data_dir):
     return SqlTables(data_dir)
 

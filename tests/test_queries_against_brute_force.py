@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 from chatterscope.functions.text import term_bucket
 from chatterscope.plans import accounts, corpus_topics, feed, terms, trending, window_topics
 from tests import brute_force
+from tests.odd_tables import MADE_UP
 from tests.support import assert_same, at, records
 
+DATASETS = [MADE_UP]
+
 # Distances are compared after both sides have cut them to six decimals.
 LAST_DECIMAL = 1.5e-6
 

@@ -2,14 +2,14 @@
 
 import pytest
 
-from chatterscope.plans import accounts, corpus, corpus_topics, feed, hashtags, snapshots, terms
+from chatterscope.plans.catalog import QUERIES
 from chatterscope.plans.sql import stated_queries
+from tests.odd_tables import MADE_UP
 from tests.support import assert_same
 
-MODULES = (accounts, corpus, corpus_topics, feed, hashtags, snapshots, terms)
+DATASETS = [MADE_UP, "sf0.001"]
 
 
 @pytest.mark.parametrize("name", stated_queries())
 def test_query_equals_its_sql(spark, data_dir, tables, name):
-    (query,) = (getattr(module, name) for module in MODULES if hasattr(module, name))
-    assert_same(query(spark, data_dir), tables.expected(name))
+    assert_same(QUERIES[name](spark, data_dir), tables.expected(name))
