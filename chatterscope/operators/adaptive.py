@@ -26,6 +26,9 @@ from chatterscope.operators.kmeans import DISTANCE_DECIMALS, VectorSet
 
 LIVE = ("new", "active")
 
+# Added to the IDF, so that a term counts even when every post of a window has it.
+_BASE_WEIGHT = 1
+
 
 @dataclass(frozen=True)
 class AdaptiveRule:
@@ -50,6 +53,10 @@ class Topic:
     profile: np.ndarray
 
 
+def window_space(idf: np.ndarray) -> TermSpace:
+    return TermSpace(idf + _BASE_WEIGHT)
+
+
 def _directions(topics: Sequence[Topic], space: TermSpace) -> np.ndarray:
     weighted = np.reshape([topic.profile * space.scale for topic in topics], (len(topics), len(space.scale)))
     return weighted / np.linalg.norm(weighted, axis=1, keepdims=True)
@@ -83,6 +90,16 @@ def _group_totals(
     return totals[:, 0], totals[:, 1:]
 
 
+def _choose_anchors(left_over: np.ndarray, space: TermSpace, count: int) -> np.ndarray:
+    """The heaviest buckets. One that nearly every post has would lump all themes together, so it gets the last pick."""
+
+    def descending(scores: np.ndarray) -> np.ndarray:
+        return np.argsort(-np.round(scores, 9), kind="stable")
+
+    heaviest = descending(left_over * space.scale)[:count]
+    return heaviest[descending(left_over[heaviest] * (space.scale[heaviest] - _BASE_WEIGHT))]
+
+
 def _merge_alike(topics: list[Topic], space: TermSpace, threshold: float) -> list[Topic]:
     live, absorbed = list(topics), []
     while len(live) > 1:
@@ -107,7 +124,7 @@ def learn_window(
     counts, profiles = _group_totals(vectors, space, directions, [], rule.join_similarity)
     needed = max(rule.founding_posts, rule.founding_share * counts.sum())
     if counts[-1] >= needed:
-        anchors = np.argsort(-np.round(profiles[-1] * space.scale, 9), kind="stable")[: rule.anchors]
+        anchors = _choose_anchors(profiles[-1], space, rule.anchors)
         counts, profiles = _group_totals(vectors, space, directions, anchors, rule.join_similarity)
 
     topics = [

@@ -11,16 +11,16 @@ from chatterscope.functions.windows import SPAN, SlidingWindows
 from chatterscope.sources.lexicons import Lexicon
 from chatterscope.workspace import stage
 
-# The empty term is no word, so every post is counted under it: one scan then yields word counts and post totals.
-_EVERY_POST = ""
+# The empty term is no word, so totals are counted under it: one scan then yields both the counts and their total.
+_TOTAL = ""
 
 # The frequent-items sketch tracks this many terms. Its counts are off by at most 3.5 / SKETCH_TERMS of the total.
 SKETCH_TERMS = 8_192
-_SKETCH_MERGERS = 64
+_SKETCH_GROUPS = 64
 
 
 def _each_word_and_total() -> Column:
-    return F.explode(F.array_append(distinct_words(F.col("terms")), _EVERY_POST))
+    return F.explode(F.array_append(distinct_words(F.col("terms")), _TOTAL))
 
 
 def collisions(posts: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
@@ -52,7 +52,7 @@ def bursts(posts: DataFrame, windows: SlidingWindows, min_posts: int = 5, min_ra
     )
     counts = stage(counts.where(F.col("posts") >= min_posts), "term-counts")
 
-    is_total = F.col("term") == _EVERY_POST
+    is_total = F.col("term") == _TOTAL
     totals = counts.where(is_total).drop("term").toDF("window_end", "n", "earlier_n")
     now = F.col("posts").cast("decimal(18,0)") * (F.col("earlier_n") + 1)
     before = F.col("n").cast("decimal(18,0)") * (F.col("earlier_posts") + 1)
@@ -67,7 +67,7 @@ def bursts(posts: DataFrame, windows: SlidingWindows, min_posts: int = 5, min_ra
 def keyword_lift(posts: DataFrame, lexicon: Lexicon, min_posts: int = 5) -> DataFrame:
     """For each term that is no keyword yet, how much likelier it is in security posts than in the others."""
     text, matching = F.col("text"), F.col("matching")
-    is_total = F.col("term") == _EVERY_POST
+    is_total = F.col("term") == _TOTAL
     counts = (
         posts.select(
             names_keyword(text, lexicon.keywords).alias("matching"), post_terms(text, lexicon.stopwords).alias("terms")
@@ -77,7 +77,7 @@ def keyword_lift(posts: DataFrame, lexicon: Lexicon, min_posts: int = 5) -> Data
         .agg(F.count_if(matching).alias("matching_posts"), F.count_if(~matching).alias("other_posts"))
     )
     counts = stage(counts.where(F.col("matching_posts") >= min_posts), "term-counts")
-    _, all_matching, all_other = counts.where(is_total).first() or (_EVERY_POST, 0, 0)
+    _, all_matching, all_other = counts.where(is_total).first() or (_TOTAL, 0, 0)
     lift = ((F.col("matching_posts") + 1) / (all_matching + 2)) / ((F.col("other_posts") + 1) / (all_other + 2))
     known = F.col("term").isin([keyword.lower() for keyword in lexicon.keywords])
     return counts.where(~is_total & ~known).withColumn("lift", lift)
@@ -86,20 +86,25 @@ def keyword_lift(posts: DataFrame, lexicon: Lexicon, min_posts: int = 5) -> Data
 def heavy_hitters(posts: DataFrame, share: float = 0.005) -> DataFrame:
     """The terms with at least ``share`` of all occurrences, from sketches of a fixed size.
 
-    No such term is missed, and none is reported whose share is more than twice the sketch's error below. Only
-    sketches are shuffled, and they are merged in two steps.
+    No such term is missed, and none is reported whose share is more than twice the sketch's error below. Every task
+    keeps one sketch. These are merged in a fixed number of groups, whose estimates are then added up.
     """
     error = 3.5 / SKETCH_TERMS
     if share <= 2 * error:
         raise ValueError(f"the sketch cannot resolve shares of {2 * error} or less")
-    merger = F.pmod(F.spark_partition_id(), F.lit(_SKETCH_MERGERS))
-    sketches = (
+    frequent = F.expr(f"approx_top_k(term, {SKETCH_TERMS}, {SKETCH_TERMS})")
+    exact_total = F.struct(F.lit(_TOTAL).alias("item"), F.count("*").alias("count"))
+    estimates = (
         posts.select(F.explode(F.array_remove("terms", "")).alias("term"))
-        .withColumn("merger", merger)
-        .groupBy("merger")
-        .agg(F.expr(f"approx_top_k_accumulate(term, {SKETCH_TERMS})").alias("sketch"), F.count("*").alias("total"))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {SKETCH_TERMS})").alias("sketch"), F.sum("total").alias("total"))
+        .withColumn("sketch_group", F.pmod(F.spark_partition_id(), F.lit(_SKETCH_GROUPS)))
+        .groupBy("sketch_group")
+        .agg(F.array_append(frequent, exact_total).alias("entries"))
+        .select(F.inline("entries").alias("term", "estimate"))
+        .groupBy("term")
+        .agg(F.sum("estimate").alias("estimate"))
+    )
+    # No more terms than this can reach the threshold, and the total outranks them all.
+    leaders = estimates.orderBy(F.desc("estimate")).limit(int(1 / (share - 2 * error)) + 1)
+    return leaders.withColumn("total", F.max("estimate").over(Window.partitionBy())).where(
+        (F.col("term") != _TOTAL) & (F.col("estimate") >= (share - error) * F.col("total"))
     )
-    frequent = F.inline(F.expr(f"approx_top_k_estimate(sketch, {SKETCH_TERMS})"))
-    estimates = sketches.select(frequent.alias("term", "estimate"), "total")
-    return estimates.where(F.col("estimate") >= (share - error) * F.col("total"))

@@ -6,9 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatterscope.functions.vectors import TermSpace
 from chatterscope.functions.windows import MINUTE, SlidingWindows
-from chatterscope.operators.adaptive import AdaptiveRule, Topic, describe_topics, learn_window
+from chatterscope.operators.adaptive import AdaptiveRule, Topic, describe_topics, learn_window, window_space
 from chatterscope.operators.stretches import Stretch, stretches, windowed_posts
 from chatterscope.sources.keyed_table import window_table
 from chatterscope.sources.lexicons import Lexicon
@@ -61,8 +60,7 @@ class AdaptiveTopics(ClosedWindowJob):
         idf = stretch.idf_weights(self._rule.buckets)
         history, states = {}, []
         for end, vectors in stretch.each_window():
-            # Adding 1 lets a term count even when every post of the window has it.
-            space = TermSpace(idf[end] + 1)
+            space = window_space(idf[end])
             topics = learn_window(vectors, space, topics, next_id, self._rule)
             next_id = max([next_id, *(topic.topic_id + 1 for topic in topics)])
             history[end] = (space, topics)
