@@ -26,10 +26,12 @@ CRAWLS = required("--input", "Parquet table of crawled statuses")
 CORPUS = required("--input", "Parquet table of raw corpus rows")
 JOB_FOLDER = required("--input", "folder that holds the job's results")
 PER_ACCOUNT = optional("--per-account", "newest statuses to keep per account", type=int, default=TIMELINE_LIMIT)
+PASSES = optional("--passes", "number of passes over the corpus", type=int, default=training.PRETRAINING_PASSES)
+LINE_ENDS = {"lf": "\n", "crlf": "\r\n"}
 CSV = (
     required("--input", "CSV file or folder, with headers"),
     optional("--id-column", "name of an id column that precedes the five corpus columns"),
-    ("--crlf", {"help": "records end in CR LF", "dest": "line_end", "action": "store_const", "const": "\r\n", "default": "\n"}),
+    optional("--line-end", "how records end", choices=LINE_ENDS, default="lf"),
 )
 
 
@@ -70,14 +72,14 @@ def collect(spark: SparkSession, args: Namespace) -> None:
 @commands(*CSV, OUTPUT)
 def clean(spark: SparkSession, args: Namespace) -> None:
     """Turn the raw corpus into the processed corpus."""
-    corpus.clean_corpus(spark, args.input, args.output, args.id_column, args.line_end)
+    corpus.clean_corpus(spark, args.input, args.output, args.id_column, LINE_ENDS[args.line_end])
 
 
 @commands(*CSV, KEYWORDS, OUTPUT)
 def label(spark: SparkSession, args: Namespace) -> None:
     """Keep the rows of the processed corpus that contain a keyword."""
     keywords = options.lexicon(spark, args).keywords
-    corpus.label_corpus(spark, args.input, keywords, args.output, args.id_column, args.line_end)
+    corpus.label_corpus(spark, args.input, keywords, args.output, args.id_column, LINE_ENDS[args.line_end])
 
 
 @commands(CRAWLS, WATCHLIST, KEYWORDS, OUTPUT, PER_ACCOUNT)
@@ -120,14 +122,14 @@ def fit_idf(spark: SparkSession, args: Namespace) -> None:
     training.save_idf(texts, options.lexicon(spark, args), IdfStore(spark, args.output), args.buckets)
 
 
-@commands(MESSAGES, *WORDS, required("--idf", "folder of the saved IDF"), required("--load", "a name for these messages"))
+@commands(MESSAGES, *WORDS, options.IDF, required("--load", "a name for these messages"))
 def refresh_idf(spark: SparkSession, args: Namespace) -> None:
     """Add a load of messages to a saved IDF, unless a load of that name is in it."""
     posts = decode_posts(read_table(spark, "messages", args.input))
     training.refresh_idf(posts, options.lexicon(spark, args), IdfStore(spark, args.idf), args.load)
 
 
-@commands(CORPUS, *WORDS, *options.MODEL, optional("--passes", "updates", type=int, default=training.PRETRAINING_PASSES), OUTPUT)
+@commands(CORPUS, *WORDS, *options.MODEL, PASSES, OUTPUT)
 def pretrain(spark: SparkSession, args: Namespace) -> None:
     """Train topics on the corpus and save them with their IDF."""
     texts = as_posts(read_table(spark, "corpus_rows", args.input))

@@ -32,7 +32,7 @@ def _run(job: StreamJob, args: Namespace) -> None:
         job.follow(stream, getattr(args, "slide", SlidingWindows.slide), args.minutes)
 
 
-@commands(*STREAM, *options.TRENDS, WAIT, optional("--output", "folder for the results, in place of the checkpoint folder"))
+@commands(*STREAM, *options.TRENDS, WAIT, optional("--output", "folder for the results, if not the checkpoint folder"))
 def trending_clusters(spark: SparkSession, args: Namespace) -> None:
     """Cluster the security posts of each sliding window, and store each cluster's representative."""
     store = TrendStore(spark, args.output or args.checkpoint, args.per_window)
@@ -64,7 +64,7 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     _run(appenders.Ingest(spark, args.checkpoint), args)
 
 
-@commands(*STREAM, *WORDS, required("--idf", "folder of a saved IDF model"), options.BUCKETS)
+@commands(*STREAM, *WORDS, options.IDF, options.BUCKETS)
 def weight_posts(spark: SparkSession, args: Namespace) -> None:
     """Append each security post's TF-IDF vector under a saved IDF."""
     idf = IdfStore(spark, args.idf).load()

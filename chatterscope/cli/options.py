@@ -59,6 +59,7 @@ OUTPUT = required("--output", "folder to write to")
 KEYWORDS = optional("--keywords", "text file with a keyword per line, in place of the built-in list")
 WORDS = (KEYWORDS, optional("--stopwords", "text file with a stop word per line, in place of the built-in list"))
 WATCHLIST = required("--watchlist", "text file with an account per line")
+IDF = required("--idf", "folder of a saved IDF model")
 BUCKETS = optional("--buckets", "number of hash buckets", type=int, default=DEFAULT_BUCKETS)
 WINDOWS = (
     required("--window", "window length in seconds, a multiple of the slide", type=int),
@@ -68,7 +69,7 @@ STREAM = (
     required("--source", "folder that receives Parquet files of messages"),
     required("--checkpoint", "folder for the job's progress and results; the job resumes from it if it exists"),
     required("--minutes", "how long to run; 0 means no end", type=_minutes),
-    optional("--drain", "treat the feed as ended: process what is there, close all windows and stop", action="store_true"),
+    optional("--drain", "the feed has ended: process what is there, close all windows and stop", action="store_true"),
     optional("--files-per-batch", "the most files in one micro-batch", type=int),
 )
 MODEL = (

@@ -69,7 +69,8 @@ class RekeyedSnapshots:
     def merge(self, stamped: DataFrame) -> None:
         clusters = F.coalesce(F.col("clusters").cast(_CLUSTER_LIST), F.array())
         rows = snapshots.with_window_end(stamped, self._slide).withColumn("clusters", clusters)
-        _merge_and_count(self.table, self._receipts, rows, lambda both: snapshots.last_writes(both, "clusters"), "writes")
+        reduce = partial(snapshots.last_writes, entries="clusters")
+        _merge_and_count(self.table, self._receipts, rows, reduce, "writes")
 
 
 class LabelledCorpus:

@@ -65,7 +65,8 @@ def preview(raw: DataFrame, positions: Sequence[int]) -> DataFrame:
     """The rows at some positions, counted from 0 in ``row_id`` order, with the cleaned text beside the raw one."""
     head = top_rows(raw.select("row_id", "account", "tweet"), ["row_id"], max(positions) + 1)
     indexed = head.select((F.col("place") - 1).alias("row_index"), "row_id", "account", "tweet")
-    return indexed.where(F.col("row_index").isin(*positions)).withColumn("clean_tweet", clean_corpus_text(F.col("tweet")))
+    chosen = indexed.where(F.col("row_index").isin(*positions))
+    return chosen.withColumn("clean_tweet", clean_corpus_text(F.col("tweet")))
 
 
 def count_entities(raw: DataFrame, keywords: Sequence[str]) -> DataFrame:

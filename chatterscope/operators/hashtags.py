@@ -13,7 +13,8 @@ from chatterscope.workspace import stage
 
 def counts_per_span(posts: DataFrame, windows: SlidingWindows) -> DataFrame:
     """``occurrences`` per span and hashtag ``name``. Posts without hashtags leave a null name."""
-    names = posts.withColumns(windows.span("received_at")).withColumn("name", F.explode_outer(hashtag_names(F.col("text"))))
+    spanned = posts.withColumns(windows.span("received_at"))
+    names = spanned.withColumn("name", F.explode_outer(hashtag_names(F.col("text"))))
     return names.groupBy(*SPAN, "name").agg(F.count("name").alias("occurrences"))
 
 

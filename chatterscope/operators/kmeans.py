@@ -87,7 +87,9 @@ def usable_features(rows: DataFrame, length: int) -> DataFrame:
     return rows.where((F.size("features") == length) & finite)
 
 
-def random_model(spark: SparkSession, clusters: int, dimensions: int, weight: float = 0.0, seed: int = 0) -> ClusterModel:
+def random_model(
+    spark: SparkSession, clusters: int, dimensions: int, weight: float = 0.0, seed: int = 0
+) -> ClusterModel:
     """Standard-normal centres of one weight: the same numbers that MLlib draws on the JVM for this seed."""
     if clusters < 1 or dimensions < 1 or weight < 0:
         raise ValueError("a model needs at least one cluster, at least one dimension and a weight of 0 or more")
@@ -118,7 +120,9 @@ def update_models(
     ]
 
 
-def train(rows: DataFrame, space: Space, model: ClusterModel, passes: int, rule: UpdateRule = UpdateRule()) -> ClusterModel:
+def train(
+    rows: DataFrame, space: Space, model: ClusterModel, passes: int, rule: UpdateRule = UpdateRule()
+) -> ClusterModel:
     """Update a model ``passes`` times, each time with all rows of a stored table."""
     with cache_vectors(rows.select(space.column), rows.count()) as vectors:
         for _ in range(passes):
@@ -159,7 +163,8 @@ def assign(rows: DataFrame, space: Space, model: ClusterModel, rule: UpdateRule
 def representatives(members: DataFrame, keys: Sequence[str], id_column: str, *carried: str) -> DataFrame:
     """Per group, the number of ``members`` and the member with the least distance, ties to the lowest id."""
     best = F.min_by(F.struct(id_column, *carried, "sq_dist"), F.struct("sq_dist", id_column))
-    return members.groupBy(*keys).agg(F.count("*").alias("members"), best.alias("best")).select(*keys, "members", "best.*")
+    groups = members.groupBy(*keys).agg(F.count("*").alias("members"), best.alias("best"))
+    return groups.select(*keys, "members", "best.*")
 
 
 def flag_representatives(members: DataFrame, chosen: DataFrame, keys: Sequence[str]) -> DataFrame:

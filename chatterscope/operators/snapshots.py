@@ -97,7 +97,8 @@ def rank_changes(kept: DataFrame) -> DataFrame:
     return (
         with_previous(lists, ["run_id"], "window_end", "names", "previous_names")
         .withColumn("name", F.explode(either))
-        .select(*RUN_WINDOW, "name", place_in("names").alias("place"), place_in("previous_names").alias("previous_place"))
+        .withColumns({"place": place_in("names"), "previous_place": place_in("previous_names")})
+        .drop("names", "previous_names")
         .withColumn("movement", movement)
     )
 

@@ -95,7 +95,8 @@ class Stretch:
         """A small table from rows that start with a window's end in epoch seconds."""
         schema = to_arrow_schema(StructType.fromDDL(f"window_end bigint, {columns}"))
         table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-        return self.posts.sparkSession.createDataFrame(table).withColumn("window_end", F.timestamp_seconds("window_end"))
+        local = self.posts.sparkSession.createDataFrame(table)
+        return local.withColumn("window_end", F.timestamp_seconds("window_end"))
 
 
 def _window_sizes(posts: DataFrame, windows: SlidingWindows, page_size: int) -> Iterator[dict[int, int]]:

@@ -64,8 +64,9 @@ def idf_per_window(documents: DataFrame, windows: SlidingWindows) -> DataFrame:
     """``n``, ``df`` and ``idf`` per window and occupied bucket, for documents that carry their span."""
     counts = windows.expand(_count_documents(documents, *SPAN)).groupBy("window_end", "bucket").sum("df")
     df = F.col("sum(df)")
+    n = F.max(df).over(Window.partitionBy("window_end"))
     return (
-        counts.select("window_end", "bucket", F.max(df).over(Window.partitionBy("window_end")).alias("n"), df.alias("df"))
+        counts.select("window_end", "bucket", n.alias("n"), df.alias("df"))
         .where(F.col("bucket") != _ALL_DOCUMENTS)
         .withColumn("idf", F.log((F.col("n") + 1) / (F.col("df") + 1)))
     )

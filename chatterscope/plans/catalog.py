@@ -7,7 +7,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatterscope.plans import accounts, corpus, corpus_topics, feed, hashtags, snapshots, terms, trending, window_topics
+from chatterscope.plans import (
+    accounts,
+    corpus,
+    corpus_topics,
+    feed,
+    hashtags,
+    snapshots,
+    terms,
+    trending,
+    window_topics,
+)
 
 _MODULES = (trending, window_topics, corpus_topics, feed, terms, hashtags, corpus, accounts, snapshots)
 

@@ -116,5 +116,6 @@ def matcher_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def relevance_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every corpus row's probability of being about security, learned from a reader's verdicts."""
     data = Dataset(spark, data_dir)
-    scores, _ = classify_corpus(data.texts("corpus_rows"), data.table("relevance_labels"), new_folder(spark, "relevance"))
+    verdicts = data.table("relevance_labels")
+    scores, _ = classify_corpus(data.texts("corpus_rows"), verdicts, new_folder(spark, "relevance"))
     return scores

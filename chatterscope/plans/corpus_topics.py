@@ -64,7 +64,8 @@ def topic_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag each arriving security post with its nearest pre-trained topic."""
     data = Dataset(spark, data_dir)
     lexicon = data.lexicon()
-    job = TopicScoring(spark, new_folder(spark, "scoring"), lexicon, load_topics(spark, pretrained_folder(data, lexicon)))
+    topics = load_topics(spark, pretrained_folder(data, lexicon))
+    job = TopicScoring(spark, new_folder(spark, "scoring"), lexicon, topics)
     replay(data.texts("messages"), job)
     return job.table()
 
@@ -99,7 +100,8 @@ def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same decayed k-means on ready-made dense vectors, with each cluster's representative marked."""
     data = Dataset(spark, data_dir)
     start = data.start_model()
-    vectors = kmeans.usable_features(data.table("embeddings").withColumnRenamed("embedding", "features"), EMBEDDING_LENGTH)
+    embeddings = data.table("embeddings").withColumnRenamed("embedding", "features")
+    vectors = kmeans.usable_features(embeddings, EMBEDDING_LENGTH)
     model = kmeans.train(vectors, DenseSpace(), start.cut(start.size, EMBEDDING_LENGTH), PRETRAINING_PASSES)
     members = stage(kmeans.assign(vectors, DenseSpace(), model).drop("features"), "members")
     chosen = stage(kmeans.representatives(members, ["cluster_id"], "vec_id"), "representatives")

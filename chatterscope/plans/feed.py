@@ -56,7 +56,8 @@ def keyword_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     text, keywords = F.col("text"), data.keywords()
     matching = decode_posts(data.texts("messages")).where(names_keyword(text, keywords))
-    return matching.select("post_id", "received_at", text, F.array_join(named_keywords(text, keywords), "|").alias("found"))
+    found = F.array_join(named_keywords(text, keywords), "|")
+    return matching.select("post_id", "received_at", text, found.alias("found"))
 
 
 def window_post_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 -- uses: text_terms post_windows
 WITH members AS (
-    SELECT DISTINCT window_end, id, term FROM text_terms JOIN post_windows ON id = post_id WHERE origin = 'feed' AND matching
+    SELECT DISTINCT window_end, id, term
+    FROM text_terms JOIN post_windows ON id = post_id
+    WHERE origin = 'feed' AND matching
 ), sizes AS (
     SELECT window_end, count(DISTINCT id) AS n FROM members GROUP BY ALL
 ), counts AS (

@@ -26,7 +26,8 @@ def _tracked(data: Dataset, *other_rules: UpdateRule) -> Iterator[TrackedStretch
 
 
 def _assignments(data: Dataset) -> DataFrame:
-    return gather(_tracked(data), lambda stretch: stretch.members().select("window_end", "post_id", "cluster_id", "sq_dist"))
+    columns = ["window_end", "post_id", "cluster_id", "sq_dist"]
+    return gather(_tracked(data), lambda stretch: stretch.members().select(columns))
 
 
 def model_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,11 @@ def describe_entries(lines: DataFrame, list_name: str) -> DataFrame:
     return (
         entries(lines)
         .groupBy(F.lit(list_name).alias("list_name"), "entry")
-        .agg(F.lower("entry").alias("folded"), F.count("*").alias("line_count"), F.min("line_id").alias("first_line_id"))
+        .agg(
+            F.lower("entry").alias("folded"),
+            F.count("*").alias("line_count"),
+            F.min("line_id").alias("first_line_id"),
+        )
     )
 
 

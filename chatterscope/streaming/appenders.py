@@ -62,7 +62,9 @@ class FrozenFeatures(AppendJob):
 
     schema = "post_id bigint, bucket int, tfidf double"
 
-    def __init__(self, spark: SparkSession, folder: str, lexicon: Lexicon, idf: IdfModel, buckets: int = DEFAULT_BUCKETS):
+    def __init__(
+        self, spark: SparkSession, folder: str, lexicon: Lexicon, idf: IdfModel, buckets: int = DEFAULT_BUCKETS
+    ):
         idf.require_buckets(buckets)
         super().__init__(spark, folder)
         self._lexicon = lexicon

@@ -50,7 +50,8 @@ class WatermarkedCounts(StreamJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         counts = self.aggregate(decode_posts(stream).withWatermark("received_at", f"{self._wait_seconds} seconds"))
         rows = counts.withColumns({"window_end": F.col("window.end"), "window_start": F.col("window.start")})
-        return rows.drop("window").writeStream.outputMode("update").foreachBatch(lambda batch, _: self.table.upsert(batch))
+        changes = rows.drop("window").writeStream.outputMode("update")
+        return changes.foreachBatch(lambda batch, _: self.table.upsert(batch))
 
 
 class PostCounts(WatermarkedCounts):

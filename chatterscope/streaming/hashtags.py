@@ -49,7 +49,9 @@ class HashtagTotals(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = "name string, occurrences bigint, posts bigint, first_seen timestamp, last_seen timestamp, batch_id bigint"
+        schema = (
+            "name string, occurrences bigint, posts bigint, first_seen timestamp, last_seen timestamp, batch_id bigint"
+        )
         self.table = KeyedTable(spark, f"{folder}/table", schema, ["name"], hash_shard("name", self._SHARDS))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -57,4 +59,5 @@ class HashtagTotals(StreamJob):
 
     def _on_batch(self, posts: DataFrame, batch_id: int) -> None:
         folds = {"occurrences": F.sum, "posts": F.sum, "first_seen": F.min, "last_seen": F.max}
-        self.table.accumulate(hashtags.totals(posts), batch_id, [fold(name).alias(name) for name, fold in folds.items()])
+        totals = [fold(name).alias(name) for name, fold in folds.items()]
+        self.table.accumulate(hashtags.totals(posts), batch_id, totals)

@@ -1,4 +1,4 @@
-"""A small dataset with every table and many odd rows. All posts, names and damaged records are made up for the tests."""
+"""A small dataset with every table and many odd rows. All posts, names and damage are made up for the tests."""
 
 import json
 import math
@@ -14,7 +14,7 @@ MADE_UP = "made-up"
 # A full hour in epoch seconds. The feed and the snapshots both cross it.
 HOUR = 1_700_002_800
 
-KEYWORDS = ["malware", " patch ", "Phishing", "phishing\r", "", "zero-day", "supply chain", "c++", "(x)", "a\\E", "it's", "malware"]
+KEYWORDS = "malware| patch |Phishing|phishing\r||zero-day|supply chain|c++|(x)|a\\E|it's|malware".split("|")
 STOPWORDS = ["the", " a\t", "The", "", "it's", "of"]
 ACCOUNTS = ["Alba", "alba", "ALBA", "brixo", "Élan", "élan", " padded", "", "corvid"]
 WATCHLIST = ["alba", "Alba\r", " ÉLAN ", "", "silent", "padded"]
@@ -43,7 +43,8 @@ ODD_TEXTS = [
     "malware " + " ".join(f"word{number % 700} #tag{number % 40}" for number in range(2_000)),
 ]
 BAD_BYTES = [b"malware caf\xe9", b"patch \xe2\x82", b"\xed\xa0\x80 malware \xf0\x9f\x94", b"\xc0\xaf\xff\xf4\x90"]
-NAME_LISTS = ["[]", "['a']", "['B', 'a', 'b', 'a']", "['Alba', 'newcomer']", "['x, y', 'É', 'é']", "['brixo']", None, "[", "['a',]", "['a','b']", '["a"]', "['']", "[]\n", ""]
+GOOD_LISTS = ["[]", "['a']", "['B', 'a', 'b', 'a']", "['Alba', 'newcomer']", "['x, y', 'É', 'é']", "['brixo']"]
+NAME_LISTS = [*GOOD_LISTS, None, "[", "['a',]", "['a','b']", '["a"]', "['']", "[]\n", ""]
 DAMAGED_BODIES = [
     None,
     "",
@@ -84,7 +85,8 @@ LONG, TEXT = pa.int64(), pa.string()
 
 
 def _texts(draw, count):
-    usual = [f"{draw.choice(THEMES)} n{draw.randrange(12)} #{draw.choice('aAbc')} #{draw.choice('cde')}" for _ in range(count)]
+    pick = draw.choice
+    usual = [f"{pick(THEMES)} n{draw.randrange(12)} #{pick('aAbc')} #{pick('cde')}" for _ in range(count)]
     return draw.sample(usual + ODD_TEXTS, count + len(ODD_TEXTS))
 
 
@@ -109,7 +111,8 @@ def _statuses(draw):
             "hashtags": draw.choice([None, [], [{"text": name} for name in ("b", "É", "b", "B")]]),
             "user_mentions": [{"screen_name": "Alba", "id": 1}],
         }
-        original = draw.choice([None, {}, {"full_text": f"patch {text}", "entities": {"hashtags": [{"text": "inner"}]}}])
+        retweeted = {"full_text": f"patch {text}", "entities": {"hashtags": [{"text": "inner"}]}}
+        original = draw.choice([None, {}, retweeted])
         status = {"full_text": text, "retweeted_status": original, "entities": draw.choice([entities, {}, None])}
         bodies.append(f" {json.dumps(status, ensure_ascii=draw.random() < 0.5)}\n")
     rows = [
@@ -161,6 +164,7 @@ def write_odd_tables(folder):
 
     stamp = {"snapshot_id": LONG, "run_id": LONG, "stored_at": TIME}
     clusters = _snapshots(draw, lambda: (draw.choice([0.0, 1.0, 4.0, None]), draw.choice(["x", "X", "x ", "", None])))
-    write("cluster_snapshots", clusters, **stamp, clusters=pa.list_(pa.struct({"cluster_id": pa.float64(), "tweet": TEXT})))
+    representative = pa.struct({"cluster_id": pa.float64(), "tweet": TEXT})
+    write("cluster_snapshots", clusters, **stamp, clusters=pa.list_(representative))
     hashtags = _snapshots(draw, lambda: (draw.choice(["a", "a", "A", "b", "", None]), draw.choice([1, 5, 9, None])))
     write("hashtag_snapshots", hashtags, **stamp, hashtags=pa.list_(pa.struct({"name": TEXT, "occurrences": LONG})))

@@ -57,7 +57,7 @@ def assert_same(actual, expected, tolerance=1e-8):
 
     def order(record):
         return [
-            (1, float(value), "") if isinstance(value, (int, float)) else (0, 0, value if isinstance(value, str) else "")
+            (2, value) if isinstance(value, str) else (1, value) if isinstance(value, (int, float)) else (0, 0)
             for value in record.values()
         ]
 

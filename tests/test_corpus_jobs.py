@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 
 from chatterscope.jobs import corpus
 from chatterscope.sources.corpus_csv import corpus_schema, read_csv, write_csv
+from chatterscope.sources.schemas import CORPUS_COLUMNS
 from tests.support import at, table, tuples
 
 AWKWARD = [None, "", " ", "a\r\nb", "\r", "\n", '"', '""', "\\", 'a\\"b\\', "\x00", "\ufeffx", "#x", ",", "null", '" ,']
@@ -45,7 +46,7 @@ def test_awkward_texts_survive_csv_for_spark_and_for_other_readers(spark, folder
 
 def test_cleaning_reads_files_with_windows_line_ends(spark, tmp_path):
     with open(tmp_path / "raw.csv", "w", newline="") as file:
-        rows = [["account", "retweet", "hash_tags", "user_mentions", "tweet"], ["a", True, ["b", "a", "b"], [], "X\n5%"]]
+        rows = [CORPUS_COLUMNS, ["a", True, ["b", "a", "b"], [], "X\n5%"]]
         csv.writer(file).writerows(rows)
     counts = corpus.clean_corpus(spark, f"{tmp_path}/raw.csv", f"{tmp_path}/out", line_end="\r\n")
     assert counts == {"raw": 1, "cleaned": 1}
@@ -67,7 +68,9 @@ def test_prepare_limits_timelines_before_labelling(spark, folder, crawl):
     assert [row["tweet"] for row in csv_rows(f"{folder}/corpus")] == ['new patch "now"']
 
 
-@pytest.mark.parametrize("accounts, keywords, collected", [([], ["patch"], 0), (["nobody"], ["patch"], 0), (["alba"], [], 4)])
+@pytest.mark.parametrize(
+    "accounts, keywords, collected", [([], ["patch"], 0), (["nobody"], ["patch"], 0), (["alba"], [], 4)]
+)
 def test_prepare_with_nothing_to_keep(spark, folder, crawl, accounts, keywords, collected):
     counts = corpus.prepare_corpus(crawl, watching(spark, *accounts), keywords, folder)
     assert counts == {"collected": collected, "cleaned": collected, "labelled": 0}

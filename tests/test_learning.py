@@ -1,6 +1,7 @@
 """The models without one right answer, judged on planted data. All posts are made up for the tests."""
 
 import random
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,13 +28,16 @@ def planted_feed(spark):
     draw = random.Random(3)
     both = [f"{BANK} {MAIL} vault", f"{BANK} {MAIL} inbox"]
     minutes = [[f"{BANK} vault", f"{MAIL} inbox"], [f"{BANK} vault", f"{MAIL} inbox", ROUTER], both, both, both]
-    texts = [(60 * minute + second, theme) for minute, themes in enumerate(minutes) for theme in themes for second in range(20)]
-    posts = [message(n, seconds, f"alert {theme} noise{draw.randrange(999)}") for n, (seconds, theme) in enumerate(texts)]
-    return table(spark, "messages", [*posts, message(-1, 3, None), message(-2, 4, b"alert \xff"), message(-3, 999, "calm")])
+    posts = [message(-1, 3, None), message(-2, 4, b"alert \xff"), message(-3, 999, "calm")]
+    for minute, themes in enumerate(minutes):
+        for theme, second in product(themes, range(20)):
+            posts.append(message(len(posts), 60 * minute + second, f"alert {theme} noise{draw.randrange(999)}"))
+    return table(spark, "messages", posts)
 
 
 def test_adaptive_topics_appear_merge_and_retire_however_the_feed_is_batched(spark, folder):
-    jobs = [AdaptiveTopics(spark, f"{folder}/{name}", Lexicon(("alert",)), rule=AdaptiveRule(decay=0.1)) for name in "ab"]
+    lexicon, rule = Lexicon(("alert",)), AdaptiveRule(decay=0.1)
+    jobs = [AdaptiveTopics(spark, f"{folder}/{name}", lexicon, rule=rule) for name in ("whole", "sliced")]
     for job, slices in zip(jobs, (1, 2)):
         replay(planted_feed(spark), job, slices)
     assert_same(jobs[0].topics(), jobs[1].topics())

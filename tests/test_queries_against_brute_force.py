@@ -68,7 +68,8 @@ class Truth:
 
     @cached_property
     def corpus_idf(self):
-        return np.array([row["idf"] for row in sorted(self.tables.expected("corpus_idf_fit"), key=lambda r: r["bucket"])])
+        weights = {row["bucket"]: row["idf"] for row in self.tables.expected("corpus_idf_fit")}
+        return np.array([weights[bucket] for bucket in range(500)])
 
     @cached_property
     def corpus(self):
@@ -131,7 +132,9 @@ def test_restart_ends_like_an_uninterrupted_run(spark, data_dir, truth):
 
 def test_publish_time_windows_take_punctual_first_deliveries(spark, data_dir, tables, truth):
     ends = {
-        post["post_id"]: [end for end in brute_force.window_ends(post["published_at"]) if post["received_at"] < end + 10]
+        post["post_id"]: [
+            end for end in brute_force.window_ends(post["published_at"]) if post["received_at"] < end + 10
+        ]
         for post in tables.expected("message_archive_merge")
         if post["post_id"] in truth.posts
     }
@@ -165,7 +168,8 @@ def test_reports_list_the_representatives(spark, data_dir, truth):
     expected = []
     for snapshot in truth.snapshots:
         entries = [f"{entry['cluster_id']}, {entry['text']}" for entry in snapshot["clusters"]]
-        heading = ["-" * 25, f"Window ending {at(snapshot['window_end']):%Y-%m-%dT%H:%M:%SZ} for the past 60 seconds", ""]
+        end = at(snapshot["window_end"])
+        heading = ["-" * 25, f"Window ending {end:%Y-%m-%dT%H:%M:%SZ} for the past 60 seconds", ""]
         body = ["Clusters in this window:", *entries] if entries else ["No clusters in this window."]
         expected.append({"window_end": snapshot["window_end"], "report": "\n".join(heading + body)})
     assert_same(trending.window_report(spark, data_dir), expected)
@@ -221,7 +225,7 @@ def test_cluster_top_terms(spark, data_dir, truth):
 def test_cluster_transitions(spark, data_dir, truth):
     cluster = {(row["window_end"], row["post_id"]): row["cluster_id"] for row in truth.members}
     moves = Counter(
-        (end, cluster[end - 20, post_id], to) for (end, post_id), to in cluster.items() if (end - 20, post_id) in cluster
+        (end, cluster[end - 20, post], to) for (end, post), to in cluster.items() if (end - 20, post) in cluster
     )
     leaving = Counter((end, source) for end, source, _ in moves.elements())
     expected = [
@@ -311,7 +315,8 @@ def test_count_sweep_converges_for_every_k(spark, data_dir, truth):
 def test_corpus_topic_summary(spark, data_dir, tables):
     rows = tables.expected("corpus_replay_stream")
     vocabulary = [(term,) for term in {term for row in rows for term in split_terms(row["clean_text"])}]
-    bucket = dict(spark.createDataFrame(vocabulary, "term string").select("*", term_bucket(F.col("term"), 200)).collect())
+    hashed = spark.createDataFrame(vocabulary, "term string").select("term", term_bucket(F.col("term"), 200))
+    bucket = dict(hashed.collect())
     counts = np.zeros((len(rows), 200))
     for vector, row in zip(counts, rows):
         np.add.at(vector, [bucket[term] for term in split_terms(row["clean_text"])], 1)
@@ -323,7 +328,8 @@ def test_corpus_topic_summary(spark, data_dir, tables):
     expected = []
     for cluster_id, found in members.items():
         distance, row_id, text = min(found)
-        expected.append({"cluster_id": cluster_id, "members": len(found), "row_id": row_id, "text": text, "sq_dist": distance})
+        best = {"row_id": row_id, "text": text, "sq_dist": distance}
+        expected.append({"cluster_id": cluster_id, "members": len(found), **best})
     assert_same(corpus_topics.corpus_topic_summary(spark, data_dir), expected, LAST_DECIMAL)
 
 

@@ -5,7 +5,6 @@ import os
 
 import numpy as np
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from chatterscope.functions.windows import SlidingWindows
 from chatterscope.jobs.trends import TrendSettings, TrendStore, backfill, track_messages
@@ -97,9 +96,10 @@ def test_short_stretches_give_the_same_results_as_one_long_one(spark, monkeypatc
 
     def results():
         def select(stretch):
-            return stretch.members().join(topics.least_familiar(stretch), ["window_end", "post_id"], "left")
+            scored = stretch.members().join(topics.least_familiar(stretch), ["window_end", "post_id"], "left")
+            return scored.select("window_end", "post_id", "cluster_id", "sq_dist", "novelty")
 
-        found = stretches.gather(track_messages(table(spark, "messages", posts), settings), lambda s: select(s).select("window_end", "post_id", "cluster_id", "sq_dist", "novelty"))
+        return tuples(stretches.gather(track_messages(table(spark, "messages", posts), settings), select))
         return tuples(found)
 
     whole = results()
@@ -109,7 +109,8 @@ def test_short_stretches_give_the_same_results_as_one_long_one(spark, monkeypatc
 
 def test_a_snapshot_lists_only_its_lowest_clusters(spark):
     rows = [(at(20), number, 9 - number, 0.0, "text") for number in range(4)]
-    members = spark.createDataFrame(rows, "window_end timestamp, post_id long, cluster_id long, sq_dist double, text string")
+    schema = "window_end timestamp, post_id long, cluster_id long, sq_dist double, text string"
+    members = spark.createDataFrame(rows, schema)
     sizes = spark.createDataFrame([(at(20), 4)], "window_end timestamp, matching_posts long")
     assert tuples(topics.snapshots(members, sizes, per_window=2), "clusters.cluster_id") == [([6, 7],)]
 

@@ -31,12 +31,16 @@ EXAMPLES = [
 ]
 
 FRAGMENTS = [*" \t\n\r\x0b\x00\x1c\x85\xa0 \u3000@#.,!?:%/-_|İΣßé𝐀🔒٣", "https", "HTTPS", "the", "a b", "c++", "x"]
-TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=150, max_size=150, unique=True)
-few_large_examples = settings(max_examples=3, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
+TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=150, unique=True)
+BYTES = st.sampled_from(b"A\x80\x90\xa0\xbf\xc0\xc2\xe0\xed\xf0\xf4\xff")
+
+# Every example costs a Spark job, so each is a whole table of values.
+few_large_examples = settings(max_examples=3, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 
 
 def evaluate(spark, values, *columns, kind="string"):
-    return [tuple(row) for row in spark.createDataFrame([(value,) for value in values], f"{TEXT} {kind}").select(*columns).collect()]
+    rows = spark.createDataFrame([(value,) for value in values], f"{TEXT} {kind}")
+    return [tuple(row) for row in rows.select(*columns).collect()]
 
 
 def normalise(text, spellings):
@@ -96,7 +100,7 @@ def test_matchers_and_hashtags_equal_plain_python(spark, texts):
 
 
 @few_large_examples
-@given(st.lists(st.lists(st.sampled_from(b"A\x80\x90\xa0\xbf\xc0\xc2\xe0\xed\xf0\xf4\xff"), max_size=6).map(bytes), min_size=200, unique=True))
+@given(st.lists(st.lists(BYTES, max_size=6).map(bytes), min_size=200, unique=True))
 def test_decoding_replaces_what_python_replaces(spark, payloads):
     found = evaluate(spark, payloads, cleaners.decode_utf8(F.col(TEXT)), kind="binary")
     assert found == [(payload.decode(errors="replace"),) for payload in payloads]
@@ -104,20 +108,23 @@ def test_decoding_replaces_what_python_replaces(spark, payloads):
 
 def test_without_keywords_nothing_matches(spark):
     matchers = (matching.names_keyword, matching.named_keywords, matching.contains_keyword, matching.contained_keywords)
-    assert evaluate(spark, ["", "x"], *(matcher(F.col(TEXT), []) for matcher in matchers)) == [(False, [], False, [])] * 2
+    found = evaluate(spark, ["", "x"], *(matcher(F.col(TEXT), []) for matcher in matchers))
+    assert found == [(False, [], False, [])] * 2
 
 
 def test_buckets_equal_those_of_mllib(spark):
     terms = ["security", "alert", "malware", "é", "", "情報", "abc"]
     assert evaluate(spark, terms[:5], cleaners.term_bucket(F.col(TEXT))) == [(134,), (483,), (69,), (306,), (372,)]
     hashing = spark._jvm.org.apache.spark.mllib.feature.HashingTF(200)
-    assert evaluate(spark, terms, cleaners.term_bucket(F.col(TEXT), 200)) == [(hashing.indexOf(term),) for term in terms]
+    expected = [(hashing.indexOf(term),) for term in terms]
+    assert evaluate(spark, terms, cleaners.term_bucket(F.col(TEXT), 200)) == expected
 
 
 def test_name_lists_survive_being_written(spark):
     lists = [[], ["a"], ["b", "B", "b"], ["x, y", "]"], [f"name{number}" for number in range(20_000)]]
     written = entities.write_name_list(F.col(TEXT))
-    assert evaluate(spark, lists, entities.parse_name_list(written), kind="array<string>") == [(names,) for names in lists]
+    parsed = evaluate(spark, lists, entities.parse_name_list(written), kind="array<string>")
+    assert parsed == [(names,) for names in lists]
 
 
 def test_word_lists_come_from_text_files_and_are_never_cut(spark, tmp_path):
