@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,8 +38,10 @@ def numbered_children(spark: SparkSession, folder: str, label: str) -> list[int]
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(int(name.removeprefix(f"{label}=")) for name in names if name.startswith(f"{label}="))
+    # The listing crosses from the JVM as one string, since a folder may have an entry for every window of a year.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    return sorted(map(int, re.findall(rf"/{label}=(-?\d+)[,}}]", listing)))
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -12,25 +12,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from chatterscope.functions.text import ASCII_WHITE_SPACE, split_at_white_space
 
-def _whole_word_pattern(keywords: Sequence[str]) -> str:
-    return rf"(?<!\S)(?:{'|'.join(map(re.escape, keywords))})(?!\S)"
+
+def _phrases(keywords: Sequence[str]) -> list[str]:
+    """The keywords of several words. They need a pattern, while the others are looked up in a hash set."""
+    return sorted({keyword for keyword in keywords if not set(keyword).isdisjoint(ASCII_WHITE_SPACE)})
+
+
+def _names_phrase(text: Column, phrase: str) -> Column:
+    return text.contains(phrase) & text.rlike(rf"(?<!\S){re.escape(phrase)}(?!\S)")
 
 
 def names_keyword(text: Column, keywords: Sequence[str]) -> Column:
     """Whether the strict matcher finds any keyword."""
-    if not keywords:
-        return F.lit(False)
-    return text.isNotNull() & text.rlike(_whole_word_pattern(keywords))
+    names_word = F.exists(split_at_white_space(text), lambda word: word.isin(*keywords))
+    return F.greatest(F.lit(False), names_word, *(_names_phrase(text, phrase) for phrase in _phrases(keywords)))
 
 
 def named_keywords(text: Column, keywords: Sequence[str]) -> Column:
-    """The keywords that the strict matcher finds, each judged on its own, in code point order."""
-    hits = [
-        F.when(text.contains(keyword) & text.rlike(_whole_word_pattern([keyword])), keyword)
-        for keyword in sorted(set(keywords))
-    ]
-    return F.array_compact(F.array(*hits).cast("array<string>"))
+    """The distinct keywords that the strict matcher finds, each judged on its own, in code point order."""
+    words = F.filter(split_at_white_space(text), lambda word: word.isin(*keywords))
+    phrases = F.array(*(F.when(_names_phrase(text, phrase), phrase) for phrase in _phrases(keywords)))
+    return F.sort_array(F.array_union(words, F.array_compact(phrases.cast("array<string>"))))
 
 
 def contained_keywords(clean_text: Column, keywords: Sequence[str]) -> Column:

@@ -19,7 +19,8 @@ LIVE_SPELLINGS = {"\n": " ", "%": " percent", "/": " slash ", "-": " hyphen "}
 CORPUS_SPELLINGS = {"\n": " ", "%": " percent ", "-": " hyphen "}
 LINK_MARK = "https"
 
-# U+0000 to U+0020, and the characters with Unicode's White_Space property.
+# ASCII white space, U+0000 to U+0020, and the characters with Unicode's White_Space property.
+ASCII_WHITE_SPACE = "\t\n\v\f\r "
 PADDING = "".join(map(chr, range(0x21)))
 WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
@@ -60,9 +61,14 @@ def clean_post(text: Column, stopwords: Sequence[str]) -> Column:
     return F.array_join(F.filter(words, lambda word: ~word.isin("", *stopwords) & ~word.startswith(LINK_MARK)), " ")
 
 
+def split_at_white_space(text: Column) -> Column:
+    """The pieces between single ASCII white-space characters, empty ones included."""
+    return F.split(_replace_each(text, dict.fromkeys(ASCII_WHITE_SPACE.replace(" ", ""), " ")), " ")
+
+
 def post_terms(text: Column, stopwords: Sequence[str]) -> Column:
-    """The cleaned text split at every ASCII white-space character. An empty text is one empty term."""
-    return F.split(_replace_each(clean_post(text, stopwords), dict.fromkeys("\t\v\f\r", " ")), " ")
+    """The pieces of the cleaned text. An empty text is one empty term."""
+    return split_at_white_space(clean_post(text, stopwords))
 
 
 def distinct_words(terms: Column) -> Column:

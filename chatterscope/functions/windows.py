@@ -62,6 +62,11 @@ class SlidingWindows:
         if self.length % self.slide:
             raise ValueError(f"window length {self.length} is not a multiple of the slide {self.slide}")
 
+    @property
+    def per_post(self) -> int:
+        """The number of windows that contain any one instant."""
+        return self.length // self.slide
+
     def span(self, timestamp: Column | str) -> dict[str, Column]:
         """The span of the windows that contain a timestamp, ready for ``withColumns``."""
         start = floor_seconds(timestamp, self.slide)

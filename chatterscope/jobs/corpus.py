@@ -85,7 +85,7 @@ def label_corpus(
     """Turn processed corpus CSV into CSV of the rows that contain a keyword."""
     counts = RowCounts()
     processed = counts.at("processed", read_csv(spark, source, corpus_schema(id_column), line_end))
-    write_csv(counts.at("labelled", corpus.label(processed, keywords).where("contain_keywords")), output)
+    write_csv(counts.at("labelled", corpus.keep_labelled(processed, keywords)), output)
     return counts.report()
 
 
@@ -101,7 +101,7 @@ def prepare_corpus(
     with _usable_statuses(fetches, output) as statuses:
         collected = counts.at("collected", corpus.collect(statuses, watchlist, per_account))
         cleaned = counts.at("cleaned", corpus.clean(collected))
-        labelled = counts.at("labelled", corpus.label(cleaned, keywords).where("contain_keywords"))
+        labelled = counts.at("labelled", corpus.keep_labelled(cleaned, keywords))
         write_csv(labelled, f"{output}/corpus")
     return counts.report()
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatterscope.functions.entities import folded_names
 from chatterscope.operators.corpus import TIMELINE_LIMIT, by_watched_accounts, is_labelled
+from chatterscope.sources.statuses import latest_statuses
+from chatterscope.workspace import stage
 
 
 def profiles(raw: DataFrame, keywords: Sequence[str]) -> DataFrame:
@@ -35,25 +37,17 @@ def profiles(raw: DataFrame, keywords: Sequence[str]) -> DataFrame:
 
 def coverage(parsed: DataFrame, watchlist: DataFrame, per_account: int = TIMELINE_LIMIT) -> DataFrame:
     """Per account that is listed or crawled: its fetches, the damaged ones, and its statuses against the limit."""
-    # A status may be fetched under several accounts, and belongs to the one of its latest usable fetch.
-    latest = F.max(F.when(F.col("usable"), F.struct("fetched_at", "created_at")))
-    fetched = parsed.groupBy("status_id", F.lower("account").alias("account")).agg(
-        F.count("*").alias("fetches"), F.count_if(~F.col("usable")).alias("unusable_fetches"), latest.alias("latest")
+    fetches = parsed.select("status_id", F.lower("account").alias("account"), "created_at", "fetched_at", "usable")
+    fetches = stage(fetches, "fetches")
+    fetch_counts = fetches.groupBy("account").agg(
+        F.count("*").alias("fetches"), F.count_if(~F.col("usable")).alias("unusable_fetches")
     )
-    owned = F.col("latest") == F.max("latest").over(Window.partitionBy("status_id"))
-    crawled = (
-        fetched.withColumn("created_at", F.when(owned, F.col("latest.created_at")))
-        .groupBy("account")
-        .agg(
-            F.sum("fetches").alias("fetches"),
-            F.sum("unusable_fetches").alias("unusable_fetches"),
-            F.count("created_at").alias("status_count"),
-            F.max("created_at").alias("newest_at"),
-        )
+    timelines = latest_statuses(fetches, ["account", "created_at"]).groupBy("account").agg(
+        F.count("*").alias("status_count"), F.max("created_at").alias("newest_at")
     )
     listed = watchlist.select(F.col("watched").alias("account"), F.lit(True).alias("listed"))
     return (
-        listed.join(crawled, "account", "full")
+        listed.join(fetch_counts.join(timelines, "account", "left"), "account", "full")
         .fillna({"listed": False, "fetches": 0, "unusable_fetches": 0, "status_count": 0})
         .withColumn("over_limit", F.greatest(F.col("status_count") - per_account, F.lit(0)))
     )

@@ -39,6 +39,11 @@ def label(processed: DataFrame, keywords: Sequence[str]) -> DataFrame:
     return processed.withColumn("contain_keywords", contains_keyword(F.col("tweet"), keywords))
 
 
+def keep_labelled(processed: DataFrame, keywords: Sequence[str]) -> DataFrame:
+    """The filtered corpus: the processed rows that contain a keyword, with their label."""
+    return processed.where(contains_keyword(F.col("tweet"), keywords)).withColumn("contain_keywords", F.lit(True))
+
+
 def is_labelled(keywords: Sequence[str]) -> Column:
     """Whether a raw corpus row would be labelled after cleaning."""
     return contains_keyword(clean_corpus_text(F.col("tweet")), keywords)

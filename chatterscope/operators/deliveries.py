@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,21 +25,41 @@ def first_deliveries(posts: DataFrame, *aggregates: Column) -> DataFrame:
     return reduced.select("message_id", *(f"_first.{name}" for name in fields if name not in computed), *computed)
 
 
+def _windows_missed(windows: SlidingWindows, grace: int) -> Column:
+    first_due = windows.span("published_at")["first_end"]
+    first_joined = windows.open_span("published_at", "received_at", grace)["first_end"]
+    return (F.least(first_joined - first_due, F.lit(windows.length)) / windows.slide).cast("int")
+
+
 def missed_windows(posts: DataFrame, windows: SlidingWindows, grace: int = GRACE_SECONDS) -> DataFrame:
     """The posts that arrived too late for at least one of their publish-time windows."""
-    due = windows.span("published_at")
-    first_joined = windows.open_span("published_at", "received_at", grace)["first_end"]
-    missed = F.least(first_joined - due["first_end"], F.lit(windows.length)) / windows.slide
+    missed = _windows_missed(windows, grace)
     return posts.where(missed > 0).select(
         "post_id",
         "message_id",
         millis_between("published_at", "received_at").alias("lag_ms"),
-        missed.cast("int").alias("missed_windows"),
-        F.timestamp_seconds(due["first_end"]).alias("first_missed_end"),
+        missed.alias("missed_windows"),
+        F.timestamp_seconds(windows.span("published_at")["first_end"]).alias("first_missed_end"),
     )
 
 
-def lag_quantiles(messages: DataFrame, percents: tuple[int, ...] = (50, 95, 99)) -> DataFrame:
+def losses_by_grace(posts: DataFrame, windows: SlidingWindows, graces: Sequence[int]) -> DataFrame:
+    """Per grace period: the posts late for some window, those late for all, and the share of windows missed."""
+
+    def losses(grace: int) -> Column:
+        missed = _windows_missed(windows, grace)
+        return F.struct(
+            F.lit(grace).alias("grace_seconds"),
+            F.count("*").alias("posts"),
+            F.count_if(missed > 0).alias("late_posts"),
+            F.count_if(missed == windows.per_post).alias("lost_posts"),
+            (F.avg(missed) / windows.per_post).alias("missed_share"),
+        )
+
+    return posts.agg(F.array(*map(losses, graces)).alias("losses")).select(F.inline("losses"))
+
+
+def lag_quantiles(messages: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
     """Per minute of arrival, sketched percentiles of the delivery delay beside its exact maximum."""
     lag = millis_between("published_at", "received_at")
     sketch = F.percentile_approx(lag, [percent / 100 for percent in percents], QUANTILE_ACCURACY)

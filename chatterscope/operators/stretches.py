@@ -77,7 +77,7 @@ class Stretch:
             return
         # Integer bounds are written into generated code, and would compile a new filter per window; decimals are not.
         rows = self.posts.select(*(F.col(name).cast("decimal(18,0)") for name in SPAN), "buckets")
-        count = sum(self.sizes.values()) * self.windows.slide // self.windows.length
+        count = sum(self.sizes.values()) // self.windows.per_post
         with cache_vectors(rows, count, max(self.sizes.values()), sort_by="last_end") as vectors:
             for end in self.busy_ends:
                 yield end, vectors.where(f"{end}BD BETWEEN first_end AND last_end")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,10 +25,14 @@ def _each_word_and_total() -> Column:
     return F.explode(F.array_append(distinct_words(F.col("terms")), _TOTAL))
 
 
+def _occurrences(posts: DataFrame) -> DataFrame:
+    # Every post has a term. The outer form only spares a check of that, which would clean each text a second time.
+    return posts.select(F.explode_outer("terms").alias("term")).groupBy("term").count()
+
+
 def collisions(posts: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Per occupied bucket: its occurrences, its distinct terms, and the share of its most frequent term."""
-    counts = posts.select(F.explode_outer("terms").alias("term")).groupBy("term").count()
-    return counts.groupBy(term_bucket(F.col("term"), buckets).alias("bucket")).agg(
+    return _occurrences(posts).groupBy(term_bucket(F.col("term"), buckets).alias("bucket")).agg(
         F.sum("count").alias("occurrences"),
         F.count("*").alias("distinct_terms"),
         F.min_by("term", F.struct(-F.col("count"), "term")).alias("top_term"),
@@ -34,6 +40,23 @@ def collisions(posts: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     )
 
 
+def collisions_by_size(posts: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """Per number of ``buckets``: how many are occupied, and the share of occurrences outside a bucket's top term."""
+    placements = [F.struct(F.lit(size), term_bucket(F.col("term"), size)) for size in sizes]
+    return (
+        _occurrences(posts)
+        .select("count", F.inline(F.array(*placements)).alias("buckets", "bucket"))
+        .groupBy("buckets", "bucket")
+        .agg(F.count("*").alias("terms"), F.sum("count").alias("occurrences"), F.max("count").alias("top"))
+        .groupBy("buckets")
+        .agg(
+            F.count("*").alias("occupied"),
+            F.count_if(F.col("terms") > 1).alias("shared"),
+            (1 - F.sum("top") / F.sum("occurrences")).alias("masked_share"),
+        )
+    )
+
+
 def bursts(posts: DataFrame, windows: SlidingWindows, min_posts: int = 5, min_ratio: int = 3) -> DataFrame:
     """The terms whose share of a window's posts is a multiple of their share one window length earlier."""
     per_span = (

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatterscope.functions.text import distinct_words, post_terms
-from chatterscope.functions.windows import utc_text
+from chatterscope.functions.windows import SPAN, SlidingWindows, utc_text
 from chatterscope.operators.kmeans import DISTANCE_DECIMALS, representatives, with_assignment
 from chatterscope.operators.ranking import top_per_group
 from chatterscope.operators.tracking import TrackedStretch
@@ -93,6 +93,13 @@ def transitions(members: DataFrame) -> DataFrame:
     )
 
 
+def window_shares(scored: DataFrame, windows: SlidingWindows) -> DataFrame:
+    """Per window and cluster, the number and the share of the posts that were tagged with that cluster."""
+    per_span = scored.withColumns(windows.span("received_at")).groupBy(*SPAN, "cluster_id").count()
+    counts = windows.expand(per_span).groupBy(WINDOW_CLUSTER).agg(F.sum("count").alias("posts"))
+    return counts.withColumn("share", F.col("posts") / F.sum("posts").over(Window.partitionBy("window_end")))
+
+
 def least_familiar(stretch: TrackedStretch, count: int = 5) -> DataFrame:
     """Per window, the posts of its last slide that lie farthest from every centre known before the window."""
     scored = with_assignment(stretch.arrivals(), stretch.nearest(updated=False)).withColumnRenamed("sq_dist", "novelty")

@@ -57,10 +57,11 @@ def corpus_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corpus_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A labelled table of all statuses, after merging the crawls into it in three loads, the newest first."""
+    """A labelled table of all statuses, after merging the crawls in three loads, out of order and with a retry."""
     data = Dataset(spark, data_dir)
     labelled = LabelledCorpus(spark, new_folder(spark, "labelled"), data.keywords())
-    for load in reversed(time_slices(data.table("statuses"), "fetched_at", 3)):
+    oldest, middle, newest = time_slices(data.texts("statuses"), "fetched_at", 3)
+    for load in (oldest, newest, middle, oldest):
         labelled.merge(load)
     return labelled.table.read()
 

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatterscope.functions.text import DEFAULT_BUCKETS
 from chatterscope.functions.vectors import DenseSpace, TermSpace
+from chatterscope.functions.windows import SlidingWindows
 from chatterscope.jobs.training import PRETRAINING_PASSES, fit_topics, pretrain
 from chatterscope.operators import cluster_quality, kmeans
 from chatterscope.operators.corpus import as_posts
 from chatterscope.operators.tfidf import densify, fit_idf, security_documents
+from chatterscope.operators.topics import window_shares
 from chatterscope.sources.dataset import Dataset
 from chatterscope.sources.lexicons import Lexicon
 from chatterscope.sources.model_files import coordinates, load_topics, topic_centers
@@ -70,12 +72,19 @@ def topic_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.table()
 
 
+def _scored_feed(data: Dataset) -> DataFrame:
+    lexicon = data.lexicon()
+    return score_topics(data.texts("messages"), lexicon, load_topics(data.spark, pretrained_folder(data, lexicon)))
+
+
+def topic_window_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The volume of each pre-trained topic in each sliding window: trend lines whose meaning does not drift."""
+    return window_shares(_scored_feed(Dataset(spark, data_dir)), SlidingWindows())
+
+
 def approx_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the feed's security posts lie from each pre-trained topic, to set thresholds for outliers."""
-    data = Dataset(spark, data_dir)
-    lexicon = data.lexicon()
-    topics = load_topics(spark, pretrained_folder(data, lexicon))
-    return cluster_quality.distance_quantiles(score_topics(data.texts("messages"), lexicon, topics))
+    return cluster_quality.distance_quantiles(_scored_feed(Dataset(spark, data_dir)))
 
 
 def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,8 @@ from chatterscope.streaming.counts import KeywordCounts, PostCounts, PublishMinu
 from chatterscope.streaming.replay import replay
 from chatterscope.workspace import new_folder
 
+GRACE_PERIODS = (0, 5, 10, 30, 60, 300)
+
 
 def lexicon_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of the keyword, stop-word and account lists, without blanks, padding or repeats."""
@@ -37,9 +39,10 @@ def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_archive_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An archive that holds each message once, after merging the feed into it in three loads."""
+    """An archive that holds each message once, after merging the feed in three loads, of which one is retried."""
     archive = MessageArchive(spark, new_folder(spark, "archive"))
-    for load in deliveries.time_slices(Dataset(spark, data_dir).table("messages"), "received_at", 3):
+    first, second, third = deliveries.time_slices(Dataset(spark, data_dir).table("messages"), "received_at", 3)
+    for load in (first, first, second, third):
         archive.merge(load)
     return archive.table.read()
 
@@ -99,12 +102,20 @@ def watchlist_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.table.read().drop("batch_id")
 
 
+def _first_security_deliveries(data: Dataset) -> DataFrame:
+    posts = decode_posts(data.texts("messages")).withColumn("matching", names_keyword(F.col("text"), data.keywords()))
+    return deliveries.first_deliveries(posts.drop("text", "account")).where("matching")
+
+
 def late_post_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The security messages whose first delivery came too late for some or all of their publish-time windows."""
-    data = Dataset(spark, data_dir)
-    posts = decode_posts(data.texts("messages")).withColumn("matching", names_keyword(F.col("text"), data.keywords()))
-    first = deliveries.first_deliveries(posts.drop("text", "account"))
-    return deliveries.missed_windows(first.where("matching"), SlidingWindows())
+    return deliveries.missed_windows(_first_security_deliveries(Dataset(spark, data_dir)), SlidingWindows())
+
+
+def grace_period_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What publish-time windows would lose to late security messages under each of several grace periods."""
+    posts = _first_security_deliveries(Dataset(spark, data_dir))
+    return deliveries.losses_by_grace(posts, SlidingWindows(), GRACE_PERIODS)
 
 
 def approx_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:

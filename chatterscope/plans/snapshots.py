@@ -47,9 +47,10 @@ def latest_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cluster snapshots merged into a table with one row per run and window."""
+    """The cluster snapshots in a table with one row per run and window, after a merge and its retry."""
     rekeyed = RekeyedSnapshots(spark, new_folder(spark, "rekeyed"))
-    rekeyed.merge(_stored(spark, data_dir, "clusters"))
+    for _ in range(2):
+        rekeyed.merge(_stored(spark, data_dir, "clusters"))
     return rekeyed.table.read().drop("stored_at")
 
 

@@ -21,4 +21,5 @@ WITH bytes AS (
 ), mixed_twice AS (
     SELECT term, xor(h, h >> 13) * 3266489909 % 4294967296 AS h FROM mixed_once
 )
-SELECT term, (((xor(h, h >> 16) - (h >> 31) * 4294967296) % 500 + 500) % 500)::INT AS bucket FROM mixed_twice
+SELECT term, xor(h, h >> 16) - (h >> 31) * 4294967296 AS signed_hash, ((signed_hash % 500 + 500) % 500)::INT AS bucket
+FROM mixed_twice

@@ -19,6 +19,7 @@ from chatterscope.streaming.replay import replay
 from chatterscope.workspace import new_folder, stage
 
 WINDOWS = SlidingWindows()
+BUCKET_COUNTS = (200, 500, 2_048, 16_384, 262_144)
 
 
 def _feed_terms(data: Dataset) -> DataFrame:
@@ -69,13 +70,14 @@ def frozen_tfidf_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def idf_refresh_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feed's document counts into the saved corpus IDF in two loads, and show how each weight moved."""
+    """How each weight of the corpus IDF moves when the feed is merged into it in two loads, of which one is retried."""
     data = Dataset(spark, data_dir)
     lexicon = data.lexicon()
     store = _corpus_idf(data, lexicon)
     before = store.table().select("bucket", F.col("idf").alias("old_idf"))
-    for number, load in enumerate(time_slices(data.texts("messages"), "received_at", 2)):
-        refresh_idf(decode_posts(load), lexicon, store, f"feed-{number}")
+    loads = time_slices(data.texts("messages"), "received_at", 2)
+    for number in (0, 1, 0):
+        refresh_idf(decode_posts(loads[number]), lexicon, store, f"feed-{number}")
     return store.table().join(before, "bucket").select("bucket", "n", "df", "old_idf", F.col("idf").alias("new_idf"))
 
 
@@ -84,6 +86,11 @@ def bucket_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return terms.collisions(_feed_terms(Dataset(spark, data_dir)))
 
 
+def bucket_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the security posts' terms collide under each of several numbers of hash buckets."""
+    return terms.collisions_by_size(_feed_terms(Dataset(spark, data_dir)), BUCKET_COUNTS)
+
+
 def term_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms whose share of the security posts has at least tripled since the minute before."""
     return terms.bursts(_feed_terms(Dataset(spark, data_dir)), WINDOWS)

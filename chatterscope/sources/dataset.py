@@ -34,9 +34,8 @@ class Dataset:
     def texts(self, name: str) -> DataFrame:
         """A table for costly text work. A small one is spread over all cores; a large one is not shuffled."""
         table = self.table(name)
-        cores = self.spark.sparkContext.defaultParallelism
-        if len(table.inputFiles()) < cores and files.size_in_bytes(self.spark, self._path(name)) in _UNDERSPLIT_BYTES:
-            return table.repartition(cores)
+        if files.size_in_bytes(self.spark, self._path(name)) in _UNDERSPLIT_BYTES:
+            return table.repartition(self.spark.sparkContext.defaultParallelism)
         return table
 
     def keywords(self) -> tuple[str, ...]:

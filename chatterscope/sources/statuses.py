@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+STATUS_FIELDS = ("account", "created_at", "retweet", "hash_tags", "user_mentions", "tweet")
+
 _END = "chatterscope_end_of_body"
 _DOCUMENTS = f"""array<struct<
     full_text: string,
@@ -36,7 +40,8 @@ def parse_fetches(fetches: DataFrame) -> DataFrame:
         "tweet": tweet,
         "body": F.when(~usable, F.col("body")),
     }
-    parsed = fetches.withColumn("documents", F.from_json(wrapped, _DOCUMENTS, _STRICT_JSON))
+    # Parsing inside a generator keeps the optimiser from copying the parser into every later filter.
+    parsed = fetches.withColumn("documents", F.explode(F.array(F.from_json(wrapped, _DOCUMENTS, _STRICT_JSON))))
     return parsed.withColumns(columns).drop("documents")
 
 
@@ -45,8 +50,7 @@ def unusable_fetches(parsed: DataFrame) -> DataFrame:
     return parsed.where(~F.col("usable")).select("status_id", "account", "created_at", "fetched_at", "body")
 
 
-def latest_statuses(parsed: DataFrame) -> DataFrame:
+def latest_statuses(parsed: DataFrame, fields: Sequence[str] = STATUS_FIELDS) -> DataFrame:
     """One row per status, from its latest usable fetch."""
-    status = F.struct("account", "created_at", "retweet", "hash_tags", "user_mentions", "tweet")
-    latest = parsed.where("usable").groupBy("status_id").agg(F.max_by(status, "fetched_at").alias("latest"))
-    return latest.select("status_id", "latest.*")
+    latest = F.max_by(F.struct(*fields), "fetched_at")
+    return parsed.where("usable").groupBy("status_id").agg(latest.alias("latest")).select("status_id", "latest.*")

@@ -22,6 +22,8 @@ _DESCRIPTION = "members bigint, post_id bigint, text string, similarity double"
 class AdaptiveTopics(ClosedWindowJob):
     """Stores, per window, every topic with what became of it and with the post that is most like it."""
 
+    partition_by = ("hour",)
+
     def __init__(
         self,
         spark: SparkSession,

@@ -9,6 +9,7 @@ as an ordinary DataFrame.
 from __future__ import annotations
 
 import json
+import uuid
 from abc import abstractmethod
 from dataclasses import asdict, dataclass, field, replace
 
@@ -27,16 +28,18 @@ _LONG_AGO = -(2**53)
 class Progress:
     """How far a job has come, in epoch seconds.
 
-    ``clock`` is the newest arrival seen and ``next_end`` the first window that is still open. ``parked`` maps each
-    parked micro-batch to the last window that may need it.
+    ``batch_id`` is the last micro-batch taken in, ``clock`` the newest arrival seen and ``next_end`` the first window
+    that is still open. ``parked`` maps each parked micro-batch to the last window that may need it.
     """
 
     length: int
     slide: int
     step: int = 0
+    batch_id: int = -1
     clock: int = _LONG_AGO
     next_end: int = _LONG_AGO
     parked: dict[str, int] = field(default_factory=dict)
+    schema: str = ""
 
 
 class ClosedWindowJob(StreamJob):
@@ -45,8 +48,9 @@ class ClosedWindowJob(StreamJob):
     Progress is saved after ``emit``, so a crash repeats windows and never skips one; ``emit`` must be idempotent.
     """
 
-    # The time that the windows follow.
+    # The time that the windows follow, and the columns that parked rows are partitioned by.
     time_column = "received_at"
+    partition_by: tuple[str, ...] = ()
 
     def __init__(
         self, spark: SparkSession, folder: str, windows: SlidingWindows = SlidingWindows(), wait_seconds: int = 0
@@ -79,15 +83,24 @@ class ClosedWindowJob(StreamJob):
         self._close(self._progress, include_open=True)
 
     def _on_batch(self, messages: DataFrame, batch_id: int) -> None:
+        progress = self._progress
+        if batch_id <= progress.batch_id:
+            return
         last_end = self.windows.span(self.time_column)["last_end"]
         clock, reach = messages.select(F.max(F.unix_seconds("received_at")), F.max(last_end)).first()
         if clock is None:
             return
-        name = f"batch={batch_id}"
-        if not files.is_complete(self.spark, self._parked_path(name)):
-            self.prepare(messages, batch_id).write.parquet(self._own.claim(self._parked_path(name)), mode="overwrite")
-        progress = self._progress
-        progress = replace(progress, clock=max(progress.clock, clock), parked={**progress.parked, name: reach})
+        # Every attempt writes to a folder of its own, which counts only once the saved progress names it.
+        name = f"batch={batch_id}-{uuid.uuid4().hex}"
+        rows = self.prepare(messages, batch_id)
+        rows.write.partitionBy(*self.partition_by).parquet(self._own.claim(self._parked_path(name)))
+        progress = replace(
+            progress,
+            batch_id=batch_id,
+            clock=max(progress.clock, clock),
+            parked={**progress.parked, name: reach},
+            schema=rows.schema.toDDL(),
+        )
         if self._draining:
             self._save_progress(progress)
         else:
@@ -100,7 +113,8 @@ class ClosedWindowJob(StreamJob):
         last_closed = (progress.clock - self._wait_seconds) // slide * slide
         last_emitted = max(progress.parked.values()) if include_open else last_closed
         if progress.next_end <= last_emitted:
-            rows = self.spark.read.parquet(*map(self._parked_path, progress.parked))
+            reader = self.spark.read.schema(progress.schema).option("basePath", self._parked_path(""))
+            rows = reader.parquet(*map(self._parked_path, progress.parked))
             self.emit(clip_spans(rows, progress.next_end, last_emitted), progress.next_end)
 
         next_end = max(progress.next_end, last_closed + slide)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,21 +15,35 @@ class DeliveryLedger:
     """The message ids of every micro-batch so far.
 
     ``dropDuplicates`` would keep an arbitrary delivery of a micro-batch, where the earliest is wanted. The ledger
-    holds one number per message, and is searched only within the id range of the new batch, which lets Parquet
-    statistics skip the rest. It is exact however late a redelivery comes. Where the broker bounds that delay,
-    ``lookback_batches`` bounds the search too.
+    holds one number per message, on disk. A new batch is compared only with the earlier batches whose id ranges
+    overlap its own, which are few as long as ids rise with time. That is exact however late a redelivery comes. Where
+    the broker bounds the delay, ``lookback_batches`` bounds the search for any ids.
     """
 
     def __init__(self, spark: SparkSession, folder: str, lookback_batches: int | None = None):
         self._ids = batch_table(spark, folder, "message_id bigint")
-        self._lookback = lookback_batches
+        self._lookback = math.inf if lookback_batches is None else lookback_batches
+        self._ranges: dict[int, tuple[int, int]] = {}
 
     def admit(self, posts: DataFrame, batch_id: int) -> DataFrame:
         """Record a micro-batch, and return the first deliveries of the messages that no earlier one held."""
         self._ids.replace_shards(with_batch_id(posts.select("message_id").distinct(), batch_id))
-        lowest, highest = self._ids.read([batch_id]).select(F.min("message_id"), F.max("message_id")).first()
-        searched = None if self._lookback is None else range(max(0, batch_id - self._lookback), batch_id)
-        seen = self._ids.read(searched).where(
-            (F.col("batch_id") < batch_id) & F.col("message_id").between(lowest, highest)
-        )
+        self._index(batch_id)
+        lowest, highest = self._ranges.get(batch_id, (0, -1))
+        overlapping = [
+            earlier
+            for earlier, (first, last) in self._ranges.items()
+            if earlier < batch_id and first <= highest and last >= lowest
+        ]
+        if not overlapping:
+            return first_deliveries(posts)
+        seen = self._ids.read(overlapping).where(F.col("message_id").between(lowest, highest))
         return first_deliveries(posts).join(seen, "message_id", "left_anti")
+
+    def _index(self, batch_id: int) -> None:
+        """Note the id range of a recorded batch and, after a restart, those of the batches before it."""
+        oldest = batch_id - self._lookback
+        unknown = [batch_id] if self._ranges else [shard for shard in self._ids.shards() if shard >= oldest]
+        found = self._ids.read(unknown).groupBy("batch_id").agg(F.min("message_id"), F.max("message_id"))
+        ranges = self._ranges | {batch: (first, last) for batch, first, last in found.collect()}
+        self._ranges = {batch: bounds for batch, bounds in ranges.items() if batch >= oldest}

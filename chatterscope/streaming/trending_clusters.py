@@ -29,6 +29,8 @@ class TrendingClusters(ClosedWindowJob):
     see some again after a crash.
     """
 
+    partition_by = ("hour",)
+
     def __init__(
         self,
         spark: SparkSession,

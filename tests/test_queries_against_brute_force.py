@@ -273,6 +273,16 @@ def test_topic_scoring(spark, data_dir, truth):
     assert_same(corpus_topics.topic_scoring_stream(spark, data_dir), truth.scored, LAST_DECIMAL)
 
 
+def test_topic_window_shares(spark, data_dir, truth):
+    posts = Counter((end, row["cluster_id"]) for row in truth.scored for end in truth.ends[row["post_id"]])
+    sizes = {window.end: len(window.post_ids) for window in truth.windows}
+    expected = [
+        {"window_end": end, "cluster_id": cluster_id, "posts": count, "share": count / sizes[end]}
+        for (end, cluster_id), count in posts.items()
+    ]
+    assert_same(corpus_topics.topic_window_shares(spark, data_dir), expected)
+
+
 def test_distance_quantiles(spark, data_dir, truth):
     scored = grouped(truth.scored, "cluster_id")
     rows = records(corpus_topics.approx_distance_quantiles(spark, data_dir))

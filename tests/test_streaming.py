@@ -120,7 +120,7 @@ def test_windows_flushed_at_the_end_are_redone_if_the_feed_goes_on(spark, folder
     job.drain(feed.send(message(1, 5, "#a"), message(2, 25, "#b")))
     job.drain(feed.send(message(3, 30, "#c #C"), message(4, 45, "none")))
     assert tuples(job.table.read(), "window_end", "hashtags.name") == [(20, ["a"]), (40, ["c", "b"]), (60, [])]
-    assert os.listdir(f"{folder}/open_windows") == ["batch=1"]
+    assert [name.split("-")[0] for name in os.listdir(f"{folder}/open_windows")] == ["batch=1"]
     with pytest.raises(ValueError, match="20 s every 20 s"):
         TrendingHashtags(spark, folder)
 
