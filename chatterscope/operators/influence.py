@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from chatterscope.functions.entities import folded_names
-from chatterscope.workspace import cached, checkpoint, stage
+from chatterscope.workspace import cached, partitions_for, stage, temporary_folder, write_table
 
 # An account is a hub if it has more edges than the first number, and more than one in MAX_HUBS of all edges.
 HUB_EDGES = 100_000
 MAX_HUBS = 1_000
 HUB_SALTS = 512
 
+_ROUTE = ["source", "salt"]
+
 
 def mention_counts(raw: DataFrame) -> DataFrame:
     """Per ``source`` and ``target``, the rows in which one mentions the other. Every account is its own target too."""
@@ -22,9 +24,21 @@ def mention_counts(raw: DataFrame) -> DataFrame:
     return pairs.groupBy("source", "target").agg(F.count("*").alias("weight"))
 
 
-def _with_salts(rows: DataFrame, is_hub: Column) -> DataFrame:
-    """Repeat the rows of hubs once per salt, to meet their edges wherever those were sent."""
-    return rows.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_hub, HUB_SALTS - 1).otherwise(0))))
+def _route_edges(edges: DataFrame, count: int, hub_edges: int) -> tuple[DataFrame, Column]:
+    """Edges with their ``share`` of their source's weight, partitioned by source and, for hubs, by a salt.
+
+    Also returns a generator of the salts of a ``source``, to join other rows to the edges wherever those are.
+    """
+    outgoing = edges.groupBy("source").agg(F.count("*").alias("edges"), F.sum("weight").alias("total"))
+    hubs = outgoing.where(F.col("edges") > max(hub_edges, count / MAX_HUBS)).collect()
+    salts = F.when(F.col("source").isin([hub.source for hub in hubs]), HUB_SALTS).otherwise(1)
+    each_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
+    shares = (
+        edges.withColumn("salt", F.pmod(F.hash("target"), salts))
+        .join(outgoing.select("*", each_salt), _ROUTE)
+        .select(*_ROUTE, "target", (F.col("weight") / F.col("total")).alias("share"))
+    )
+    return shares.repartition(partitions_for(edges.sparkSession, count), *_ROUTE), each_salt
 
 
 def page_rank(pairs: DataFrame, iterations: int = 20, damping: float = 0.85, hub_edges: int = HUB_EDGES) -> DataFrame:
@@ -40,29 +54,22 @@ def page_rank(pairs: DataFrame, iterations: int = 20, damping: float = 0.85, hub
     node_count, edge_count = nodes.select(F.count("*"), F.sum("mentioned_by")).first()
     if not edge_count:
         return nodes.select("account", F.lit(1 / max(node_count, 1)).alias("score"), "mentioned_by")
+    edges, each_salt = _route_edges(pairs.where(is_edge), edge_count, hub_edges)
 
-    outgoing = pairs.where(is_edge).groupBy("source").agg(F.count("*").alias("edges"), F.sum("weight").alias("total"))
-    hubs = outgoing.where(F.col("edges") > max(hub_edges, edge_count / MAX_HUBS)).collect()
-    is_hub = F.col("source").isin([hub.source for hub in hubs])
-    route = ["source", "salt"]
-    edges = (
-        pairs.where(is_edge)
-        .withColumn("salt", F.when(is_hub, F.pmod(F.hash("target"), F.lit(HUB_SALTS))).otherwise(0))
-        .repartition(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), *route)
-        .join(_with_salts(outgoing, is_hub), route)
-        .select(*route, "target", (F.col("weight") / F.col("total")).alias("share"))
-    )
-
-    # A score is an even part, the same for all nodes, plus the damped sum of what the node received.
+    # A score is what the node received along edges, damped, plus an even share of everything else.
     even = 1 / node_count
-    received = nodes.select("account", F.lit(0.0).alias("received")).limit(0)
+    received = nodes.select(F.col("account").alias("source"), F.lit(0.0).alias("received")).limit(0)
     damped = damping * F.coalesce("received", F.lit(0.0))
-    with cached(edges):
-        for _ in range(iterations):
-            senders = _with_salts(received.withColumnRenamed("account", "source"), is_hub)
-            sent = edges.join(senders, route, "left").groupBy(F.col("target").alias("account"))
-            sums = sent.agg(F.sum((even + damped) * F.col("share")).alias("received"))
+    with cached(edges), temporary_folder(pairs.sparkSession, "scores") as folder:
+        for iteration in range(iterations):
             passed_on = Observation()
-            received = checkpoint(sums.observe(passed_on, F.sum(damped).alias("total")))
+            sums = (
+                edges.join(received.select("*", each_salt), _ROUTE, "left")
+                .groupBy(F.col("target").alias("source"))
+                .agg(F.sum((even + damped) * F.col("share")).alias("received"))
+                .observe(passed_on, F.sum(damped).alias("total"))
+            )
+            received = write_table(sums, f"{folder}/{iteration}")
             even = (1 - passed_on.get["total"]) / node_count
-    return nodes.join(received, "account", "left").select("account", (even + damped).alias("score"), "mentioned_by")
+        scored = nodes.join(received, F.col("account") == F.col("source"), "left")
+        return stage(scored.select("account", (even + damped).alias("score"), "mentioned_by"), "influence")

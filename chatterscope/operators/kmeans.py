@@ -19,14 +19,10 @@ from pyspark.sql.types import BinaryType, StructType
 
 from chatterscope.functions.vectors import Space, nearest
 from chatterscope.models import ClusterModel, Update, UpdateRule
-from chatterscope.workspace import cached
+from chatterscope.workspace import cached, partitions_for
 
 DISTANCE_DECIMALS = 6
 
-# A task is worth starting for the first number of vectors per pass, and holds at most about the second.
-MIN_TASK_ROWS = 10_000
-MAX_TASK_ROWS = 2_000_000
-
 # The most partial totals that are added up in one place.
 FAN_IN = 64
 
@@ -73,9 +69,7 @@ def cache_vectors(
 
     With ``sort_by``, a pass that filters on that column skips the cached batches that it does not need.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    busy_cores = min(cores, math.ceil((per_pass or count) / MIN_TASK_ROWS))
-    partitions = max(1, busy_cores, math.ceil(count / MAX_TASK_ROWS))
+    partitions = partitions_for(rows.sparkSession, count, per_pass)
     spread = rows.repartition(partitions)
     with cached(spread.sortWithinPartitions(sort_by) if sort_by else spread) as vectors:
         yield VectorSet(vectors, partitions)

@@ -22,6 +22,8 @@ from chatterscope.streaming.ledger import DeliveryLedger
 # A distinct-count sketch has two to this power of registers: 8 KB in the state store, and a standard error of 0.8%.
 SKETCH_BITS = 14
 
+_MAX_STATE_PARTITIONS = 32
+
 
 class WatermarkedCounts(StreamJob):
     """An aggregation with one row of state per open window. Every micro-batch upserts the windows that it changed.
@@ -44,6 +46,14 @@ class WatermarkedCounts(StreamJob):
     def aggregate(self, posts: DataFrame) -> DataFrame:
         """The counts, from ``self.per_window``."""
 
+    def query_settings(self) -> dict[str, str]:
+        # Every state partition costs files in every micro-batch, and a few open windows have no use for thousands.
+        partitions = min(self.spark.sparkContext.defaultParallelism, _MAX_STATE_PARTITIONS)
+        return {
+            "spark.sql.shuffle.partitions": str(partitions),
+            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        }
+
     def per_window(self, rows: DataFrame) -> GroupedData:
         return rows.groupBy(self._windows.grouping("received_at"))
 

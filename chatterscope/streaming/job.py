@@ -7,6 +7,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from chatterscope.session import overriding
+
 
 class StreamJob(ABC):
     """A streaming query that keeps its progress under ``folder``, and resumes from there when it is run again."""
@@ -19,6 +21,10 @@ class StreamJob(ABC):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """The query, complete but for its trigger and checkpoint."""
 
+    def query_settings(self) -> dict[str, str]:
+        """Settings for this query alone. A query takes a copy of the session's settings when it starts."""
+        return {}
+
     def follow(self, stream: DataFrame, every_seconds: int = 20, minutes: float = 0) -> None:
         """Take a micro-batch every few seconds, for some minutes or, with 0, without end."""
         if minutes < 0:
@@ -34,7 +40,8 @@ class StreamJob(ABC):
         self.catch_up(stream)
 
     def _run(self, writer: DataStreamWriter, seconds: float | None) -> None:
-        query = writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        with overriding(self.spark, self.query_settings()):
+            query = writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
         try:
             query.awaitTermination(seconds)
         finally:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 import tempfile
 import uuid
@@ -14,6 +15,10 @@ from chatterscope.files import OwnPaths
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A task is worth starting for the first number of rows per pass, and holds at most about the second.
+MIN_TASK_ROWS = 10_000
+MAX_TASK_ROWS = 2_000_000
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -64,6 +69,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def partitions_for(spark: SparkSession, rows: int, per_pass: int | None = None) -> int:
+    """How many partitions to cache rows in, for repeated passes that each read all or ``per_pass`` of them."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil((per_pass or rows) / MIN_TASK_ROWS))
+    return max(1, busy_cores, math.ceil(rows / MAX_TASK_ROWS))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. Lost partitions are recomputed."""

@@ -2,7 +2,6 @@
 
 import math
 import os
-from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 
 import duckdb
@@ -95,14 +94,3 @@ def message(post_id, seconds, text, message_id=None, published=None, account="so
 def table(spark, name, rows):
     """Rows under the schema of an input table."""
     return spark.createDataFrame(rows, schemas.TABLES[name])
-
-
-@contextmanager
-def setting(spark, key, value):
-    """Change a session setting for the length of a block."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from chatterscope.operators import ranking
 from chatterscope.operators.influence import mention_counts, page_rank
 from chatterscope.plans.catalog import QUERIES
+from chatterscope.session import overriding
 from tests import brute_force
-from tests.support import assert_same, setting, tuples
+from tests.support import assert_same, tuples
 
 
 @pytest.fixture
@@ -32,7 +33,7 @@ def numbered(rows):
 
 
 def test_full_ranks_hold_when_groups_span_partitions(spark, skewed):
-    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+    with overriding(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert_same(ranking.rank_in_groups(skewed, ["key"], ["value", "id"], "place"), numbered(skewed))
 
 
@@ -41,7 +42,7 @@ def test_top_rows_are_cut_before_the_shuffle(skewed):
 
 
 def test_top_rows_are_salted_beyond_what_spark_cuts_itself(spark, skewed):
-    with setting(spark, "spark.sql.optimizer.windowGroupLimitThreshold", "1"):
+    with overriding(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": "1"}):
         top = ranking.top_per_group(skewed, ["key"], ["value", "id"], 2)
         assert "xxhash64" in plan_of(top)
         assert_same(top, numbered(skewed).where("place <= 2"))
