@@ -7,7 +7,7 @@ The *lenient* matcher wants the lower-cased keyword anywhere in text that the co
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,6 +27,7 @@ def _names_phrase(text: Column, phrase: str) -> Column:
 def names_keyword(text: Column, keywords: Sequence[str]) -> Column:
     """Whether the strict matcher finds any keyword."""
     names_word = F.exists(split_at_white_space(text), lambda word: word.isin(*keywords))
+    # On booleans, ``greatest`` is an "or" that takes null for false.
     return F.greatest(F.lit(False), names_word, *(_names_phrase(text, phrase) for phrase in _phrases(keywords)))
 
 
@@ -37,16 +38,20 @@ def named_keywords(text: Column, keywords: Sequence[str]) -> Column:
     return F.sort_array(F.array_union(words, F.array_compact(phrases.cast("array<string>"))))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate a value once per row, even if ``use`` reads it once per keyword."""
+    return F.transform(F.array(value), use)[0]
+
+
 def contained_keywords(clean_text: Column, keywords: Sequence[str]) -> Column:
     """The keywords that the lenient matcher finds, in their own spelling and in code point order."""
     spellings = sorted(set(keywords))
     listed = F.lit(spellings).cast("array<string>")
     folded = F.lit([keyword.lower() for keyword in spellings]).cast("array<string>")
-    # Passing the text through a one-element array evaluates it once per row, not once per keyword.
-    return F.transform(F.array(clean_text), lambda text: F.filter(listed, lambda _, at: text.contains(folded[at])))[0]
+    return _once(clean_text, lambda text: F.filter(listed, lambda _, at: text.contains(folded[at])))
 
 
 def contains_keyword(clean_text: Column, keywords: Sequence[str]) -> Column:
     """Whether the lenient matcher finds any keyword."""
     folded = F.lit(sorted({keyword.lower() for keyword in keywords})).cast("array<string>")
-    return F.exists(F.array(clean_text), lambda text: text.isNotNull() & F.exists(folded, lambda k: text.contains(k)))
+    return _once(clean_text, lambda text: text.isNotNull() & F.exists(folded, lambda keyword: text.contains(keyword)))

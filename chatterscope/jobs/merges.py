@@ -1,7 +1,7 @@
 """Stored tables that are kept current by merging loads into them.
 
 Every merge is a minimum, a maximum or a set union per key. So loads may come in any order, overlap or be repeated,
-and a merge that was interrupted is simply run again.
+and a merge whose tasks failed is simply run again.
 """
 
 from __future__ import annotations

@@ -29,9 +29,9 @@ def trending(span_counts: DataFrame, windows: SlidingWindows, count: int = 10) -
 
 def totals(posts: DataFrame) -> DataFrame:
     """Per hashtag: its occurrences, the posts that have it, and when it was first and last seen."""
-    first_in_post = F.array_position("names", F.col("name")) == F.col("position") + 1
+    first_in_post = ~F.get("names", F.col("position") - 1).eqNullSafe(F.col("name"))
     return (
-        posts.select("received_at", hashtag_names(F.col("text")).alias("names"))
+        posts.select("received_at", F.sort_array(hashtag_names(F.col("text"))).alias("names"))
         .select("*", F.posexplode_outer("names").alias("position", "name"))
         .where(F.col("name").isNotNull())
         .groupBy("name")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatterscope.functions.windows import HOUR, floor_seconds
-from chatterscope.workspace import stage
+from chatterscope.workspace import MAX_TASK_ROWS, stage
 
 Order = Sequence[Column | str]
 
@@ -26,15 +26,17 @@ def top_rows(rows: DataFrame, order: Order, count: int, place: str = "place") ->
 def top_per_group(rows: DataFrame, keys: Order, order: Order, count: int, place: str = "place") -> DataFrame:
     """The first rows of each group, numbered from 1.
 
-    Up to a configured count, Spark itself cuts each group down before the shuffle. Beyond it, salted parts of each
-    group are cut down first.
+    Up to a configured count, Spark itself cuts each group down in every task before the shuffle. Where it does not,
+    or where so many tasks would still send too much to one place, salted parts of each group are cut down first.
     """
 
     def first_rows(table: DataFrame, groups: Order) -> DataFrame:
         number = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
         return table.withColumn(place, number).where(F.col(place) <= count)
 
-    if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+    settings = rows.sparkSession.conf
+    cut_by_spark = count <= int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+    if not cut_by_spark or count * int(settings.get("spark.sql.shuffle.partitions")) > MAX_TASK_ROWS:
         rows = first_rows(rows, [*keys, F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS))])
     return first_rows(rows, keys)
 

@@ -13,7 +13,13 @@ RECORDS_PER_FILE = 500_000
 # Spark reads the quoted empty string as null unless null is spelled differently. Non-characters occur in no text.
 _NULL_MARK = "\uffff\ufffenull"
 
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 _READING = {**_DIALECT, "multiLine": True, "nullValue": _NULL_MARK, "enforceSchema": False, "mode": "FAILFAST"}
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'

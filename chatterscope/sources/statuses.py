@@ -10,12 +10,18 @@ from pyspark.sql import functions as F
 STATUS_FIELDS = ("account", "created_at", "retweet", "hash_tags", "user_mentions", "tweet")
 
 _END = "chatterscope_end_of_body"
-_DOCUMENTS = f"""array<struct<
-    full_text: string,
-    retweeted_status: struct<full_text: string>,
-    entities: struct<hashtags: array<struct<text: string>>, user_mentions: array<struct<screen_name: string>>>,
-    {_END}: boolean>>"""
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_ENVELOPE = f"""
+    syntax_error string,
+    documents array<struct<
+        full_text: string,
+        retweeted_status: struct<full_text: string>,
+        entities: struct<hashtags: array<struct<text: string>>, user_mentions: array<struct<screen_name: string>>>,
+        {_END}: boolean>>"""
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "syntax_error",
+}
 
 
 def parse_fetches(fetches: DataFrame) -> DataFrame:
@@ -25,12 +31,11 @@ def parse_fetches(fetches: DataFrame) -> DataFrame:
     keeps its own entities. ``body`` is kept only for the fetches that are not usable.
     """
     # from_json stops after the first value. Reading on to an end marker proves that nothing else follows the object.
-    wrapped = F.concat(F.lit("["), "body", F.lit(f',{{"{_END}":true}}]'))
-    documents = F.col("documents")
-    status = F.get(documents, 0)
+    wrapped = F.concat(F.lit('{"documents":['), "body", F.lit(f',{{"{_END}":true}}]}}'))
+    status, after_status = (F.get("envelope.documents", at) for at in (0, 1))
     original = status["retweeted_status"]["full_text"]
     tweet = F.coalesce(original, status["full_text"])
-    usable = F.get(documents, 1)[_END].isNotNull() & tweet.isNotNull()
+    usable = F.col("envelope.syntax_error").isNull() & after_status[_END].isNotNull() & tweet.isNotNull()
     no_names = F.array().cast("array<string>")
     columns = {
         "usable": usable,
@@ -41,8 +46,8 @@ def parse_fetches(fetches: DataFrame) -> DataFrame:
         "body": F.when(~usable, F.col("body")),
     }
     # Parsing inside a generator keeps the optimiser from copying the parser into every later filter.
-    parsed = fetches.withColumn("documents", F.explode(F.array(F.from_json(wrapped, _DOCUMENTS, _STRICT_JSON))))
-    return parsed.withColumns(columns).drop("documents")
+    parsed = fetches.withColumn("envelope", F.explode(F.array(F.from_json(wrapped, _ENVELOPE, _STRICT_JSON))))
+    return parsed.withColumns(columns).drop("envelope")
 
 
 def unusable_fetches(parsed: DataFrame) -> DataFrame:

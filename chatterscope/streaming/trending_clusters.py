@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -43,9 +44,8 @@ class TrendingClusters(ClosedWindowJob):
         super().__init__(spark, folder, settings.windows, wait_seconds + (settings.publish_grace or 0))
         self.store = store or TrendStore(spark, folder)
         self.time_column = "published_at" if settings.by_publish_time else "received_at"
-        self._settings = settings
+        self._settings = replace(settings, start=self.store.pin_start_model(settings.start))
         self._handler = handler
-        self._start = self.store.pin_start_model(settings.start)
         self._ledger = DeliveryLedger(spark, f"{folder}/delivered")
 
     def prepare(self, messages: DataFrame, batch_id: int) -> DataFrame:
@@ -55,7 +55,7 @@ class TrendingClusters(ClosedWindowJob):
         return self._settings.windowed(posts)
 
     def emit(self, rows: DataFrame, first_end: int) -> None:
-        model = self.store.model_before(first_end) or self._start
+        model = self.store.model_before(first_end) or self._settings.start
         for stretch in track(rows, model, self.windows, [self._settings.rule], self._settings.idf):
             if stretch.sizes:
                 self.store.write(stretch)

@@ -56,6 +56,7 @@ DAMAGED_BODIES = [
     '{"full_text": "malware trailing"} extra',
     '{"full_text": "malware one"},{"full_text": "two"}',
     '{"full_text": "malware bracket"}]',
+    '{"full_text": "malware broken inside", "entities": {"hashtags": [x]}}',
     '[{"full_text": "malware in a list"}]',
     "{'full_text': 'malware in single quotes'}",
     '{"full_text": null, "retweeted_status": {"full_text": null}}',

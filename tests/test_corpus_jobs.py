@@ -12,7 +12,8 @@ from chatterscope.sources.corpus_csv import corpus_schema, read_csv, write_csv
 from chatterscope.sources.schemas import CORPUS_COLUMNS
 from tests.support import at, table, tuples
 
-AWKWARD = [None, "", " ", "a\r\nb", "\r", "\n", '"', '""', "\\", 'a\\"b\\', "\x00", "\ufeffx", "#x", ",", "null", '" ,']
+BLANKS = [None, "", " ", "\r", "\n"]
+AWKWARD = [*BLANKS, "a\r\nb", '"', '""', "\\", 'a\\"b\\', '"\x00', "\ufeffx", "#x", ",", "null", '" ,']
 
 
 def csv_rows(folder):

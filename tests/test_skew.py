@@ -41,8 +41,10 @@ def test_top_rows_are_cut_before_the_shuffle(skewed):
     assert "Partial" in plan_of(ranking.top_per_group(skewed, ["key"], ["value", "id"], 1_000))
 
 
-def test_top_rows_are_salted_beyond_what_spark_cuts_itself(spark, skewed):
-    with overriding(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": "1"}):
+@pytest.mark.parametrize("spark_cuts_up_to, task_rows", [("1", 1_000), ("1000", 10)])
+def test_top_rows_are_salted_where_that_is_not_enough(spark, skewed, monkeypatch, spark_cuts_up_to, task_rows):
+    monkeypatch.setattr(ranking, "MAX_TASK_ROWS", task_rows)
+    with overriding(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": spark_cuts_up_to}):
         top = ranking.top_per_group(skewed, ["key"], ["value", "id"], 2)
         assert "xxhash64" in plan_of(top)
         assert_same(top, numbered(skewed).where("place <= 2"))
