@@ -46,6 +46,7 @@ class TrendSettings:
         return self.publish_grace is not None
 
     def windowed(self, posts: DataFrame) -> DataFrame:
+        """Posts filtered, hashed and placed in their windows."""
         if self.by_publish_time:
             span = self.windows.open_span("published_at", "received_at", self.publish_grace)
         else:

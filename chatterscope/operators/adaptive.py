@@ -32,6 +32,11 @@ _BASE_WEIGHT = 1
 
 @dataclass(frozen=True)
 class AdaptiveRule:
+    """Similarities are cosines, and ``decay`` applies once per window.
+
+    A new topic needs at least ``founding_posts`` posts, and at least ``founding_share`` of its window's posts.
+    """
+
     buckets: int = 2_048
     decay: float = 0.5
     join_similarity: float = 0.2

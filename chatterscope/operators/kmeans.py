@@ -52,7 +52,7 @@ class VectorSet:
         def unpack(partials: Sequence[bytes]) -> np.ndarray:
             return sum((np.frombuffer(partial).reshape(shape) for partial in partials), np.zeros(shape))
 
-        partials = self.rows.mapInArrow(add_up(lambda batch: measure(batch[column])), _PARTIAL)
+        partials = self.rows.select(column).mapInArrow(add_up(lambda batch: measure(batch[column])), _PARTIAL)
         remaining = self.partitions
         while remaining > FAN_IN:
             remaining = math.ceil(remaining / FAN_IN)

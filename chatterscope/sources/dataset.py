@@ -22,6 +22,8 @@ def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Dataset:
+    """Reads the tables, word lists and start model of one folder."""
+
     spark: SparkSession
     folder: str
 

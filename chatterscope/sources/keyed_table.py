@@ -24,12 +24,10 @@ def id_shard(key: str, block_bits: int = 20, shards: int = 256) -> Column:
     return F.pmod(F.shiftright(key, block_bits), F.lit(shards))
 
 
-def hash_shard(key: str, shards: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(shards))
-
-
 @dataclass(frozen=True, eq=False)
 class KeyedTable:
+    """The table at ``path``. ``shard`` gives a row's partition as a whole number, from its ``keys`` alone."""
+
     spark: SparkSession
     path: str
     schema: str

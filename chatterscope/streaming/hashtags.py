@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from chatterscope.functions.windows import SlidingWindows
 from chatterscope.operators import hashtags
 from chatterscope.sources import schemas
-from chatterscope.sources.keyed_table import KeyedTable, hash_shard, window_table
+from chatterscope.sources.keyed_table import KeyedTable, window_table
 from chatterscope.sources.messages import decode_posts
 from chatterscope.streaming.closed_windows import ClosedWindowJob
 from chatterscope.streaming.job import StreamJob
@@ -45,14 +45,13 @@ class TrendingHashtags(ClosedWindowJob):
 class HashtagTotals(StreamJob):
     """Keeps running totals for every hashtag. The table is the only state, however many hashtags there are."""
 
-    _SHARDS = 4
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = (
             "name string, occurrences bigint, posts bigint, first_seen timestamp, last_seen timestamp, batch_id bigint"
         )
-        self.table = KeyedTable(spark, f"{folder}/table", schema, ["name"], hash_shard("name", self._SHARDS))
+        # The hashtags of any micro-batch would touch every shard, so there is just one, written by many tasks.
+        self.table = KeyedTable(spark, f"{folder}/table", schema, ["name"], F.lit(0))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return decode_posts(stream).select("received_at", "text").writeStream.foreachBatch(self._on_batch)
