@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,13 +71,10 @@ class TrendStore:
         """Store the windows of a stretch, in place of whatever was stored for them before."""
         self.models.replace_shards(stretch.versions())
         members = stretch.members().select("window_end", "post_id", "cluster_id", "sq_dist", "text")
-        snapshots = topics.snapshots(members, stretch.size_table(), self._per_window)
-        if self._keep_members:
-            with cached(members):
+        with cached(members) if self._keep_members else nullcontext():
+            if self._keep_members:
                 self.members.replace_shards(members.drop("text"), regroup=True)
-                self.snapshots.replace_shards(snapshots)
-        else:
-            self.snapshots.replace_shards(snapshots)
+            self.snapshots.replace_small_shards(topics.snapshots(members, stretch.size_table(), self._per_window))
 
     def pin_start_model(self, model: ClusterModel) -> ClusterModel:
         """Save the start model on the first run. Later runs get the saved one back, whatever they offer."""

@@ -17,6 +17,7 @@ from chatterscope import files
 from chatterscope.workspace import cached
 
 _FEW_SHARDS = 4
+_MAX_SMALL_WRITERS = 16
 
 
 def id_shard(key: str, block_bits: int = 20, shards: int = 256) -> Column:
@@ -60,6 +61,11 @@ class KeyedTable:
         writer = (sharded.hint("rebalance", "shard") if regroup else sharded).write
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite", partitionBy="shard")
 
+    def replace_small_shards(self, rows: DataFrame) -> None:
+        """Like ``replace_shards`` for shards of a few rows, where opening files is the cost and is shared out."""
+        writers = min(self.spark.sparkContext.defaultParallelism, _MAX_SMALL_WRITERS)
+        self.replace_shards(rows.repartition(writers, self.shard))
+
     def rewrite(self, shards: Sequence[int], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace some shards by ``change(their stored rows)``."""
         if shards:

@@ -70,4 +70,4 @@ class AdaptiveTopics(ClosedWindowJob):
 
         described = describe_topics(self.windows.expand(stretch.posts), history, self._rule)
         every_topic = stretch.per_window_table(states, _STATE).join(described, ["window_end", "topic_id"], "left")
-        self._table.replace_shards(every_topic.fillna({"members": 0}))
+        self._table.replace_small_shards(every_topic.fillna({"members": 0}))

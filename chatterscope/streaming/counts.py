@@ -131,7 +131,7 @@ class KeywordCounts(ClosedWindowJob):
     def emit(self, rows: DataFrame, first_end: int) -> None:
         per_keyword = self.windows.expand(rows).groupBy("window_end", "keyword")
         counts = per_keyword.agg(F.sum("count").alias("posts"), F.count_distinct("account").alias("accounts"))
-        self.table.replace_shards(counts, regroup=True)
+        self.table.replace_small_shards(counts)
 
 
 class PublishMinuteCounts(StreamJob):

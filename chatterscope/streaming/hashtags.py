@@ -39,7 +39,7 @@ class TrendingHashtags(ClosedWindowJob):
         return hashtags.counts_per_span(decode_posts(messages), self.windows)
 
     def emit(self, rows: DataFrame, first_end: int) -> None:
-        self.table.replace_shards(hashtags.trending(rows, self.windows, self._count))
+        self.table.replace_small_shards(hashtags.trending(rows, self.windows, self._count))
 
 
 class HashtagTotals(StreamJob):
