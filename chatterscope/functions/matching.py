@@ -6,36 +6,48 @@ The *lenient* matcher wants the lower-cased keyword anywhere in text that the co
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chatterscope.functions.text import ASCII_WHITE_SPACE, split_at_white_space
+from chatterscope.functions.text import ASCII_WHITE_SPACE, is_one_of, split_at_white_space
 
+# Up to this many phrases, searching a text for each is a quick way to rule it out.
+_FEW_PHRASES = 32
 
-def _phrases(keywords: Sequence[str]) -> list[str]:
-    """The keywords of several words. They need a pattern, while the others are looked up in a hash set."""
-    return sorted({keyword for keyword in keywords if not set(keyword).isdisjoint(ASCII_WHITE_SPACE)})
 
+def _literal(words: Iterable[str]) -> Column:
+    # One string that Spark folds into a constant, instead of an expression per word.
+    return F.from_json(F.lit(json.dumps(list(words))), "array<string>")
 
-def _names_phrase(text: Column, phrase: str) -> Column:
-    return text.contains(phrase) & text.rlike(rf"(?<!\S){re.escape(phrase)}(?!\S)")
+
+def _named_phrases(text: Column, keywords: Sequence[str]) -> Column:
+    """The keywords of several words in a text: every run of that many words is looked up in a hash set."""
+    phrases = sorted({keyword for keyword in keywords if not set(keyword).isdisjoint(ASCII_WHITE_SPACE)})
+    if not phrases:
+        return _literal([])
+    gaps = sorted({len(re.findall(r"\s+", phrase, re.ASCII)) for phrase in phrases})
+    runs = [F.regexp_extract_all(text, F.lit(rf"(?<!\S)(?=(\S++(?:\s++\S++){{{count}}}))"), 1) for count in gaps]
+    found = F.filter(F.concat(*runs), lambda run: is_one_of(run, phrases))
+    if len(phrases) > _FEW_PHRASES:
+        return found
+    return F.when(F.greatest(F.lit(False), *map(text.contains, phrases)), found).otherwise(_literal([]))
 
 
 def names_keyword(text: Column, keywords: Sequence[str]) -> Column:
     """Whether the strict matcher finds any keyword."""
-    names_word = F.exists(split_at_white_space(text), lambda word: word.isin(*keywords))
+    names_word = F.exists(split_at_white_space(text), lambda word: is_one_of(word, keywords))
     # On booleans, ``greatest`` is an "or" that takes null for false.
-    return F.greatest(F.lit(False), names_word, *(_names_phrase(text, phrase) for phrase in _phrases(keywords)))
+    return F.greatest(F.lit(False), names_word, F.size(_named_phrases(text, keywords)) > 0)
 
 
 def named_keywords(text: Column, keywords: Sequence[str]) -> Column:
     """The distinct keywords that the strict matcher finds, each judged on its own, in code point order."""
-    words = F.filter(split_at_white_space(text), lambda word: word.isin(*keywords))
-    phrases = F.array(*(F.when(_names_phrase(text, phrase), phrase) for phrase in _phrases(keywords)))
-    return F.sort_array(F.array_union(words, F.array_compact(phrases.cast("array<string>"))))
+    words = F.filter(split_at_white_space(text), lambda word: is_one_of(word, keywords))
+    return F.sort_array(F.array_union(words, _named_phrases(text, keywords)))
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -46,12 +58,11 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 def contained_keywords(clean_text: Column, keywords: Sequence[str]) -> Column:
     """The keywords that the lenient matcher finds, in their own spelling and in code point order."""
     spellings = sorted(set(keywords))
-    listed = F.lit(spellings).cast("array<string>")
-    folded = F.lit([keyword.lower() for keyword in spellings]).cast("array<string>")
+    listed, folded = _literal(spellings), _literal(map(str.lower, spellings))
     return _once(clean_text, lambda text: F.filter(listed, lambda _, at: text.contains(folded[at])))
 
 
 def contains_keyword(clean_text: Column, keywords: Sequence[str]) -> Column:
     """Whether the lenient matcher finds any keyword."""
-    folded = F.lit(sorted({keyword.lower() for keyword in keywords})).cast("array<string>")
+    folded = _literal(sorted({keyword.lower() for keyword in keywords}))
     return _once(clean_text, lambda text: text.isNotNull() & F.exists(folded, lambda keyword: text.contains(keyword)))

@@ -6,7 +6,7 @@ slashes, and drops links whole.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,6 +38,11 @@ def trim_padding(text: Column) -> Column:
     return F.btrim(text, F.lit(PADDING))
 
 
+def is_one_of(word: Column, words: Iterable[str]) -> Column:
+    """Like ``isin``, which would spend several calls into the JVM on each entry of a long list."""
+    return Column(word._jc.isInCollection(list(words)))
+
+
 def _replace_each(text: Column, replacements: Mapping[str, str]) -> Column:
     # ``replace`` works on the bytes, so a chain of them is cheaper than one ``translate`` or regular expression.
     for old, new in replacements.items():
@@ -58,7 +63,8 @@ def _trim_pieces(pieces: Column, characters: str, text: Column) -> Column:
 def clean_post(text: Column, stopwords: Sequence[str]) -> Column:
     """The live cleaner: normalise characters, then drop link starts and stop words."""
     words = _trim_pieces(_normalised_pieces(text, LIVE_SPELLINGS), PADDING, text)
-    return F.array_join(F.filter(words, lambda word: ~word.isin("", *stopwords) & ~word.startswith(LINK_MARK)), " ")
+    kept = F.filter(words, lambda word: ~is_one_of(word, ["", *stopwords]) & ~word.startswith(LINK_MARK))
+    return F.array_join(kept, " ")
 
 
 def split_at_white_space(text: Column) -> Column:

@@ -11,6 +11,15 @@ DECAY_UNITS = ("points", "batches")
 # A cluster is dying when its weight is below this share of the heaviest cluster's.
 DYING_SHARE = 1e-8
 
+# A model travels to every task, so its size is checked when it is made or loaded.
+MAX_CLUSTERS = 1_000
+MAX_COORDINATES = 4_000_000
+
+
+def check_model_size(clusters: int, dimensions: int) -> None:
+    if not (0 < clusters <= MAX_CLUSTERS and 0 < clusters * dimensions <= MAX_COORDINATES):
+        raise ValueError(f"a model needs 1 to {MAX_CLUSTERS} clusters and 1 to {MAX_COORDINATES} coordinates in all")
+
 
 @dataclass(frozen=True, eq=False)
 class IdfModel:

@@ -4,11 +4,12 @@ A topic is a fading sum of the term sets of its posts. In each window:
 
 1. A post joins the most similar topic by cosine, under the window's IDF, or is left over if none is similar enough.
 2. The terms that weigh most among the left-over posts become anchors. Each such post goes to the first anchor that it
-   has, and an anchor that draws enough posts founds a topic. Smaller groups get their chance in later windows.
+   has, and an anchor that draws enough posts founds a topic. This is repeated with new anchors on the posts that are
+   still left over, until no anchor qualifies. Posts that fit no topic in the end are reported as unassigned.
 3. Topics that have grown alike merge into the older one, and topics that have faded retire.
 
-Steps 1 and 2 are one distributed pass each. Step 3 sees only the topics, and a topic needs ``retire_share`` of the
-total weight to stay, which bounds their number.
+Step 1 and each round of step 2 are one distributed pass. Step 3 sees only the topics, and a topic needs
+``retire_share`` of the total weight to stay, which bounds their number.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from chatterscope.functions.vectors import TermRows, TermSpace
 from chatterscope.operators.kmeans import DISTANCE_DECIMALS, VectorSet
 
 LIVE = ("new", "active")
+UNASSIGNED = "unassigned"
 
 # Added to the IDF, so that a term counts even when every post of a window has it.
 _BASE_WEIGHT = 1
@@ -35,6 +37,7 @@ class AdaptiveRule:
     """Similarities are cosines, and ``decay`` applies once per window.
 
     A new topic needs at least ``founding_posts`` posts, and at least ``founding_share`` of its window's posts.
+    ``anchors`` is the number that are tried in one pass.
     """
 
     buckets: int = 2_048
@@ -101,7 +104,7 @@ def _choose_anchors(left_over: np.ndarray, space: TermSpace, count: int) -> np.n
     def descending(scores: np.ndarray) -> np.ndarray:
         return np.argsort(-np.round(scores, 9), kind="stable")
 
-    heaviest = descending(left_over * space.scale)[:count]
+    heaviest = descending(left_over * space.scale)[: min(count, np.count_nonzero(left_over))]
     return heaviest[descending(left_over[heaviest] * (space.scale[heaviest] - _BASE_WEIGHT))]
 
 
@@ -128,9 +131,17 @@ def learn_window(
     directions = _directions(known, space)
     counts, profiles = _group_totals(vectors, space, directions, [], rule.join_similarity)
     needed = max(rule.founding_posts, rule.founding_share * counts.sum())
-    if counts[-1] >= needed:
-        anchors = _choose_anchors(profiles[-1], space, rule.anchors)
-        counts, profiles = _group_totals(vectors, space, directions, anchors, rule.join_similarity)
+    anchors, untried = np.empty(0, np.int64), np.ones(len(space.scale), bool)
+    left_over = np.arange(len(counts)) == len(known)
+    while counts[left_over].sum() >= needed:
+        fresh = _choose_anchors(profiles[left_over].sum(axis=0) * untried, space, rule.anchors)
+        untried[fresh] = False
+        tried = np.concatenate([anchors, fresh])
+        counts, profiles = _group_totals(vectors, space, directions, tried, rule.join_similarity)
+        qualified = counts[len(known) : -1] >= needed
+        if not qualified[len(anchors) :].any():
+            break
+        anchors, left_over = tried[qualified], np.concatenate([np.zeros(len(known), bool), ~qualified, [True]])
 
     topics = [
         Topic(topic.topic_id, "active", None, rule.decay * topic.weight + count, rule.decay * topic.profile + profile)
@@ -153,7 +164,10 @@ def learn_window(
 def describe_topics(
     members: DataFrame, history: Mapping[int, tuple[TermSpace, Sequence[Topic]]], rule: AdaptiveRule
 ) -> DataFrame:
-    """Per window and topic, its number of ``members`` among the window's posts and the most similar one of them."""
+    """Per window and topic, its number of ``members`` among the window's posts and the most similar one of them.
+
+    The posts that fit no topic are counted under the id -1, with the first of them and no similarity.
+    """
     targets = {}
     for end, (space, topics) in history.items():
         live = [topic for topic in topics if topic.status in LIVE]
@@ -177,4 +191,5 @@ def describe_topics(
         .groupBy("window_end", "found.topic_id")
         .agg(F.count("*").alias("members"), best.alias("best"))
         .select("window_end", "topic_id", "members", "best.*")
+        .withColumn("similarity", F.when(F.col("topic_id") >= 0, F.col("similarity")))
     )

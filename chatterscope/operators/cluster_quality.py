@@ -9,15 +9,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatterscope.functions.vectors import TermRows, TermSpace, nearest
+from chatterscope.functions.vectors import TermSpace, nearest
 from chatterscope.models import ClusterModel, UpdateRule
 from chatterscope.operators.deliveries import QUANTILE_ACCURACY
 from chatterscope.operators.kmeans import DISTANCE_DECIMALS, VectorSet, assign, cache_vectors
 
 TOLERANCE = UpdateRule().tie_tolerance
 
-# The first centres are drawn from this many rows. All rows take part in every later step.
-SEED_ROWS = 1_000
+# Passes over all rows that draw candidates for the first centres.
+SEEDING_ROUNDS = 3
 
 # A clustering has settled when at most this share of the rows would change cluster in a further step.
 SETTLED_SHARE = 0.005
@@ -70,12 +70,40 @@ def silhouettes(documents: DataFrame, space: TermSpace, model: ClusterModel) ->
     )
 
 
-def _spread_seeds(candidates: TermRows, count: int, random: np.random.Generator) -> np.ndarray:
+def _distances(vectors: VectorSet, space: TermSpace, centers: np.ndarray) -> DataFrame:
+    """The rows that lie on no centre, with their ``sq_dist`` to the nearest."""
+    model = ClusterModel(np.arange(len(centers)), np.zeros(len(centers)), centers)
+    return assign(vectors.rows, space, model).where("sq_dist > 0")
+
+
+def _first_vectors(rows: DataFrame, space: TermSpace, count: int) -> np.ndarray:
+    first = space.rows(rows.limit(count).select("buckets").toArrow()["buckets"].combine_chunks())
+    return np.reshape([first.dense(row) for row in range(first.count)], (first.count, len(space.scale)))
+
+
+def _seed_candidates(
+    vectors: VectorSet, id_column: str, space: TermSpace, per_round: int, seed: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors drawn as in k-means||, each round by distance from those before, and the rows nearest to each."""
+    drawn = _first_vectors(vectors.rows.orderBy(F.xxhash64(id_column, F.lit(seed))), space, per_round)
+    for number in range(1, SEEDING_ROUNDS):
+        uniform = (F.shiftrightunsigned(F.xxhash64(id_column, F.lit(seed), F.lit(number)), 11) + 1) / 2.0**53
+        race = _distances(vectors, space, drawn).withColumn("arrival", -F.log(uniform) / F.sqrt("sq_dist"))
+        drawn = np.vstack([drawn, _first_vectors(race.orderBy("arrival"), space, per_round)])
+
+    def count_nearest(batch: pa.ListArray) -> np.ndarray:
+        return np.bincount(nearest(space.rows(batch), drawn, TOLERANCE)[0], minlength=len(drawn))
+
+    return drawn, vectors.total("buckets", count_nearest, (1, len(drawn)))[0]
+
+
+def _spread_seeds(candidates: np.ndarray, sizes: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
     """Centres in the manner of k-means++. Draws follow distance, not its square, so that rare long posts win less."""
-    centers = [candidates.dense(random.integers(candidates.count))]
+    centers, reach, chances = [], np.inf, sizes
     while len(centers) < count:
-        reach = np.sqrt(candidates.sq_distances(np.array(centers)).min(axis=1)) + TOLERANCE
-        centers.append(candidates.dense(random.choice(candidates.count, p=reach / reach.sum())))
+        centers.append(random.choice(candidates, p=chances / chances.sum()))
+        reach = np.minimum(reach, np.linalg.norm(candidates - centers[-1], axis=1))
+        chances = sizes * (reach + TOLERANCE)
     return np.array(centers)
 
 
@@ -97,11 +125,10 @@ def _lloyd_step(
     return np.split(vectors.total("buckets", measure, (ends[-1], 2 + len(space.scale))), ends[:-1])
 
 
-def _farthest_vector(vectors: VectorSet, space: TermSpace, centers: np.ndarray) -> np.ndarray | None:
-    """The vector that the centres serve worst, or nothing if every vector lies on a centre."""
-    model = ClusterModel(np.arange(len(centers)), np.zeros(len(centers)), centers)
-    worst = assign(vectors.rows, space, model).orderBy(F.desc("sq_dist"), "buckets").first()
-    return space.rows(pa.array([worst.buckets])).dense(0) if worst.sq_dist > 0 else None
+def _farthest_vectors(vectors: VectorSet, space: TermSpace, centers: np.ndarray, count: int) -> np.ndarray:
+    """Up to ``count`` different vectors that the centres serve worst."""
+    distinct = _distances(vectors, space, centers).select(F.sort_array("buckets").alias("buckets"), "sq_dist").distinct()
+    return _first_vectors(distinct.orderBy(F.desc("sq_dist"), "buckets"), space, count)
 
 
 def _settle(
@@ -109,7 +136,7 @@ def _settle(
 ) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     """Run Lloyd's algorithm from each set of seeds. Returns the centres that assign rows, and those rows' means."""
     trials = {k: (centers, centers) for k, centers in seeds.items()}
-    settled = {}
+    settled, visited = {}, set()
     while trials:
         steps = _lloyd_step(vectors, space, list(trials.values()))
         for (k, (previous, current)), totals in zip(list(trials.items()), steps):
@@ -117,12 +144,15 @@ def _settle(
             if previous is not current and gained.sum() <= SETTLED_SHARE * counts.sum():
                 settled[k] = trials.pop(k)
                 continue
-            occupied = counts > 0
+            if (state := hash((previous.tobytes(), current.tobytes(), previous is current))) in visited:
+                raise ArithmeticError(f"the clustering into {k} goes round in a circle without settling")
+            visited.add(state)
+            occupied, empty = counts > 0, np.flatnonzero(counts == 0)
             means = current.copy()
             means[occupied] = totals[occupied, 2:] * space.scale / counts[occupied, None]
             trials[k] = (current, means)
-            if not occupied.all() and (spare := _farthest_vector(vectors, space, current[occupied])) is not None:
-                means[occupied.argmin()] = spare
+            if len(empty) and len(spares := _farthest_vectors(vectors, space, current[occupied], len(empty))):
+                means[empty[: len(spares)]] = spares
                 trials[k] = (means, means)
     return settled
 
@@ -136,10 +166,9 @@ def sweep_cluster_counts(
     """
     settled = {}
     if count := documents.count():
-        drawn = documents.orderBy(F.xxhash64(id_column, F.lit(seed))).limit(SEED_ROWS).select("buckets").toArrow()
-        candidates = space.rows(drawn["buckets"].combine_chunks())
-        seeds = {k: _spread_seeds(candidates, k, np.random.default_rng([seed, k])) for k in sizes}
-        with cache_vectors(documents.select("buckets"), count) as vectors:
+        with cache_vectors(documents.select(id_column, "buckets"), count) as vectors:
+            candidates = _seed_candidates(vectors, id_column, space, 2 * max(sizes), seed)
+            seeds = {k: _spread_seeds(*candidates, k, np.random.default_rng([seed, k])) for k in sizes}
             settled = _settle(vectors, space, seeds)
 
     def label(batches):

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
 from chatterscope.functions.vectors import Space, nearest
-from chatterscope.models import ClusterModel, Update, UpdateRule
+from chatterscope.models import ClusterModel, Update, UpdateRule, check_model_size
 from chatterscope.workspace import cached, partitions_for
 
 DISTANCE_DECIMALS = 6
@@ -85,8 +85,9 @@ def random_model(
     spark: SparkSession, clusters: int, dimensions: int, weight: float = 0.0, seed: int = 0
 ) -> ClusterModel:
     """Standard-normal centres of one weight: the same numbers that MLlib draws on the JVM for this seed."""
-    if clusters < 1 or dimensions < 1 or weight < 0:
-        raise ValueError("a model needs at least one cluster, at least one dimension and a weight of 0 or more")
+    check_model_size(clusters, dimensions)
+    if weight < 0:
+        raise ValueError("a model needs a weight of 0 or more")
     draws = spark.range(0, clusters * dimensions, 1, 1).select(F.randn(seed)).toArrow().column(0).to_numpy()
     return ClusterModel(np.arange(clusters), np.full(clusters, float(weight)), draws.reshape(clusters, dimensions))
 

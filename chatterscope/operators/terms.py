@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatterscope.functions.matching import names_keyword
-from chatterscope.functions.text import DEFAULT_BUCKETS, distinct_words, post_terms, term_bucket
+from chatterscope.functions.text import DEFAULT_BUCKETS, distinct_words, is_one_of, post_terms, term_bucket
 from chatterscope.functions.windows import SPAN, SlidingWindows
 from chatterscope.sources.lexicons import Lexicon
 from chatterscope.workspace import stage
@@ -102,7 +102,7 @@ def keyword_lift(posts: DataFrame, lexicon: Lexicon, min_posts: int = 5) -> Data
     counts = stage(counts.where(F.col("matching_posts") >= min_posts), "term-counts")
     _, all_matching, all_other = counts.where(is_total).first() or (_TOTAL, 0, 0)
     lift = ((F.col("matching_posts") + 1) / (all_matching + 2)) / ((F.col("other_posts") + 1) / (all_other + 2))
-    known = F.col("term").isin([keyword.lower() for keyword in lexicon.keywords])
+    known = is_one_of(F.col("term"), map(str.lower, lexicon.keywords))
     return counts.where(~is_total & ~known).withColumn("lift", lift)
 
 

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 from chatterscope.functions.vectors import TermSpace
 from chatterscope.functions.windows import SlidingWindows
-from chatterscope.models import ClusterModel, IdfModel, Update, UpdateRule
+from chatterscope.models import MAX_COORDINATES, ClusterModel, IdfModel, Update, UpdateRule
 from chatterscope.operators import kmeans
 from chatterscope.operators.stretches import MAX_STRETCH_WINDOWS, Stretch, stretches
 from chatterscope.sources import schemas
-from chatterscope.sources.model_files import MAX_COORDINATES
 
 VERSION_COLUMNS = f"{schemas.CENTERS}, sq_shift double, split_from bigint"
 

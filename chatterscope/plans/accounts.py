@@ -13,13 +13,13 @@ from chatterscope.sources.statuses import parse_fetches
 def account_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each crawled account posts, retweets and talks about security, and its favourite hashtag."""
     data = Dataset(spark, data_dir)
-    return accounts.profiles(data.texts("corpus_rows"), data.keywords())
+    return accounts.profiles(data.table("corpus_rows"), data.keywords())
 
 
 def watchlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crawl against the watchlist: silent accounts, unlisted ones, damaged fetches and timelines over the limit."""
     data = Dataset(spark, data_dir)
-    return accounts.coverage(parse_fetches(data.texts("statuses")), data.watchlist())
+    return accounts.coverage(parse_fetches(data.table("statuses")), data.watchlist())
 
 
 def watchlist_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,20 +20,20 @@ PREVIEW_POSITIONS = (*range(5), *range(10, 20))
 
 def status_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every crawled status as a typed row, with retweets resolved. Unusable fetches are quarantined."""
-    return jobs.flatten_statuses(Dataset(spark, data_dir).texts("statuses"), new_folder(spark, "flatten"))
+    return jobs.flatten_statuses(Dataset(spark, data_dir).table("statuses"), new_folder(spark, "flatten"))
 
 
 def corpus_collect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw corpus: each watched account's newest 1,000 statuses, also written as CSV."""
     data = Dataset(spark, data_dir)
-    return jobs.collect_corpus(data.texts("statuses"), data.watchlist(), new_folder(spark, "collect"))
+    return jobs.collect_corpus(data.table("statuses"), data.watchlist(), new_folder(spark, "collect"))
 
 
 def corpus_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processed corpus, made from CSV to CSV."""
     output = new_folder(spark, "processed")
     with temporary_folder(spark, "raw") as source:
-        write_csv(Dataset(spark, data_dir).texts("corpus_rows"), source)
+        write_csv(Dataset(spark, data_dir).table("corpus_rows"), source)
         jobs.clean_corpus(spark, source, output, id_column="row_id")
     return read_csv(spark, output, corpus_schema("row_id"))
 
@@ -43,7 +43,7 @@ def corpus_label_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     output = new_folder(spark, "filtered")
     with temporary_folder(spark, "processed") as source:
-        write_csv(corpus.clean(data.texts("corpus_rows")), source)
+        write_csv(corpus.clean(data.table("corpus_rows")), source)
         jobs.label_corpus(spark, source, data.keywords(), output, id_column="row_id")
     return read_csv(spark, output, corpus_schema("row_id", labelled=True))
 
@@ -52,7 +52,7 @@ def corpus_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole offline chain, from raw crawls to the filtered security corpus, as read back from its CSV."""
     data = Dataset(spark, data_dir)
     output = new_folder(spark, "prepare")
-    jobs.prepare_corpus(data.texts("statuses"), data.watchlist(), data.keywords(), output)
+    jobs.prepare_corpus(data.table("statuses"), data.watchlist(), data.keywords(), output)
     return read_csv(spark, f"{output}/corpus", corpus_schema("status_id", labelled=True))
 
 
@@ -60,7 +60,7 @@ def corpus_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A labelled table of all statuses, after merging the crawls in three loads, out of order and with a retry."""
     data = Dataset(spark, data_dir)
     labelled = LabelledCorpus(spark, new_folder(spark, "labelled"), data.keywords())
-    oldest, middle, newest = time_slices(data.texts("statuses"), "fetched_at", 3)
+    oldest, middle, newest = time_slices(data.table("statuses"), "fetched_at", 3)
     for load in (oldest, newest, middle, oldest):
         labelled.merge(load)
     return labelled.table.read()
@@ -68,7 +68,7 @@ def corpus_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corpus_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each exported CSV record: good ones are typed and stored, damaged ones quarantined."""
-    return jobs.load_exports(Dataset(spark, data_dir).texts("csv_records"), new_folder(spark, "exports"))
+    return jobs.load_exports(Dataset(spark, data_dir).table("csv_records"), new_folder(spark, "exports"))
 
 
 def corpus_replay_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def corpus_replay_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus's rows before and after cleaning and labelling, and those without a usable text or list."""
     data = Dataset(spark, data_dir)
-    return corpus.count_stages(data.texts("corpus_rows"), data.keywords())
+    return corpus.count_stages(data.table("corpus_rows"), data.keywords())
 
 
 def corpus_slice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def corpus_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 def entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hashtag and mentioned account of the corpus, counted overall and among the labelled rows."""
     data = Dataset(spark, data_dir)
-    return corpus.count_entities(data.texts("corpus_rows"), data.keywords())
+    return corpus.count_entities(data.table("corpus_rows"), data.keywords())
 
 
 def top_retweeted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,18 +105,18 @@ def top_retweeted(spark: SparkSession, data_dir: str) -> DataFrame:
 def matcher_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per keyword, the corpus rows that the live job's strict filter finds and those that the offline label finds."""
     data = Dataset(spark, data_dir)
-    return corpus.compare_matchers(data.texts("corpus_rows"), data.keywords())
+    return corpus.compare_matchers(data.table("corpus_rows"), data.keywords())
 
 
 def matcher_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both keyword matchers scored against a reader's verdicts, to see whether keywords alone are enough."""
     data = Dataset(spark, data_dir)
-    return corpus.score_matchers(data.texts("corpus_rows"), data.table("relevance_labels"), data.keywords())
+    return corpus.score_matchers(data.table("corpus_rows"), data.table("relevance_labels"), data.keywords())
 
 
 def relevance_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every corpus row's probability of being about security, learned from a reader's verdicts."""
     data = Dataset(spark, data_dir)
     verdicts = data.table("relevance_labels")
-    scores, _ = classify_corpus(data.texts("corpus_rows"), verdicts, new_folder(spark, "relevance"))
+    scores, _ = classify_corpus(data.table("corpus_rows"), verdicts, new_folder(spark, "relevance"))
     return scores

@@ -28,14 +28,14 @@ EMBEDDING_LENGTH = 64
 
 
 def _documents(data: Dataset, buckets: int = DEFAULT_BUCKETS, *kept: str) -> DataFrame:
-    documents = security_documents(as_posts(data.texts("corpus_rows")), data.lexicon(), buckets)
+    documents = security_documents(as_posts(data.table("corpus_rows")), data.lexicon(), buckets)
     return stage(documents.select("row_id", "buckets", *kept), "documents")
 
 
 def pretrained_folder(data: Dataset, lexicon: Lexicon) -> str:
     """Pre-train topics on the dataset's corpus, and return the folder that they are saved in."""
     folder = new_folder(data.spark, "topics")
-    pretrain(as_posts(data.texts("corpus_rows")), lexicon, data.start_model(), folder)
+    pretrain(as_posts(data.table("corpus_rows")), lexicon, data.start_model(), folder)
     return folder
 
 
@@ -68,13 +68,13 @@ def topic_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     lexicon = data.lexicon()
     topics = load_topics(spark, pretrained_folder(data, lexicon))
     job = TopicScoring(spark, new_folder(spark, "scoring"), lexicon, topics)
-    replay(data.texts("messages"), job)
+    replay(data.table("messages"), job)
     return job.table()
 
 
 def _scored_feed(data: Dataset) -> DataFrame:
     lexicon = data.lexicon()
-    return score_topics(data.texts("messages"), lexicon, load_topics(data.spark, pretrained_folder(data, lexicon)))
+    return score_topics(data.table("messages"), lexicon, load_topics(data.spark, pretrained_folder(data, lexicon)))
 
 
 def topic_window_shares(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,14 +51,14 @@ def post_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post's raw text beside what the live cleaner makes of it."""
     data = Dataset(spark, data_dir)
     cleaned = clean_post(F.col("text"), data.stopwords())
-    return decode_posts(data.texts("messages")).select("post_id", "text", cleaned.alias("clean_text"))
+    return decode_posts(data.table("messages")).select("post_id", "text", cleaned.alias("clean_text"))
 
 
 def keyword_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts that name a keyword as a whole word, with the keywords that they name."""
     data = Dataset(spark, data_dir)
     text, keywords = F.col("text"), data.keywords()
-    matching = decode_posts(data.texts("messages")).where(names_keyword(text, keywords))
+    matching = decode_posts(data.table("messages")).where(names_keyword(text, keywords))
     found = F.array_join(named_keywords(text, keywords), "|")
     return matching.select("post_id", "received_at", text, found.alias("found"))
 
@@ -67,7 +67,7 @@ def window_post_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, live, all posts and the security posts of each sliding window."""
     data = Dataset(spark, data_dir)
     job = PostCounts(spark, new_folder(spark, "post-counts"), data.keywords())
-    replay(data.texts("messages"), job)
+    replay(data.table("messages"), job)
     return job.table.read()
 
 
@@ -75,14 +75,14 @@ def keyword_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, live and per sliding window, the posts and the accounts that name each keyword."""
     data = Dataset(spark, data_dir)
     job = KeywordCounts(spark, new_folder(spark, "keyword-counts"), data.keywords())
-    replay(data.texts("messages"), job)
+    replay(data.table("messages"), job)
     return job.table.read()
 
 
 def approx_window_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate, live, the distinct accounts and hashtags of each sliding window."""
     job = WindowReach(spark, new_folder(spark, "reach"))
-    replay(Dataset(spark, data_dir).texts("messages"), job)
+    replay(Dataset(spark, data_dir).table("messages"), job)
     return job.table.read().drop("window_start")
 
 
@@ -90,7 +90,7 @@ def event_time_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, live, the distinct messages of each minute of publishing, however late they arrive."""
     data = Dataset(spark, data_dir)
     job = PublishMinuteCounts(spark, new_folder(spark, "minute-counts"), data.keywords())
-    replay(data.texts("messages"), job)
+    replay(data.table("messages"), job)
     return job.table.read().drop("batch_id")
 
 
@@ -98,12 +98,12 @@ def watchlist_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each security message by a watched account."""
     data = Dataset(spark, data_dir)
     job = WatchlistAlerts(spark, new_folder(spark, "alerts"), data.keywords(), data.watchlist())
-    replay(data.texts("messages"), job)
+    replay(data.table("messages"), job)
     return job.table.read().drop("batch_id")
 
 
 def _first_security_deliveries(data: Dataset) -> DataFrame:
-    posts = decode_posts(data.texts("messages")).withColumn("matching", names_keyword(F.col("text"), data.keywords()))
+    posts = decode_posts(data.table("messages")).withColumn("matching", names_keyword(F.col("text"), data.keywords()))
     return deliveries.first_deliveries(posts.drop("text", "account")).where("matching")
 
 

@@ -18,18 +18,18 @@ from chatterscope.workspace import new_folder
 def trending_hashtags_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the feed and store each sliding window's ten most frequent hashtags."""
     job = TrendingHashtags(spark, new_folder(spark, "hashtags"))
-    replay(Dataset(spark, data_dir).texts("messages"), job)
+    replay(Dataset(spark, data_dir).table("messages"), job)
     return number_entries(job.table.read(), "hashtags")
 
 
 def hashtag_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals for every hashtag, kept in a stored table across restarts."""
     job = HashtagTotals(spark, new_folder(spark, "hashtag-totals"))
-    replay(Dataset(spark, data_dir).texts("messages"), job)
+    replay(Dataset(spark, data_dir).table("messages"), job)
     return job.table.read().drop("batch_id")
 
 
 def hashtag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hashtags that occur together in security posts, and how much more often than by chance."""
     data = Dataset(spark, data_dir)
-    return co_occurrence(decode_posts(data.texts("messages")).where(names_keyword(F.col("text"), data.keywords())))
+    return co_occurrence(decode_posts(data.table("messages")).where(names_keyword(F.col("text"), data.keywords())))

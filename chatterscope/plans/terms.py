@@ -23,17 +23,17 @@ BUCKET_COUNTS = (200, 500, 2_048, 16_384, 262_144)
 
 
 def _feed_terms(data: Dataset) -> DataFrame:
-    return tfidf.security_terms(decode_posts(data.texts("messages")), data.lexicon())
+    return tfidf.security_terms(decode_posts(data.table("messages")), data.lexicon())
 
 
 def _feed_documents(data: Dataset) -> DataFrame:
-    documents = tfidf.security_documents(decode_posts(data.texts("messages")), data.lexicon())
+    documents = tfidf.security_documents(decode_posts(data.table("messages")), data.lexicon())
     return documents.withColumns(WINDOWS.span("received_at")).select(*SPAN, "post_id", "buckets")
 
 
 def _corpus_idf(data: Dataset, lexicon: Lexicon) -> IdfStore:
     store = IdfStore(data.spark, new_folder(data.spark, "idf"))
-    save_idf(as_posts(data.texts("corpus_rows")), lexicon, store)
+    save_idf(as_posts(data.table("corpus_rows")), lexicon, store)
     return store
 
 
@@ -65,7 +65,7 @@ def frozen_tfidf_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     lexicon = data.lexicon()
     job = FrozenFeatures(spark, new_folder(spark, "features"), lexicon, _corpus_idf(data, lexicon).load())
-    replay(data.texts("messages"), job)
+    replay(data.table("messages"), job)
     return job.table()
 
 
@@ -75,7 +75,7 @@ def idf_refresh_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     lexicon = data.lexicon()
     store = _corpus_idf(data, lexicon)
     before = store.table().select("bucket", F.col("idf").alias("old_idf"))
-    loads = time_slices(data.texts("messages"), "received_at", 2)
+    loads = time_slices(data.table("messages"), "received_at", 2)
     for number in (0, 1, 0):
         refresh_idf(decode_posts(loads[number]), lexicon, store, f"feed-{number}")
     return store.table().join(before, "bucket").select("bucket", "n", "df", "old_idf", F.col("idf").alias("new_idf"))
@@ -99,7 +99,7 @@ def term_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Terms scored by how strongly they go with security posts, to extend the keyword list."""
     data = Dataset(spark, data_dir)
-    return terms.keyword_lift(decode_posts(data.texts("messages")), data.lexicon())
+    return terms.keyword_lift(decode_posts(data.table("messages")), data.lexicon())
 
 
 def approx_heavy_terms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,13 +33,13 @@ def standard_settings(data: Dataset) -> TrendSettings:
 def _stream(data: Dataset, settings: TrendSettings, keep_members: bool = False) -> TrendStore:
     folder = new_folder(data.spark, "trending")
     store = TrendStore(data.spark, folder, keep_members=keep_members)
-    replay(data.texts("messages"), TrendingClusters(data.spark, folder, settings, store=store))
+    replay(data.table("messages"), TrendingClusters(data.spark, folder, settings, store=store))
     return store
 
 
 def _backfill(data: Dataset, settings: TrendSettings) -> TrendStore:
     store = TrendStore(data.spark, new_folder(data.spark, "backfill"))
-    backfill(data.texts("messages"), store, settings)
+    backfill(data.table("messages"), store, settings)
     return store
 
 
@@ -75,7 +75,7 @@ def adaptive_clusters_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per minute, the topics that are new, active, merged or retired, each with its size and its most typical post."""
     data = Dataset(spark, data_dir)
     job = AdaptiveTopics(spark, new_folder(spark, "adaptive"), data.lexicon())
-    replay(data.texts("messages"), job)
+    replay(data.table("messages"), job)
     return job.topics()
 
 
@@ -93,7 +93,7 @@ def trending_clusters_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         raise RuntimeError(_PLANNED_STOP)
 
     with temporary_folder(spark, "inbox") as inbox:
-        feed = Replay(data.texts("messages"), inbox, slices=3)
+        feed = Replay(data.table("messages"), inbox, slices=3)
         feed.play_next(TrendingClusters(spark, folder, settings))
         try:
             feed.play_next(TrendingClusters(spark, folder, settings, handler=stop))

@@ -22,7 +22,7 @@ OTHER_DECAYS = (UpdateRule(0.999, "points"), UpdateRule(0.5, "batches"), UpdateR
 
 
 def _tracked(data: Dataset, *other_rules: UpdateRule) -> Iterator[TrackedStretch]:
-    return track_messages(data.texts("messages"), standard_settings(data), *other_rules)
+    return track_messages(data.table("messages"), standard_settings(data), *other_rules)
 
 
 def _assignments(data: Dataset) -> DataFrame:

@@ -6,14 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatterscope import files
 from chatterscope.models import ClusterModel
 from chatterscope.sources import lexicons, schemas
 from chatterscope.sources.model_files import clusters_from_table
 
-# Spark cannot split a Parquet row group, so it reads a table of this size with one or two tasks.
-_UNDERSPLIT_BYTES = range(256 * 1024, 32 * 1024 * 1024)
-
 
 def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Parquet files under the declared schema of the named input table."""
@@ -33,13 +29,6 @@ class Dataset:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, name, self._path(name))
 
-    def texts(self, name: str) -> DataFrame:
-        """A table for costly text work. A small one is spread over all cores; a large one is not shuffled."""
-        table = self.table(name)
-        if files.size_in_bytes(self.spark, self._path(name)) in _UNDERSPLIT_BYTES:
-            return table.repartition(self.spark.sparkContext.defaultParallelism)
-        return table
-
     def keywords(self) -> tuple[str, ...]:
         return lexicons.word_list(self.table("keywords"))
 

@@ -1,7 +1,7 @@
 """Word lists with one entry per line: keywords, stop words and watched accounts.
 
-Keywords and stop words are short lists kept by hand, and become literals in the query plan after a check of their
-size. The watchlist grows with the feed and always stays a DataFrame.
+The distinct keywords and stop words travel with the query plan as hash sets, so matching a word takes the same time
+however long they are. The watchlist grows with the feed and always stays a DataFrame.
 """
 
 from __future__ import annotations
@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterscope.functions.text import trim_padding
+from chatterscope.workspace import stage
 
-MAX_WORDS = 5_000
+# What travels with a plan needs a bound. Repeated lines do not count towards it.
+MAX_WORDS = 1_000_000
 
 # The security keywords that are used when no list is given.
 DEFAULT_KEYWORDS = tuple(
@@ -65,10 +67,10 @@ def describe_entries(lines: DataFrame, list_name: str) -> DataFrame:
 
 
 def word_list(lines: DataFrame, max_words: int = MAX_WORDS) -> tuple[str, ...]:
-    """The distinct entries of a short list, in code point order. A longer list is refused, never cut."""
-    words = entries(lines).select("entry").take(max_words + 1)
+    """The distinct entries of a list, in code point order. A list with too many is refused, never cut."""
+    words = entries(lines).select("entry").distinct().take(max_words + 1)
     if len(words) > max_words:
-        raise ValueError(f"a keyword or stop-word list may hold at most {max_words} entries")
+        raise ValueError(f"a keyword or stop-word list may hold at most {max_words} distinct entries")
     return tuple(sorted({row.entry for row in words}))
 
 
@@ -81,5 +83,8 @@ def read_lexicon(spark: SparkSession, keywords_path: str | None = None, stopword
 
 
 def watched_accounts(lines: DataFrame) -> DataFrame:
-    """The distinct lower-cased entries of a watchlist, as ``watched``."""
-    return entries(lines).select(F.lower("entry").alias("watched")).distinct()
+    """The distinct lower-cased entries of a watchlist, as ``watched``.
+
+    They are written out, because Spark splits a busy account's side of a join only if the other side is a plain table.
+    """
+    return stage(entries(lines).select(F.lower("entry").alias("watched")).distinct(), "watchlist")

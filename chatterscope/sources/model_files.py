@@ -10,26 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterscope import files
-from chatterscope.models import ClusterModel, IdfModel, TopicModel
+from chatterscope.models import MAX_CLUSTERS, ClusterModel, IdfModel, TopicModel, check_model_size
 from chatterscope.sources import schemas
 
-# A model travels to every task, so its size is checked when it is loaded.
-MAX_CLUSTERS = 1_000
-MAX_COORDINATES = 4_000_000
-
 _IDF = "n bigint, df array<bigint>, idf array<double>, loads array<string>"
 
 
 def clusters_from_table(centers: DataFrame) -> ClusterModel:
     """A model from rows of ``cluster_id``, ``weight`` and ``center``."""
     rows = centers.select("cluster_id", "weight", "center").orderBy("cluster_id").take(MAX_CLUSTERS + 1)
-    if not 0 < len(rows) <= MAX_CLUSTERS:
-        raise ValueError(f"a cluster model needs between 1 and {MAX_CLUSTERS} clusters")
+    check_model_size(len(rows), max((len(row.center) for row in rows), default=0))
     ids, weights, points = zip(*rows)
     if len(set(ids)) < len(ids) or len(set(map(len, points))) > 1:
         raise ValueError("cluster ids must be unique, and all centres must have the same length")
-    if sum(map(len, points)) > MAX_COORDINATES:
-        raise ValueError(f"a cluster model may hold at most {MAX_COORDINATES} coordinates")
     return ClusterModel(np.array(ids, np.int64), np.array(weights, float), np.array(points, float))
 
 

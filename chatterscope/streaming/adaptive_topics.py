@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterscope.functions.windows import MINUTE, SlidingWindows
-from chatterscope.operators.adaptive import AdaptiveRule, Topic, describe_topics, learn_window, window_space
+from chatterscope.models import MAX_COORDINATES
+from chatterscope.operators.adaptive import UNASSIGNED, AdaptiveRule, Topic, describe_topics, learn_window, window_space
 from chatterscope.operators.stretches import Stretch, stretches, windowed_posts
 from chatterscope.sources.keyed_table import window_table
 from chatterscope.sources.lexicons import Lexicon
 from chatterscope.sources.messages import decode_posts
-from chatterscope.sources.model_files import MAX_COORDINATES
 from chatterscope.streaming.closed_windows import ClosedWindowJob
 
 _STATE = "topic_id bigint, status string, merged_into bigint, weight double, profile array<double>, next_id bigint"
@@ -20,7 +20,10 @@ _DESCRIPTION = "members bigint, post_id bigint, text string, similarity double"
 
 
 class AdaptiveTopics(ClosedWindowJob):
-    """Stores, per window, every topic with what became of it and with the post that is most like it."""
+    """Stores, per window, every topic with what became of it and with the post that is most like it.
+
+    A further row, with the status ``unassigned``, counts the posts that fit no topic, if there are any.
+    """
 
     partition_by = ("hour",)
 
@@ -53,7 +56,7 @@ class AdaptiveTopics(ClosedWindowJob):
                 self._learn(stretch)
 
     def _state_before(self, window_end: int) -> tuple[list[Topic], int]:
-        saved = self._table.read_last(before=window_end).orderBy("topic_id").collect()
+        saved = self._table.read_last(before=window_end).where("topic_id >= 0").orderBy("topic_id").collect()
         topics = [Topic(row.topic_id, row.status, row.merged_into, row.weight, np.array(row.profile)) for row in saved]
         return topics, saved[0].next_id if saved else 0
 
@@ -69,5 +72,5 @@ class AdaptiveTopics(ClosedWindowJob):
             states += [(end, *vars(topic).values(), next_id) for topic in topics]
 
         described = describe_topics(self.windows.expand(stretch.posts), history, self._rule)
-        every_topic = stretch.per_window_table(states, _STATE).join(described, ["window_end", "topic_id"], "left")
-        self._table.replace_small_shards(every_topic.fillna({"members": 0}))
+        every_topic = stretch.per_window_table(states, _STATE).join(described, ["window_end", "topic_id"], "full")
+        self._table.replace_small_shards(every_topic.fillna({"members": 0, "status": UNASSIGNED}))

@@ -54,10 +54,18 @@ def test_adaptive_topics_appear_merge_and_retire_however_the_feed_is_batched(spa
     assert tuples(jobs[0].topics().where(F.unix_seconds("window_end") == 300), "status", "members") == [("active", 40)]
 
 
+def test_a_window_founds_more_topics_than_one_pass_has_anchors(spark, folder):
+    texts = [f"alert a{theme} b{theme} c{theme}" for theme in range(20) for _ in range(5)] + ["alert lone remark"]
+    job = AdaptiveTopics(spark, folder, Lexicon(("alert",)), rule=AdaptiveRule(buckets=2**16))
+    replay(table(spark, "messages", [message(number, 1, text) for number, text in enumerate(texts)]), job, 1)
+    assert tuples(job.topics(), "status", "members") == [("new", 5)] * 20 + [("unassigned", 1)]
+
+
 def test_adaptive_topics_are_represented_by_security_posts_of_their_window(spark, data_dir, tables):
     posts = {row["post_id"]: row for row in tables.expected("keyword_filter")}
     rows = records(adaptive_clusters_stream(spark, data_dir))
     assert len({(row["window_end"], row["topic_id"]) for row in rows}) == len(rows) >= min(len(posts), 1)
+    assert sum(row["members"] for row in rows) == len(posts)
     for row in rows:
         assert (row["members"] > 0) == (row["post_id"] is not None)
         if row["members"]:

@@ -93,6 +93,11 @@ def test_saved_clusters_come_back_exactly_and_must_fit_their_idf(spark, folder):
         model_files.load_topics(spark, folder)
 
 
+def test_a_model_that_could_not_be_loaded_is_not_made(spark):
+    with pytest.raises(ValueError, match="1000 clusters"):
+        random_model(spark, 1_001, 2)
+
+
 def test_only_paths_made_by_the_run_are_removed(spark, tmp_path):
     (tmp_path / "theirs").mkdir()
     own = files.OwnPaths(spark)

@@ -133,3 +133,12 @@ def test_word_lists_come_from_text_files_and_are_never_cut(spark, tmp_path):
     assert lexicons.read_lexicon(spark, str(path), str(path)).keywords == ("Supply chain", "worm")
     with pytest.raises(ValueError, match="at most 1"):
         lexicons.word_list(lexicons.read_lines(spark, str(path)), max_words=1)
+
+
+def test_long_and_repetitive_word_lists_work(spark):
+    listed = ["malware"] * 6_000 + [f"word{number}" for number in range(20_000)] + [f"a b{n} c" for n in range(50)]
+    keywords = lexicons.word_list(spark.createDataFrame([(line,) for line in listed], "line_text string"))
+    texts = ["word19999 and malware", "word20000 a  b7 c", "x a b49 c a b1 cd"]
+    assert len(keywords) == 20_051
+    found = evaluate(spark, texts, matching.named_keywords(F.col(TEXT), keywords))
+    assert found == [(["malware", "word19999"],), ([],), (["a b49 c"],)]
