@@ -27,11 +27,9 @@ CORPUS = required("--input", "Parquet table of raw corpus rows")
 JOB_FOLDER = required("--input", "folder that holds the job's results")
 PER_ACCOUNT = optional("--per-account", "newest statuses to keep per account", type=int, default=TIMELINE_LIMIT)
 PASSES = optional("--passes", "number of passes over the corpus", type=int, default=training.PRETRAINING_PASSES)
-LINE_ENDS = {"lf": "\n", "crlf": "\r\n"}
 CSV = (
     required("--input", "CSV file or folder, with headers"),
     optional("--id-column", "name of an id column that precedes the five corpus columns"),
-    optional("--line-end", "how records end", choices=LINE_ENDS, default="lf"),
 )
 
 
@@ -72,14 +70,14 @@ def collect(spark: SparkSession, args: Namespace) -> None:
 @commands(*CSV, OUTPUT)
 def clean(spark: SparkSession, args: Namespace) -> None:
     """Turn the raw corpus into the processed corpus."""
-    corpus.clean_corpus(spark, args.input, args.output, args.id_column, LINE_ENDS[args.line_end])
+    corpus.clean_corpus(spark, args.input, args.output, args.id_column)
 
 
 @commands(*CSV, KEYWORDS, OUTPUT)
 def label(spark: SparkSession, args: Namespace) -> None:
     """Keep the rows of the processed corpus that contain a keyword."""
     keywords = options.lexicon(spark, args).keywords
-    corpus.label_corpus(spark, args.input, keywords, args.output, args.id_column, LINE_ENDS[args.line_end])
+    corpus.label_corpus(spark, args.input, keywords, args.output, args.id_column)
 
 
 @commands(CRAWLS, WATCHLIST, KEYWORDS, OUTPUT, PER_ACCOUNT)

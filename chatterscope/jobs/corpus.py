@@ -64,27 +64,20 @@ def collect_corpus(
     return collected
 
 
-def clean_corpus(
-    spark: SparkSession, source: str, output: str, id_column: str | None = None, line_end: str = "\n"
-) -> dict[str, int]:
+def clean_corpus(spark: SparkSession, source: str, output: str, id_column: str | None = None) -> dict[str, int]:
     """Turn raw corpus CSV into processed corpus CSV. ``id_column`` names a column that precedes the usual five."""
     counts = RowCounts()
-    raw = counts.at("raw", read_csv(spark, source, corpus_schema(id_column), line_end))
+    raw = counts.at("raw", read_csv(spark, source, corpus_schema(id_column)))
     write_csv(counts.at("cleaned", corpus.clean(raw)), output)
     return counts.report()
 
 
 def label_corpus(
-    spark: SparkSession,
-    source: str,
-    keywords: Sequence[str],
-    output: str,
-    id_column: str | None = None,
-    line_end: str = "\n",
+    spark: SparkSession, source: str, keywords: Sequence[str], output: str, id_column: str | None = None
 ) -> dict[str, int]:
     """Turn processed corpus CSV into CSV of the rows that contain a keyword."""
     counts = RowCounts()
-    processed = counts.at("processed", read_csv(spark, source, corpus_schema(id_column), line_end))
+    processed = counts.at("processed", read_csv(spark, source, corpus_schema(id_column)))
     write_csv(counts.at("labelled", corpus.keep_labelled(processed, keywords)), output)
     return counts.report()
 

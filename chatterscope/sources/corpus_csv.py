@@ -39,8 +39,13 @@ def write_csv(rows: DataFrame, path: str, records_per_file: int = RECORDS_PER_FI
     rows.withColumns(flags).write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=records_per_file).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, line_end: str = "\n") -> DataFrame:
-    """Read CSV files. A header that differs from the schema, or a damaged record, fails the job."""
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read CSV files whose records end as the first header does, in LF or CRLF.
+
+    A header that differs from the schema, or a damaged record, fails the job.
+    """
+    header = spark.read.text(path, lineSep="\n").first()
+    line_end = "\r\n" if header and header.value.endswith("\r") else "\n"
     return spark.read.schema(schema).options(**_READING, lineSep=line_end).csv(path)
 
 

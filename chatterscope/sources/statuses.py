@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 STATUS_FIELDS = ("account", "created_at", "retweet", "hash_tags", "user_mentions", "tweet")
 
-_END = "chatterscope_end_of_body"
+_SEAL = "chatterscope_seal"
+# Any JSON value can be read as a string, so this schema fails only on bad syntax or on a body that is no object.
 _ENVELOPE = f"""
     syntax_error string,
-    documents array<struct<
-        full_text: string,
-        retweeted_status: struct<full_text: string>,
-        entities: struct<hashtags: array<struct<text: string>>, user_mentions: array<struct<screen_name: string>>>,
-        {_END}: boolean>>"""
+    documents array<struct<full_text: string, retweeted_status: string, entities: string, {_SEAL}: string>>"""
+_ORIGINAL = "full_text string"
+_ENTITIES = "hashtags array<struct<text: string>>, user_mentions array<struct<screen_name: string>>"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -28,20 +27,26 @@ def parse_fetches(fetches: DataFrame) -> DataFrame:
     """Add ``usable``, ``retweet``, ``hash_tags``, ``user_mentions`` and ``tweet`` to every fetch.
 
     A fetch is usable if its body is exactly one JSON object with a text. A retweet takes the original's text, but
-    keeps its own entities. ``body`` is kept only for the fetches that are not usable.
+    keeps its own entities. An original or a list of entities that has the wrong type counts as missing. ``body`` is
+    kept only for the fetches that are not usable.
     """
-    # from_json stops after the first value. Reading on to an end marker proves that nothing else follows the object.
-    wrapped = F.concat(F.lit('{"documents":['), "body", F.lit(f',{{"{_END}":true}}]}}'))
-    status, after_status = (F.get("envelope.documents", at) for at in (0, 1))
-    original = status["retweeted_status"]["full_text"]
+    # from_json stops after the first value, so the body is read between two seals. They hold its digest, which it
+    # cannot contain itself. If both come back with one object between them, that object was the whole body.
+    digest = F.sha1("body")
+    seal = F.concat(F.lit(f'{{"{_SEAL}":"'), digest, F.lit('"}'))
+    wrapped = F.concat(F.lit('{"documents":['), seal, F.lit(","), "body", F.lit(","), seal, F.lit("]}"))
+    before, status, after = (F.get("envelope.documents", at) for at in range(3))
+    original = F.from_json(status["retweeted_status"], _ORIGINAL)["full_text"]
+    entities = F.from_json(status["entities"], _ENTITIES)
     tweet = F.coalesce(original, status["full_text"])
-    usable = F.col("envelope.syntax_error").isNull() & after_status[_END].isNotNull() & tweet.isNotNull()
+    sealed = before[_SEAL].eqNullSafe(after[_SEAL]) & after[_SEAL].eqNullSafe(digest)
+    usable = F.col("envelope.syntax_error").isNull() & sealed & F.coalesce(status["full_text"], original).isNotNull()
     no_names = F.array().cast("array<string>")
     columns = {
         "usable": usable,
         "retweet": original.isNotNull(),
-        "hash_tags": F.coalesce(status["entities"]["hashtags"]["text"], no_names),
-        "user_mentions": F.coalesce(status["entities"]["user_mentions"]["screen_name"], no_names),
+        "hash_tags": F.array_compact(F.coalesce(entities["hashtags"]["text"], no_names)),
+        "user_mentions": F.array_compact(F.coalesce(entities["user_mentions"]["screen_name"], no_names)),
         "tweet": tweet,
         "body": F.when(~usable, F.col("body")),
     }

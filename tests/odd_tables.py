@@ -61,6 +61,11 @@ DAMAGED_BODIES = [
     "{'full_text': 'malware in single quotes'}",
     '{"full_text": null, "retweeted_status": {"full_text": null}}',
 ]
+MISLEADING_BODIES = [
+    '{"full_text": "malware with ill-typed entities", "entities": []}',
+    '{"full_text": "malware with an ill-typed original", "retweeted_status": false}',
+    '{"full_text": "malware one"}], "documents": [{"full_text": "malware two"}',
+]
 CSV_RECORDS = [
     "account,retweet,hash_tags,user_mentions,tweet",
     '"account",retweet,hash_tags,user_mentions,"tweet"',
@@ -120,7 +125,8 @@ def _statuses(draw):
         (draw.randrange(-20, 25) << 19, draw.choice(ACCOUNTS), at(HOUR - draw.randrange(5)), at(HOUR + fetch), body)
         for fetch, body in enumerate(draw.sample(bodies, len(bodies)))
     ]
-    return rows + rows[:10]
+    misleading = [(number + 1, "alba", at(HOUR), at(HOUR), body) for number, body in enumerate(MISLEADING_BODIES)]
+    return rows + rows[:10] + misleading
 
 
 def _snapshots(draw, entry):

@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 from chatterscope.jobs import corpus
 from chatterscope.sources.corpus_csv import corpus_schema, read_csv, write_csv
 from chatterscope.sources.schemas import CORPUS_COLUMNS
+from chatterscope.sources.statuses import parse_fetches
 from tests.support import at, table, tuples
 
 BLANKS = [None, "", " ", "\r", "\n"]
@@ -49,11 +50,29 @@ def test_cleaning_reads_files_with_windows_line_ends(spark, tmp_path):
     with open(tmp_path / "raw.csv", "w", newline="") as file:
         rows = [CORPUS_COLUMNS, ["a", True, ["b", "a", "b"], [], "X\n5%"]]
         csv.writer(file).writerows(rows)
-    counts = corpus.clean_corpus(spark, f"{tmp_path}/raw.csv", f"{tmp_path}/out", line_end="\r\n")
+    counts = corpus.clean_corpus(spark, f"{tmp_path}/raw.csv", f"{tmp_path}/out")
     assert counts == {"raw": 1, "cleaned": 1}
     assert tuples(read_csv(spark, f"{tmp_path}/out", corpus_schema())) == [("a", True, "a|b", "", "x 5 percent")]
     with pytest.raises(AnalysisException, match="already exists"):
-        corpus.clean_corpus(spark, f"{tmp_path}/raw.csv", f"{tmp_path}/out", line_end="\r\n")
+        corpus.clean_corpus(spark, f"{tmp_path}/raw.csv", f"{tmp_path}/out")
+
+
+def test_a_body_is_usable_if_it_is_one_object_with_a_text(spark):
+    usable = {
+        '{"full_text":"x","entities":[]}': ("x", False, []),
+        '{"full_text":"x","retweeted_status":false}': ("x", False, []),
+        '{"entities":{"hashtags":[1,[2]]},"full_text":"x"}': ("x", False, []),
+        '{"entities":{"user_mentions":7,"hashtags":[{"text":"t"}]},"full_text":"x"}': ("x", False, ["t"]),
+        '{"full_text":"é😀","retweeted_status":{"full_text":"\\u00e9\\/"}}': ("é/", True, []),
+    }
+    unusable = [
+        '{"full_text":"a"}],"documents":[{"full_text":"b"}',
+        '{"full_text":"a"}],"documents":[{},{"full_text":"b"},{}]}',
+        '{"full_text":"a"},{"chatterscope_seal":"forged"}]}',
+    ]
+    fetches = table(spark, "statuses", [(1, "alba", at(0), at(0), body) for body in [*usable, *unusable]])
+    parsed = parse_fetches(fetches.withColumn("raw", fetches.body)).where("usable")
+    assert {row[0]: row[1:] for row in tuples(parsed, "raw", "tweet", "retweet", "hash_tags")} == usable
 
 
 def test_collect_keeps_the_newest_and_sets_damaged_fetches_aside(spark, folder, crawl):
