@@ -16,7 +16,7 @@ from chatterscope.operators import corpus
 from chatterscope.sources import schemas
 from chatterscope.sources.corpus_csv import check_records, corpus_schema, read_csv, write_csv
 from chatterscope.sources.statuses import latest_statuses, parse_fetches, unusable_fetches
-from chatterscope.workspace import cached, stage, write_table
+from chatterscope.workspace import stage, temporary_folder, write_table
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +40,8 @@ class RowCounts:
 
 @contextmanager
 def _usable_statuses(fetches: DataFrame, output: str) -> Iterator[DataFrame]:
-    with cached(parse_fetches(fetches)) as parsed:
+    with temporary_folder(fetches.sparkSession, "fetches") as folder:
+        parsed = write_table(parse_fetches(fetches), folder, "usable")
         unusable_fetches(parsed).write.parquet(f"{output}/quarantine")
         yield latest_statuses(parsed)
 

@@ -21,11 +21,13 @@ def by_watched_accounts(rows: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 
 def collect(statuses: DataFrame, watchlist: DataFrame, per_account: int = TIMELINE_LIMIT) -> DataFrame:
-    """The newest statuses of each watched account, as ``status_id`` and the five raw corpus columns."""
-    watched = by_watched_accounts(statuses, watchlist)
-    newest = top_per_group(watched, [F.lower("account")], [F.desc("created_at"), F.desc("status_id")], per_account)
+    """The newest statuses of each watched account, as ``status_id`` and the five raw corpus columns.
+
+    Timelines are cut first, in every task before the shuffle, so a busy account is never gathered whole.
+    """
+    newest = top_per_group(statuses, [F.lower("account")], [F.desc("created_at"), F.desc("status_id")], per_account)
     lists = [write_name_list(F.col(name)).alias(name) for name in ("hash_tags", "user_mentions")]
-    return newest.select("status_id", "account", "retweet", *lists, "tweet")
+    return by_watched_accounts(newest, watchlist).select("status_id", "account", "retweet", *lists, "tweet")
 
 
 def clean(raw: DataFrame) -> DataFrame:

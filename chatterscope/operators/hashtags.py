@@ -48,19 +48,20 @@ def co_occurrence(posts: DataFrame) -> DataFrame:
     """The hashtags that share a post, with the number of such ``posts`` and their ``lift`` over chance.
 
     Posts are never paired with each other. Those with the same set of hashtags are counted together first, so a
-    million copies cost as much as one, and a large set is split by name over many tasks.
+    million copies cost as much as one, and a large set is spread over many tasks before its pairs are formed.
     """
     names = F.sort_array(F.array_distinct(hashtag_names(F.col("text"))))
     sets = stage(posts.groupBy(names.alias("names")).agg(F.count("*").alias("posts")), "hashtag-sets")
     all_posts = sets.select(F.sum("posts")).first()[0] or 0
-    singles = sets.select(F.explode("names").alias("name"), "posts").groupBy("name").sum("posts")
-    later_names = F.slice("names", F.col("position") + 2, F.size("names"))
+    singles = stage(sets.select(F.explode("names").alias("name"), "posts").groupBy("name").sum("posts"), "hashtags")
+    block = F.ceil(F.sqrt(F.size("names"))).cast("int")
+    later_names = F.slice("names", F.col("start") + F.col("position") + 1, F.size("names"))
     together = (
         sets.where(F.size("names") > 1)
-        .select("*", F.posexplode("names").alias("position", "name_a"))
-        .select("name_a", later_names.alias("later"), "posts")
-        .repartition("name_a", "later")
-        .select("name_a", F.explode("later").alias("name_b"), "posts")
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("names") - 1, block)))
+        .repartition("names", "start")
+        .select("*", F.posexplode(F.slice("names", F.col("start"), block)).alias("position", "name_a"))
+        .select("name_a", F.explode(later_names).alias("name_b"), "posts")
         .groupBy("name_a", "name_b")
         .agg(F.sum("posts").alias("posts"))
     )

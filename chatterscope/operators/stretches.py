@@ -22,7 +22,7 @@ from chatterscope.functions.matching import names_keyword
 from chatterscope.functions.text import post_terms, term_buckets
 from chatterscope.functions.windows import HOUR, SPAN, SlidingWindows, clip_spans
 from chatterscope.operators.kmeans import VectorSet, cache_vectors
-from chatterscope.operators.tfidf import idf_per_window
+from chatterscope.operators.tfidf import idf_per_window, term_counts
 from chatterscope.sources.lexicons import Lexicon
 from chatterscope.workspace import checkpoint, new_folder
 
@@ -71,6 +71,13 @@ class Stretch:
         weights[np.searchsorted(ends, end), bucket] = idf
         return dict(zip(ends, weights))
 
+    def weighted_terms(self, buckets: int) -> DataFrame:
+        """``tfidf`` per window, post and occupied bucket. Only the stretch's weights move, one array per window."""
+        weights = F.broadcast(self.per_window_table(self.idf_weights(buckets).items(), "idf array<double>"))
+        counts = self.windows.expand(term_counts(self.posts)).join(weights, "window_end")
+        tfidf = F.col("tf") * F.col("idf")[F.col("bucket")]
+        return counts.select("window_end", "post_id", "bucket", tfidf.alias("tfidf"))
+
     def each_window(self) -> Iterator[tuple[int, VectorSet]]:
         """The end and the cached vectors of each busy window. Every partition holds a share of every window."""
         if not self.busy_ends:

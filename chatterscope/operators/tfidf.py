@@ -72,13 +72,6 @@ def idf_per_window(documents: DataFrame, windows: SlidingWindows) -> DataFrame:
     )
 
 
-def apply_window_idf(documents: DataFrame, idf: DataFrame, windows: SlidingWindows) -> DataFrame:
-    """One row per window, document and occupied bucket, with ``tfidf`` under that window's weights."""
-    weights = idf.select("window_end", "bucket", "idf")
-    weighted = windows.expand(term_counts(documents)).join(weights, ["window_end", "bucket"])
-    return weighted.withColumn("tfidf", F.col("tf") * F.col("idf"))
-
-
 def apply_idf(documents: DataFrame, idf: IdfModel) -> DataFrame:
     """One row per document and occupied bucket, with ``tfidf`` under fixed weights. Works on streams too."""
     return term_counts(documents).withColumn("tfidf", F.col("tf") * _weight_literal(idf)[F.col("bucket")])

@@ -5,18 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatterscope.functions.text import DEFAULT_BUCKETS
 from chatterscope.functions.windows import SPAN, SlidingWindows
 from chatterscope.jobs.training import refresh_idf, save_idf
 from chatterscope.operators import terms, tfidf
 from chatterscope.operators.corpus import as_posts
 from chatterscope.operators.deliveries import time_slices
+from chatterscope.operators.stretches import gather, stretches, windowed_posts
 from chatterscope.sources.dataset import Dataset
 from chatterscope.sources.lexicons import Lexicon
 from chatterscope.sources.messages import decode_posts
 from chatterscope.sources.model_files import IdfStore
 from chatterscope.streaming.appenders import FrozenFeatures
 from chatterscope.streaming.replay import replay
-from chatterscope.workspace import new_folder, stage
+from chatterscope.workspace import new_folder, temporary_folder
 
 WINDOWS = SlidingWindows()
 BUCKET_COUNTS = (200, 500, 2_048, 16_384, 262_144)
@@ -49,9 +51,12 @@ def window_idf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sparse TF-IDF vector of every security post in each of its windows."""
-    documents = stage(_feed_documents(Dataset(spark, data_dir)), "documents")
-    idf = stage(tfidf.idf_per_window(documents, WINDOWS), "window-idf")
-    return tfidf.apply_window_idf(documents, idf, WINDOWS).select("window_end", "post_id", "bucket", "tfidf")
+    data = Dataset(spark, data_dir)
+    feed = decode_posts(data.table("messages"))
+    posts = windowed_posts(feed, WINDOWS.span("received_at"), data.lexicon(), DEFAULT_BUCKETS)
+    with temporary_folder(spark, "posts") as folder:
+        stored = write_table(posts.drop("text"), folder, "hour")
+        return gather(stretches(stored, WINDOWS), lambda stretch: stretch.weighted_terms(DEFAULT_BUCKETS))
 
 
 def corpus_idf_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,26 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from chatterscope.operators import ranking
+from chatterscope.functions.windows import SlidingWindows
+from chatterscope.operators import corpus, hashtags, ranking, stretches
 from chatterscope.operators.influence import mention_counts, page_rank
 from chatterscope.plans.catalog import QUERIES
 from chatterscope.session import overriding
+from chatterscope.sources.lexicons import Lexicon, watched_accounts
 from tests import brute_force
+from tests.odd_tables import MADE_UP
 from tests.support import assert_same, tuples
 
+DATASETS = [MADE_UP, "sf0.01"]
+
+# As on a large table: nothing is broadcast unasked, and a partition well above the others counts as skewed.
+AT_SCALE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @pytest.fixture
 def skewed(spark):
@@ -68,7 +81,43 @@ def test_page_rank_without_edges_is_even(spark):
 
 
 @pytest.mark.parametrize("name", ["post_clean", "keyword_filter", "hashed_term_counts"])
-def test_work_on_single_posts_needs_no_shuffle_no_python_and_no_other_columns(spark, odd_dir, name):
-    plan = plan_of(QUERIES[name](spark, odd_dir))
+def test_work_on_single_posts_needs_no_shuffle_no_python_and_no_other_columns(spark, data_dir, name):
+    plan = plan_of(QUERIES[name](spark, data_dir))
     assert "PushedFilters: [IsNotNull(payload)]" in plan
     assert not [word for word in ("Exchange", "Python", "account", "published_at") if word in plan]
+
+
+@pytest.fixture
+def lopsided(spark):
+    """Made-up statuses, 95% of them by one account and with one hashtag."""
+    with overriding(spark, AT_SCALE):
+        yield spark.range(0, 20_000, numPartitions=4).selectExpr(
+            "id AS status_id",
+            "if(id % 20 = 0, concat('user', id % 400), 'Busy') AS account",
+            "timestamp_seconds(id % 100) AS created_at",
+            "false AS retweet",
+            "array('a') AS hash_tags",
+            "array('b') AS user_mentions",
+            "concat('alert #', account, ' #z', id) AS tweet",
+        )
+
+
+def test_a_busy_account_is_cut_or_split_before_it_meets_the_watchlist(spark, lopsided):
+    watchlist = watched_accounts(spark.createDataFrame([("busy",), ("user20",)], "line_text string"))
+    collected = corpus.collect(lopsided, watchlist, per_account=2)
+    assert "Partial" in plan_of(collected).split("Range")[0].rpartition("Exchange")[2]
+    assert tuples(collected, "status_id") == [(19_220,), (19_620,), (19_899,), (19_999,)]
+    watched = corpus.by_watched_accounts(lopsided, watchlist)
+    assert watched.toArrow().num_rows == 19_050 and "skew=true" in plan_of(watched)
+
+
+def test_the_pairs_of_a_popular_hashtag_are_split(lopsided):
+    pairs = hashtags.co_occurrence(lopsided.withColumnRenamed("tweet", "text"))
+    assert pairs.toArrow().num_rows == 20_000 and "skew=true" in plan_of(pairs)
+
+
+def test_weighting_by_window_shuffles_no_posts(lopsided):
+    windows, feed = SlidingWindows(), lopsided.withColumnsRenamed({"tweet": "text", "status_id": "post_id"})
+    posts = stretches.windowed_posts(feed, windows.span("created_at"), Lexicon(("alert",)), 50)
+    (stretch,) = stretches.stretches(posts, windows)
+    assert "Exchange hashpartitioning" not in plan_of(stretch.weighted_terms(50))
