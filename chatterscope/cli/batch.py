@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from chatterscope.cli import options
 from chatterscope.cli.options import KEYWORDS, OUTPUT, WATCHLIST, WORDS, optional, required
+from chatterscope.functions.windows import utc_text
 from chatterscope.jobs import corpus, merges, relevance, training, trends
-from chatterscope.operators.corpus import TIMELINE_LIMIT, as_posts
-from chatterscope.operators.snapshots import NO_HASHTAGS, hashtag_page
+from chatterscope.jobs.history import REPORTS, History
+from chatterscope.operators.corpus import TIMELINE_LIMIT
+from chatterscope.operators.snapshots import NO_HASHTAGS, SLIDE, hashtag_page
 from chatterscope.operators.topics import REPORT_EMPTY
 from chatterscope.plans.catalog import QUERIES
+from chatterscope.sources.corpus_csv import read_corpus_texts
 from chatterscope.sources.dataset import read_table
 from chatterscope.sources.messages import decode_posts
 from chatterscope.sources.model_files import IdfStore
@@ -24,6 +27,7 @@ commands = options.Commands()
 MESSAGES = required("--input", "Parquet table of messages")
 CRAWLS = required("--input", "Parquet table of crawled statuses")
 CORPUS = required("--input", "Parquet table of raw corpus rows")
+TEXTS = required("--input", "the raw corpus: CSV files as collect writes them, or a Parquet table")
 JOB_FOLDER = required("--input", "folder that holds the job's results")
 PER_ACCOUNT = optional("--per-account", "newest statuses to keep per account", type=int, default=TIMELINE_LIMIT)
 PASSES = optional("--passes", "number of passes over the corpus", type=int, default=training.PRETRAINING_PASSES)
@@ -54,6 +58,26 @@ def latest_hashtags(spark: SparkSession, args: Namespace) -> None:
     print("\n".join(f"{line.place}. {line.item}" for line in lines) or NO_HASHTAGS)
 
 
+@commands(
+    JOB_FOLDER,
+    required("--kind", "which job stored them", choices=REPORTS),
+    optional("--report", "what to report", choices=sorted(set().union(*REPORTS.values())), default="recent"),
+    optional("--count", "number of recent snapshots", type=int, default=5),
+    optional("--slide", "seconds between the job's window ends", type=int, default=SLIDE),
+    optional("--output", "folder for the report as Parquet, in place of printing it"),
+)
+def history(spark: SparkSession, args: Namespace) -> None:
+    """Report on a live job's stored snapshots: the recent ones, gaps, hashtag streaks or representative lifetimes."""
+    report = History(spark, args.input, args.kind, args.slide).report(args.report, args.count)
+    if args.output:
+        report.write.parquet(args.output)
+        return
+    fields = utc_text("first_window_end"), utc_text("last_window_end"), "window_count", F.nullif("item", F.lit(""))
+    lines = report.orderBy(F.desc("last_window_end"), "item").select(F.concat_ws("\t", *fields, "entries"))
+    for (line,) in lines.toLocalIterator():
+        print(line)
+
+
 @commands(CRAWLS, OUTPUT)
 def flatten(spark: SparkSession, args: Namespace) -> None:
     """Flatten crawled status JSON into typed rows, and quarantine the unusable fetches."""
@@ -113,10 +137,10 @@ def merge_snapshots(spark: SparkSession, args: Namespace) -> None:
     merges.RekeyedSnapshots(spark, args.output).merge(read_table(spark, "cluster_snapshots", args.input))
 
 
-@commands(CORPUS, *WORDS, options.BUCKETS, OUTPUT)
+@commands(TEXTS, *WORDS, options.BUCKETS, OUTPUT)
 def fit_idf(spark: SparkSession, args: Namespace) -> None:
     """Fit inverse document frequencies on the corpus and save them."""
-    texts = as_posts(read_table(spark, "corpus_rows", args.input))
+    texts = read_corpus_texts(spark, args.input)
     training.save_idf(texts, options.lexicon(spark, args), IdfStore(spark, args.output), args.buckets)
 
 
@@ -127,10 +151,10 @@ def refresh_idf(spark: SparkSession, args: Namespace) -> None:
     training.refresh_idf(posts, options.lexicon(spark, args), IdfStore(spark, args.idf), args.load)
 
 
-@commands(CORPUS, *WORDS, *options.MODEL, PASSES, OUTPUT)
+@commands(TEXTS, *WORDS, *options.MODEL, PASSES, OUTPUT)
 def pretrain(spark: SparkSession, args: Namespace) -> None:
     """Train topics on the corpus and save them with their IDF."""
-    texts = as_posts(read_table(spark, "corpus_rows", args.input))
+    texts = read_corpus_texts(spark, args.input)
     start = options.start_model(spark, args)
     training.pretrain(texts, options.lexicon(spark, args), start, args.output, args.passes, options.update_rule(args))
 

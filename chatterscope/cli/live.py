@@ -20,12 +20,14 @@ from chatterscope.streaming.trending_clusters import TrendingClusters
 
 commands = options.Commands()
 
-WAIT = optional("--wait", "seconds by which messages may reach the job out of order", type=int, default=0)
-LOOKBACK = optional("--lookback", "micro-batches to search for an earlier delivery, in place of all", type=int)
+WAIT = optional("--wait", "seconds by which messages may reach the job out of order (default: one slide)", type=int)
 
 
 def _run(job: StreamJob, args: Namespace) -> None:
-    stream = stream_messages(job.spark, args.source, args.files_per_batch)
+    settings = dict(args.option or ())
+    if args.files_per_batch:
+        settings["maxFilesPerTrigger"] = args.files_per_batch
+    stream = stream_messages(job.spark, args.source, args.format, settings, args.records)
     if args.drain:
         job.drain(stream)
     else:
@@ -35,7 +37,7 @@ def _run(job: StreamJob, args: Namespace) -> None:
 @commands(*STREAM, *options.TRENDS, WAIT, optional("--output", "folder for the results, if not the checkpoint folder"))
 def trending_clusters(spark: SparkSession, args: Namespace) -> None:
     """Cluster the security posts of each sliding window, and store each cluster's representative."""
-    store = TrendStore(spark, args.output or args.checkpoint, args.per_window)
+    store = TrendStore(spark, args.output or args.checkpoint, args.per_window, anonymous=args.records == "bare")
     settings = options.trend_settings(spark, args)
     _run(TrendingClusters(spark, args.checkpoint, settings, store=store, wait_seconds=args.wait), args)
 
@@ -78,11 +80,11 @@ def score_topics(spark: SparkSession, args: Namespace) -> None:
     _run(appenders.TopicScoring(spark, args.checkpoint, options.lexicon(spark, args), topics), args)
 
 
-@commands(*STREAM, KEYWORDS, options.WATCHLIST, LOOKBACK)
+@commands(*STREAM, KEYWORDS, options.WATCHLIST)
 def alerts(spark: SparkSession, args: Namespace) -> None:
     """Raise an alert for each security message by a watched account."""
     keywords = options.lexicon(spark, args).keywords
-    _run(WatchlistAlerts(spark, args.checkpoint, keywords, options.watchlist(spark, args), args.lookback), args)
+    _run(WatchlistAlerts(spark, args.checkpoint, keywords, options.watchlist(spark, args)), args)
 
 
 @commands(*STREAM, *WINDOWS, KEYWORDS, WAIT)
@@ -105,7 +107,7 @@ def count_reach(spark: SparkSession, args: Namespace) -> None:
     _run(counts.WindowReach(spark, args.checkpoint, args.windows, args.wait), args)
 
 
-@commands(*STREAM, KEYWORDS, LOOKBACK)
+@commands(*STREAM, KEYWORDS)
 def count_published(spark: SparkSession, args: Namespace) -> None:
     """Count distinct messages per minute of publishing."""
-    _run(counts.PublishMinuteCounts(spark, args.checkpoint, options.lexicon(spark, args).keywords, args.lookback), args)
+    _run(counts.PublishMinuteCounts(spark, args.checkpoint, options.lexicon(spark, args).keywords), args)

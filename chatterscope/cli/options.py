@@ -12,6 +12,7 @@ from chatterscope.jobs.trends import TrendSettings
 from chatterscope.models import DECAY_UNITS, ClusterModel, UpdateRule
 from chatterscope.operators.kmeans import random_model
 from chatterscope.sources import lexicons
+from chatterscope.sources.messages import RECORD_SHAPES
 from chatterscope.sources.model_files import load_clusters, load_topics
 
 Option = tuple[str, dict]
@@ -55,6 +56,13 @@ def _minutes(text: str) -> float:
     return float(text)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise ArgumentTypeError("must have the form key=value")
+    return key, value
+
+
 OUTPUT = required("--output", "folder to write to")
 KEYWORDS = optional("--keywords", "text file with a keyword per line, in place of the built-in list")
 WORDS = (KEYWORDS, optional("--stopwords", "text file with a stop word per line, in place of the built-in list"))
@@ -66,7 +74,10 @@ WINDOWS = (
     required("--slide", "seconds between window ends", type=int),
 )
 STREAM = (
-    required("--source", "folder that receives Parquet files of messages"),
+    required("--source", "folder that receives files of messages, or a Kafka topic"),
+    optional("--format", "Spark's name for the kind of source", default="parquet"),
+    optional("--option", "an option of the source as key=value; may be repeated", type=_setting, action="append"),
+    optional("--records", "the shape of the source's records", choices=RECORD_SHAPES, default="messages"),
     required("--checkpoint", "folder for the job's progress and results; the job resumes from it if it exists"),
     required("--minutes", "how long to run; 0 means no end", type=_minutes),
     optional("--drain", "the feed has ended: process what is there, close all windows and stop", action="store_true"),

@@ -85,7 +85,3 @@ class SlidingWindows:
         """Repeat each row for every window of its span, adding ``window_end`` as a timestamp."""
         ends = F.explode(F.sequence("first_end", "last_end", F.lit(self.slide)))
         return rows.withColumn("window_end", ends).withColumn("window_end", F.timestamp_seconds("window_end"))
-
-    def grouping(self, timestamp: str) -> Column:
-        """The same windows as a key for a watermarked streaming aggregation."""
-        return F.window(timestamp, f"{self.length} seconds", f"{self.slide} seconds")

@@ -7,53 +7,65 @@ and a merge whose tasks failed is simply run again.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chatterscope.functions.text import clean_corpus_text
-from chatterscope.functions.windows import DAY, floor_seconds
 from chatterscope.operators import corpus, snapshots
 from chatterscope.operators.deliveries import first_deliveries
-from chatterscope.sources.keyed_table import KeyedTable, id_shard
+from chatterscope.sources.merge_table import MergeTable
 from chatterscope.sources.messages import decode_posts
 from chatterscope.sources.statuses import parse_fetches
 
 _CLUSTER_LIST = "array<struct<cluster_id:bigint,tweet:string>>"
 
 
-def _merge_and_count(
-    table: KeyedTable, receipts: KeyedTable, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], count: str
-) -> None:
-    """Merge rows into a table that also tells, per key, how many different rows it has ever been given.
+class CountedTable:
+    """A merge table that also tells, per key, how many different rows it has ever been given.
 
-    A count cannot be merged twice, so the ids of the rows are kept as a set in ``receipts`` and counted there.
+    A count cannot be merged twice, so the rows' identities are kept as a set beside the table and counted there.
+    ``identity`` declares the key columns and then the row's id, and ``rest`` the other columns. The ``count`` is
+    read as the last column but one.
     """
-    keys, shards = list(table.keys), table.touched(rows)
-    receipts.rewrite(shards, lambda known: known.unionByName(rows.select(known.columns)).distinct())
-    counts = receipts.read(shards).groupBy(keys).agg(F.count("*").alias(count))
-    table.rewrite(shards, lambda stored: reduce(stored.drop(count).unionByName(rows)).join(counts, keys))
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        identity: str,
+        rest: str,
+        reduce: Callable[[DataFrame], DataFrame],
+        count: str,
+    ):
+        self._rows = MergeTable(spark, f"{folder}/rows", f"{identity}, {rest}", reduce)
+        self._receipts = MergeTable(spark, f"{folder}/receipts", identity, lambda known: known.distinct())
+        self._identity, self._count = StructType.fromDDL(identity).names, count
+
+    def merge(self, rows: DataFrame) -> None:
+        self._receipts.merge(rows.select(self._identity))
+        self._rows.merge(rows)
+
+    def read(self) -> DataFrame:
+        rows, keys = self._rows.read(), self._identity[:-1]
+        counts = self._receipts.read().groupBy(keys).agg(F.count("*").alias(self._count))
+        return rows.join(counts, keys).select(*rows.columns[:-1], self._count, rows.columns[-1])
 
 
 class MessageArchive:
     """Each message once, from its first delivery, with the number of its deliveries and the time of the last."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema = (
-            "message_id bigint, post_id bigint, published_at timestamp, received_at timestamp, account string, "
-            "text string, deliveries bigint, last_received_at timestamp"
-        )
-        self.table = KeyedTable(spark, f"{folder}/messages", schema, ["message_id"], id_shard("message_id"))
-        self._receipts = replace(self.table, path=f"{folder}/receipts", schema="message_id bigint, post_id bigint")
-
-    def merge(self, messages: DataFrame) -> None:
         def reduce(posts: DataFrame) -> DataFrame:
             return first_deliveries(posts, F.max("last_received_at").alias("last_received_at"))
 
-        posts = decode_posts(messages).withColumn("last_received_at", F.col("received_at"))
-        _merge_and_count(self.table, self._receipts, posts, reduce, "deliveries")
+        rest = "published_at timestamp, received_at timestamp, account string, text string, last_received_at timestamp"
+        self.table = CountedTable(spark, folder, "message_id bigint, post_id bigint", rest, reduce, "deliveries")
+
+    def merge(self, messages: DataFrame) -> None:
+        self.table.merge(decode_posts(messages).withColumn("last_received_at", F.col("received_at")))
 
 
 class RekeyedSnapshots:
@@ -61,17 +73,14 @@ class RekeyedSnapshots:
 
     def __init__(self, spark: SparkSession, folder: str, slide: int = snapshots.SLIDE):
         ids = "run_id bigint, window_end timestamp, snapshot_id bigint"
-        schema = f"{ids}, stored_at timestamp, writes bigint, clusters {_CLUSTER_LIST}"
-        day = floor_seconds("window_end", DAY)
-        self.table = KeyedTable(spark, f"{folder}/snapshots", schema, snapshots.RUN_WINDOW, day)
-        self._receipts = replace(self.table, path=f"{folder}/receipts", schema=ids)
+        rest = f"stored_at timestamp, clusters {_CLUSTER_LIST}"
+        reduce = partial(snapshots.last_writes, entries="clusters")
+        self.table = CountedTable(spark, folder, ids, rest, reduce, "writes")
         self._slide = slide
 
     def merge(self, stamped: DataFrame) -> None:
         clusters = F.coalesce(F.col("clusters").cast(_CLUSTER_LIST), F.array())
-        rows = snapshots.with_window_end(stamped, self._slide).withColumn("clusters", clusters)
-        reduce = partial(snapshots.last_writes, entries="clusters")
-        _merge_and_count(self.table, self._receipts, rows, reduce, "writes")
+        self.table.merge(snapshots.with_window_end(stamped, self._slide).withColumn("clusters", clusters))
 
 
 class LabelledCorpus:
@@ -82,7 +91,7 @@ class LabelledCorpus:
             "status_id bigint, account string, retweet boolean, tweet string, contain_keywords boolean, "
             "first_fetched_at timestamp, last_fetched_at timestamp"
         )
-        self.table = KeyedTable(spark, folder, schema, ["status_id"], id_shard("status_id"))
+        self.table = MergeTable(spark, folder, schema, self._latest)
         self._keywords = keywords
 
     def merge(self, fetches: DataFrame) -> None:
@@ -94,8 +103,7 @@ class LabelledCorpus:
             F.col("fetched_at").alias("first_fetched_at"),
             F.col("fetched_at").alias("last_fetched_at"),
         )
-        labelled = corpus.label(cleaned, self._keywords)
-        self.table.rewrite(self.table.touched(fetches), lambda stored: self._latest(stored.unionByName(labelled)))
+        self.table.merge(corpus.label(cleaned, self._keywords))
 
     @staticmethod
     def _latest(versions: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import nullcontext
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterscope import files
@@ -16,10 +16,10 @@ from chatterscope.operators import topics
 from chatterscope.operators.deliveries import first_deliveries
 from chatterscope.operators.stretches import windowed_posts
 from chatterscope.operators.tracking import VERSION_COLUMNS, TrackedStretch, track
-from chatterscope.sources.keyed_table import window_table
 from chatterscope.sources.lexicons import Lexicon
 from chatterscope.sources.messages import decode_posts
 from chatterscope.sources.model_files import clusters_from_table, load_clusters, save_clusters
+from chatterscope.sources.result_tables import ShardedTable, WindowTable
 from chatterscope.workspace import cached, temporary_folder, write_table
 
 
@@ -46,22 +46,32 @@ class TrendSettings:
     def by_publish_time(self) -> bool:
         return self.publish_grace is not None
 
+    def span(self) -> dict[str, Column]:
+        """The windows that a post belongs to."""
+        if self.by_publish_time:
+            return self.windows.open_span("published_at", "received_at", self.publish_grace)
+        return self.windows.span("received_at")
+
     def windowed(self, posts: DataFrame) -> DataFrame:
         """Posts filtered, hashed and placed in their windows."""
-        if self.by_publish_time:
-            span = self.windows.open_span("published_at", "received_at", self.publish_grace)
-        else:
-            span = self.windows.span("received_at")
-        return windowed_posts(posts, span, self.lexicon, self.start.dimensions)
+        return windowed_posts(posts, self.span(), self.lexicon, self.start.dimensions)
 
 
 class TrendStore:
-    """A folder with a snapshot and a model version per window, and optionally every assignment."""
+    """A folder with a snapshot and a model version per window, and optionally every assignment.
+
+    An ``anonymous`` store is for posts without ids of their own; see ``topics.snapshots``.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, per_window: int = 5, keep_members: bool = False):
-        self.snapshots = window_table(spark, f"{folder}/snapshots", topics.SNAPSHOT_COLUMNS)
-        self.models = window_table(spark, f"{folder}/models", VERSION_COLUMNS)
-        self.members = window_table(spark, f"{folder}/members", "post_id bigint, cluster_id bigint, sq_dist double")
+    def __init__(
+        self, spark: SparkSession, folder: str, per_window: int = 5, keep_members: bool = False, anonymous: bool = False
+    ):
+        columns = f"matching_posts bigint, clusters {topics.representatives_type(anonymous)}"
+        assignment = "window_end timestamp, post_id bigint, cluster_id bigint, sq_dist double"
+        self.snapshots = WindowTable(spark, f"{folder}/snapshots", columns)
+        self.models = WindowTable(spark, f"{folder}/models", VERSION_COLUMNS)
+        self.members = ShardedTable(spark, f"{folder}/members", assignment, F.unix_seconds("window_end"))
+        self._anonymous = anonymous
         self._spark = spark
         self._start_path = f"{folder}/start_model"
         self._per_window = per_window
@@ -69,12 +79,13 @@ class TrendStore:
 
     def write(self, stretch: TrackedStretch) -> None:
         """Store the windows of a stretch, in place of whatever was stored for them before."""
-        self.models.replace_shards(stretch.versions())
+        self.models.replace(stretch.versions(), stretch.fits)
         members = stretch.members().select("window_end", "post_id", "cluster_id", "sq_dist", "text")
         with cached(members) if self._keep_members else nullcontext():
             if self._keep_members:
-                self.members.replace_shards(members.drop("text"), regroup=True)
-            self.snapshots.replace_small_shards(topics.snapshots(members, stretch.size_table(), self._per_window))
+                self.members.replace(members.drop("text"), regroup=True)
+            listed = topics.snapshots(members, stretch.size_table(), self._per_window, self._anonymous)
+            self.snapshots.replace(listed, stretch.sizes)
 
     def pin_start_model(self, model: ClusterModel) -> ClusterModel:
         """Save the start model on the first run. Later runs get the saved one back, whatever they offer."""
@@ -85,8 +96,8 @@ class TrendStore:
 
     def model_before(self, window_end: int) -> ClusterModel | None:
         """The newest version from strictly before a window, so that a window run again is learned only once."""
-        earlier = [end for end in self.models.shards() if end < window_end]
-        return clusters_from_table(self.models.read(earlier[-1:])) if earlier else None
+        earlier = self.models.read_last(before=window_end)
+        return clusters_from_table(earlier) if earlier.inputFiles() else None
 
     def representatives(self) -> DataFrame:
         """The stored snapshots with a row per window and representative."""

@@ -81,13 +81,26 @@ def publish_minute_counts(posts: DataFrame, grace: int = GRACE_SECONDS) -> DataF
     )
 
 
-def time_slices(rows: DataFrame, timestamp: str, count: int) -> list[DataFrame]:
-    """Cut a table into ``count`` successive periods of about equal size. Equal times stay together."""
+def time_cuts(rows: DataFrame, timestamp: str, count: int) -> list[int]:
+    """The epoch microseconds at which to cut a table into ``count`` successive periods of about equal size."""
     if count < 1:
         raise ValueError("there must be at least one slice")
     if count == 1:
-        return [rows]
-    shares = [at / count for at in range(1, count)]
-    quantiles = rows.select(F.percentile_approx(F.unix_micros(timestamp), shares, QUANTILE_ACCURACY)).first()[0]
-    reached = [F.col(timestamp) >= F.timestamp_micros(F.lit(cut)) for cut in quantiles or [0] * len(shares)]
+        return []
+    shares, accuracy = [at / count for at in range(1, count)], max(QUANTILE_ACCURACY, 10 * count)
+    return rows.select(F.percentile_approx(F.unix_micros(timestamp), shares, accuracy)).first()[0] or [0] * len(shares)
+
+
+def period_number(timestamp: str, cuts: Sequence[int], first: int = 0) -> Column:
+    """How many of the cuts a time has reached, by binary search."""
+    if not cuts:
+        return F.lit(first)
+    half = len(cuts) // 2
+    earlier = F.when(F.unix_micros(timestamp) < cuts[half], period_number(timestamp, cuts[:half], first))
+    return earlier.otherwise(period_number(timestamp, cuts[half + 1 :], first + half + 1))
+
+
+def time_slices(rows: DataFrame, timestamp: str, count: int) -> list[DataFrame]:
+    """Cut a table into ``count`` successive periods of about equal size. Equal times stay together."""
+    reached = [F.col(timestamp) >= F.timestamp_micros(F.lit(cut)) for cut in time_cuts(rows, timestamp, count)]
     return [rows.where(started & ~ended) for started, ended in zip([F.lit(True), *reached], [*reached, F.lit(False)])]

@@ -14,8 +14,6 @@ from chatterscope.operators.ranking import top_per_group
 from chatterscope.operators.tracking import TrackedStretch
 
 WINDOW_CLUSTER = ["window_end", "cluster_id"]
-REPRESENTATIVES = "array<struct<cluster_id:bigint,post_id:bigint,text:string,sq_dist:double>>"
-SNAPSHOT_COLUMNS = f"matching_posts bigint, clusters {REPRESENTATIVES}"
 
 # The wording of a window's report.
 REPORT_HEADING = "-------------------------\nWindow ending %s for the past %d seconds\n"
@@ -23,16 +21,25 @@ REPORT_EMPTY = "No clusters in this window."
 REPORT_INTRO = "Clusters in this window:"
 
 
-def snapshots(members: DataFrame, sizes: DataFrame, per_window: int) -> DataFrame:
-    """One row per window of ``sizes``, listing the representatives of its first ``per_window`` occupied clusters."""
-    entry = F.struct("cluster_id", "post_id", "text", "sq_dist")
+def representatives_type(anonymous: bool = False) -> str:
+    second = "members" if anonymous else "post_id"
+    return f"array<struct<cluster_id:bigint,{second}:bigint,text:string,sq_dist:double>>"
+
+
+def snapshots(members: DataFrame, sizes: DataFrame, per_window: int, anonymous: bool = False) -> DataFrame:
+    """One row per window of ``sizes``, listing the representatives of its first ``per_window`` occupied clusters.
+
+    Where posts are ``anonymous``, ties go to the first text, and the number of ``members`` is listed instead of an id.
+    """
+    entry = F.struct("cluster_id", "members" if anonymous else "post_id", "text", "sq_dist")
+    identity = ["text"] if anonymous else ["post_id", "text"]
     listed = (
-        representatives(members, WINDOW_CLUSTER, "post_id", "text")
+        representatives(members, WINDOW_CLUSTER, *identity)
         .groupBy("window_end")
         .agg(F.slice(F.sort_array(F.collect_list(entry)), 1, per_window).alias("clusters"))
     )
     return sizes.join(listed, "window_end", "left").withColumn(
-        "clusters", F.coalesce("clusters", F.array().cast(REPRESENTATIVES))
+        "clusters", F.coalesce("clusters", F.array().cast(representatives_type(anonymous)))
     )
 
 

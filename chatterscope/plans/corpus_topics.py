@@ -9,16 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from chatterscope.functions.text import DEFAULT_BUCKETS
 from chatterscope.functions.vectors import DenseSpace, TermSpace
 from chatterscope.functions.windows import SlidingWindows
+from chatterscope.jobs.corpus import collect_corpus
 from chatterscope.jobs.training import PRETRAINING_PASSES, fit_topics, pretrain
 from chatterscope.operators import cluster_quality, kmeans
 from chatterscope.operators.corpus import as_posts
 from chatterscope.operators.tfidf import densify, fit_idf, security_documents
 from chatterscope.operators.topics import window_shares
+from chatterscope.sources.corpus_csv import read_corpus_texts
 from chatterscope.sources.dataset import Dataset
 from chatterscope.sources.lexicons import Lexicon
-from chatterscope.sources.model_files import coordinates, load_topics, topic_centers
+from chatterscope.sources.model_files import IdfStore, coordinates, load_topics, topic_centers
 from chatterscope.streaming.appenders import TopicScoring, score_topics
-from chatterscope.streaming.replay import replay
 from chatterscope.workspace import new_folder, stage
 
 log = logging.getLogger(__name__)
@@ -62,13 +63,23 @@ def cluster_pretrain(spark: SparkSession, data_dir: str) -> DataFrame:
     return coordinates(topic_centers(spark, pretrained_folder(data, data.lexicon())))
 
 
+def crawl_to_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw crawls to a saved model, by way of the collected CSV files: a row per cluster and bucket, with its IDF."""
+    data, folder = Dataset(spark, data_dir), new_folder(spark, "crawl-to-model")
+    collect_corpus(data.table("statuses"), data.watchlist(), f"{folder}/raw")
+    pretrain(read_corpus_texts(spark, f"{folder}/raw/corpus"), data.lexicon(), data.start_model(), f"{folder}/topics")
+    weights = IdfStore(spark, f"{folder}/topics/idf").table()
+    model = coordinates(topic_centers(spark, f"{folder}/topics")).join(weights, "bucket")
+    return model.select("cluster_id", "bucket", "n", "df", "idf", "weight", "coordinate")
+
+
 def topic_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag each arriving security post with its nearest pre-trained topic."""
     data = Dataset(spark, data_dir)
     lexicon = data.lexicon()
     topics = load_topics(spark, pretrained_folder(data, lexicon))
     job = TopicScoring(spark, new_folder(spark, "scoring"), lexicon, topics)
-    replay(data.table("messages"), job)
+    job.catch_up(data.message_stream())
     return job.table()
 
 

@@ -34,7 +34,7 @@ def lexicon_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into a table of posts, decoding each payload as UTF-8 and surviving bad bytes."""
     job = Ingest(spark, new_folder(spark, "ingest"))
-    replay(Dataset(spark, data_dir).table("messages"), job)
+    job.catch_up(Dataset(spark, data_dir).message_stream())
     return job.posts().select("post_id", "received_at", "account", "text", "valid_utf8")
 
 
@@ -83,7 +83,7 @@ def approx_window_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate, live, the distinct accounts and hashtags of each sliding window."""
     job = WindowReach(spark, new_folder(spark, "reach"))
     replay(Dataset(spark, data_dir).table("messages"), job)
-    return job.table.read().drop("window_start")
+    return job.table.read()
 
 
 def event_time_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def event_time_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     job = PublishMinuteCounts(spark, new_folder(spark, "minute-counts"), data.keywords())
     replay(data.table("messages"), job)
-    return job.table.read().drop("batch_id")
+    return job.table.read()
 
 
 def watchlist_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,8 +25,8 @@ def trending_hashtags_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def hashtag_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals for every hashtag, kept in a stored table across restarts."""
     job = HashtagTotals(spark, new_folder(spark, "hashtag-totals"))
-    replay(Dataset(spark, data_dir).table("messages"), job)
-    return job.table.read().drop("batch_id")
+    job.catch_up(Dataset(spark, data_dir).message_stream())
+    return job.table.read()
 
 
 def hashtag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

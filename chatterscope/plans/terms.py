@@ -17,7 +17,6 @@ from chatterscope.sources.lexicons import Lexicon
 from chatterscope.sources.messages import decode_posts
 from chatterscope.sources.model_files import IdfStore
 from chatterscope.streaming.appenders import FrozenFeatures
-from chatterscope.streaming.replay import replay
 from chatterscope.workspace import new_folder, temporary_folder
 
 WINDOWS = SlidingWindows()
@@ -70,7 +69,7 @@ def frozen_tfidf_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     lexicon = data.lexicon()
     job = FrozenFeatures(spark, new_folder(spark, "features"), lexicon, _corpus_idf(data, lexicon).load())
-    replay(data.table("messages"), job)
+    job.catch_up(data.message_stream())
     return job.table()
 
 

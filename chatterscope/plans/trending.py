@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterscope.functions.text import DEFAULT_BUCKETS
+from chatterscope.jobs.history import REPORTS, History
 from chatterscope.jobs.trends import TrendSettings, TrendStore, backfill
 from chatterscope.models import MLLIB_RULE
 from chatterscope.operators.deliveries import GRACE_SECONDS
@@ -18,6 +20,7 @@ from chatterscope.plans.corpus_topics import pretrained_folder
 from chatterscope.sources.dataset import Dataset
 from chatterscope.sources.model_files import load_topics
 from chatterscope.streaming.adaptive_topics import AdaptiveTopics
+from chatterscope.streaming.hashtags import TrendingHashtags
 from chatterscope.streaming.replay import Replay, replay
 from chatterscope.streaming.trending_clusters import TrendingClusters
 from chatterscope.workspace import new_folder, temporary_folder
@@ -92,8 +95,8 @@ def trending_clusters_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     def stop(window_end, representatives) -> None:
         raise RuntimeError(_PLANNED_STOP)
 
-    with temporary_folder(spark, "inbox") as inbox:
-        feed = Replay(data.table("messages"), inbox, slices=3)
+    with temporary_folder(spark, "replay") as scratch:
+        feed = Replay(data.table("messages"), scratch, slices=3)
         feed.play_next(TrendingClusters(spark, folder, settings))
         try:
             feed.play_next(TrendingClusters(spark, folder, settings, handler=stop))
@@ -122,3 +125,17 @@ def window_report(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = snapshots.select("window_end", report_text(settings.windows.length).alias("report"))
     reports.orderBy("window_end").select("report").write.text(new_folder(spark, "reports"))
     return reports
+
+
+def run_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run both trending jobs, then report from their stores: the last snapshots, gaps, streaks and lifetimes."""
+    data = Dataset(spark, data_dir)
+    folders = {kind: new_folder(spark, kind) for kind in REPORTS}
+    replay(data.table("messages"), TrendingClusters(spark, folders["clusters"], standard_settings(data)))
+    replay(data.table("messages"), TrendingHashtags(spark, folders["hashtags"]))
+    reports = [
+        History(spark, folder, kind).report(name).select(F.lit(kind).alias("kind"), F.lit(name).alias("report"), "*")
+        for kind, folder in folders.items()
+        for name in REPORTS[kind]
+    ]
+    return reduce(DataFrame.unionByName, reports)

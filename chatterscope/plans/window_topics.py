@@ -34,7 +34,7 @@ def model_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved version of the online k-means model: a row per window, cluster and bucket."""
     models = TrendStore(spark, new_folder(spark, "history")).models
     for stretch in _tracked(Dataset(spark, data_dir)):
-        models.replace_shards(stretch.versions())
+        models.replace(stretch.versions(), stretch.fits)
     return coordinates(models.read(), "window_end")
 
 

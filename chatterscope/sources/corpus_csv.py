@@ -49,6 +49,16 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).options(**_READING, lineSep=line_end).csv(path)
 
 
+def read_corpus_texts(spark: SparkSession, path: str) -> DataFrame:
+    """The raw ``text`` of each row of a corpus. Files with ``.csv`` in their name are read as CSV, others as Parquet."""
+    names = (file.rpartition("/")[2] for file in spark.read.text(path).inputFiles())
+    if any(".csv" in name for name in names):
+        rows = read_csv(spark, path, corpus_schema())
+    else:
+        rows = spark.read.schema(corpus_schema()).parquet(path)
+    return rows.select(F.col("tweet").alias("text"))
+
+
 def stream_csv(spark: SparkSession, path: str, schema: str, files_per_batch: int) -> DataFrame:
     """Read CSV files as a stream, with the rules of ``read_csv``."""
     return (

@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatterscope.models import ClusterModel
 from chatterscope.sources import lexicons, schemas
+from chatterscope.sources.messages import stream_messages
 from chatterscope.sources.model_files import clusters_from_table
 
+_MICRO_BATCH_BYTES = 16 * 2**30
+
 
 def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Parquet files under the declared schema of the named input table."""
@@ -29,6 +32,12 @@ class Dataset:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, name, self._path(name))
 
+    def message_stream(self) -> DataFrame:
+        """The messages as a stream in no particular order, read where they lie."""
+        # As a pattern, the path may also name a single file.
+        pattern = f"{self.folder}/{{messages.parquet}}"
+        return stream_messages(self.spark, pattern, options={"maxBytesPerTrigger": _MICRO_BATCH_BYTES})
+
     def keywords(self) -> tuple[str, ...]:
         return lexicons.word_list(self.table("keywords"))
 

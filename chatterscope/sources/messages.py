@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,13 +12,8 @@ from chatterscope.sources import schemas
 
 _OFFSET_BITS = 48
 
-
-def stream_messages(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow a folder into which a receiver drops Parquet files of messages, in order of arrival."""
-    reader = spark.readStream.schema(schemas.MESSAGES)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+# The sources that are told their schema. Connectors declare their own.
+_FILE_FORMATS = ("parquet", "orc", "json", "csv", "avro")
 
 
 def from_broker(records: DataFrame) -> DataFrame:
@@ -36,6 +33,45 @@ def from_broker(records: DataFrame) -> DataFrame:
     )
 
 
+def from_bare(records: DataFrame) -> DataFrame:
+    """Messages from records of just ``payload`` and ``received_at``. Equal records share an id, and each is a post."""
+    made_up_id = F.xxhash64("payload", "received_at")
+    return records.select(
+        made_up_id.alias("post_id"),
+        made_up_id.alias("message_id"),
+        F.col("received_at").alias("published_at"),
+        "received_at",
+        F.lit(None).cast("string").alias("account"),
+        "payload",
+    )
+
+
+# The shapes in which messages may arrive, each with its schema and its conversion.
+RECORD_SHAPES = {
+    "messages": (schemas.MESSAGES, lambda messages: messages),
+    "broker": ("partition int, offset bigint, timestamp timestamp, value binary", from_broker),
+    "bare": ("payload binary, received_at timestamp", from_bare),
+}
+
+
+def stream_messages(
+    spark: SparkSession,
+    source: str,
+    source_format: str = "parquet",
+    options: Mapping[str, str | int] | None = None,
+    records: str = "messages",
+) -> DataFrame:
+    """Follow any streaming source of Spark's, whose ``records`` have one of the ``RECORD_SHAPES``.
+
+    ``source`` is a folder of files or, for Kafka, a topic.
+    """
+    schema, convert = RECORD_SHAPES[records]
+    reader = spark.readStream.format(source_format).options(**(options or {}))
+    if source_format == "kafka":
+        return convert(reader.option("subscribe", source).load())
+    return convert((reader.schema(schema) if source_format in _FILE_FORMATS else reader).load(source))
+
+
 def decode_posts(messages: DataFrame) -> DataFrame:
     """The deliveries that have a payload, with ``text`` in place of it. Each of them is a *post*."""
     payload = F.col("payload")

@@ -10,9 +10,9 @@ from chatterscope.functions.windows import MINUTE, SlidingWindows
 from chatterscope.models import MAX_COORDINATES
 from chatterscope.operators.adaptive import UNASSIGNED, AdaptiveRule, Topic, describe_topics, learn_window, window_space
 from chatterscope.operators.stretches import Stretch, stretches, windowed_posts
-from chatterscope.sources.keyed_table import window_table
 from chatterscope.sources.lexicons import Lexicon
 from chatterscope.sources.messages import decode_posts
+from chatterscope.sources.result_tables import WindowTable
 from chatterscope.streaming.closed_windows import ClosedWindowJob
 
 _STATE = "topic_id bigint, status string, merged_into bigint, weight double, profile array<double>, next_id bigint"
@@ -33,11 +33,11 @@ class AdaptiveTopics(ClosedWindowJob):
         folder: str,
         lexicon: Lexicon,
         windows: SlidingWindows = SlidingWindows(MINUTE, MINUTE),
-        wait_seconds: int = 0,
+        wait_seconds: int | None = None,
         rule: AdaptiveRule = AdaptiveRule(),
     ):
         super().__init__(spark, folder, windows, wait_seconds)
-        self._table = window_table(spark, f"{folder}/topics", f"{_STATE}, {_DESCRIPTION}")
+        self._table = WindowTable(spark, f"{folder}/topics", f"{_STATE}, {_DESCRIPTION}")
         self._lexicon = lexicon
         self._rule = rule
 
@@ -73,4 +73,4 @@ class AdaptiveTopics(ClosedWindowJob):
 
         described = describe_topics(self.windows.expand(stretch.posts), history, self._rule)
         every_topic = stretch.per_window_table(states, _STATE).join(described, ["window_end", "topic_id"], "full")
-        self._table.replace_small_shards(every_topic.fillna({"members": 0, "status": UNASSIGNED}))
+        self._table.replace(every_topic.fillna({"members": 0, "status": UNASSIGNED}))

@@ -10,8 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from chatterscope.functions.matching import named_keywords, names_keyword
 from chatterscope.operators.corpus import by_watched_accounts
-from chatterscope.sources.keyed_table import batch_table, with_batch_id
 from chatterscope.sources.messages import decode_posts
+from chatterscope.sources.result_tables import batch_table, with_batch_id
 from chatterscope.streaming.job import StreamJob
 from chatterscope.streaming.ledger import DeliveryLedger
 
@@ -19,20 +19,13 @@ from chatterscope.streaming.ledger import DeliveryLedger
 class WatchlistAlerts(StreamJob):
     """Appends one alert per message whose first delivery names a keyword and comes from a watched account."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        keywords: Sequence[str],
-        watchlist: DataFrame,
-        lookback_batches: int | None = None,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, keywords: Sequence[str], watchlist: DataFrame):
         super().__init__(spark, folder)
         columns = "message_id bigint, post_id bigint, received_at timestamp, account string, text string, found string"
         self.table = batch_table(spark, f"{folder}/table", columns)
         self._keywords = keywords
         self._watchlist = watchlist
-        self._ledger = DeliveryLedger(spark, f"{folder}/delivered", lookback_batches)
+        self._ledger = DeliveryLedger(spark, f"{folder}/delivered")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return decode_posts(stream).drop("published_at").writeStream.foreachBatch(self._on_batch)
@@ -43,4 +36,4 @@ class WatchlistAlerts(StreamJob):
         slim = posts.withColumn("text", F.when(names_keyword(text, self._keywords), text))
         alerts = by_watched_accounts(self._ledger.admit(slim, batch_id).where(text.isNotNull()), self._watchlist)
         found = F.array_join(named_keywords(text, self._keywords), "|")
-        self.table.replace_shards(with_batch_id(alerts.withColumn("found", found), batch_id))
+        self.table.replace(with_batch_id(alerts.withColumn("found", found), batch_id))

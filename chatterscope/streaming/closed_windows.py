@@ -1,41 +1,51 @@
 """Streaming jobs that need each sliding window whole, and in time order.
 
-A watermarked aggregation would keep every post in the state store once per window, would let only matching posts
-advance time, and would never release the last windows of a feed that ends. Here each micro-batch is prepared once and
-parked as Parquet. When the newest arrival time passes a window's end, the parked rows of that window are handed over
-as an ordinary DataFrame.
+A watermark would drop late rows without a trace, would follow a single wrong stamp into the future, and would never
+release the last windows of a feed that ends. Here each micro-batch is prepared once and parked as Parquet. When the
+feed's arrival time has passed a window's end, the parked rows of that window are handed over as an ordinary DataFrame.
 """
 
 from __future__ import annotations
 
 import json
+import logging
+import time
 import uuid
 from abc import abstractmethod
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from chatterscope import files
 from chatterscope.functions.windows import SlidingWindows, clip_spans
+from chatterscope.sources import schemas
+from chatterscope.sources.result_tables import batch_table, with_batch_id
 from chatterscope.streaming.job import StreamJob
 
+log = logging.getLogger(__name__)
+
 _LONG_AGO = -(2**53)
 
+# The share of a micro-batch that counts for the clock. The messages with the newest stamps do not.
+_TRUSTED_SHARE = 0.9
+
 
 @dataclass(frozen=True)
 class Progress:
     """How far a job has come, in epoch seconds.
 
-    ``batch_id`` is the last micro-batch taken in, ``clock`` the newest arrival seen and ``next_end`` the first window
-    that is still open. ``parked`` maps each parked micro-batch to the last window that may need it.
+    ``batch_id`` is the last micro-batch taken in and ``median`` its middle arrival. ``clock`` is the arrival time that
+    the feed has reached, and ``next_end`` the first window that is still open. ``parked`` maps each parked micro-batch
+    to the last window that may need it.
     """
 
     length: int
     slide: int
     step: int = 0
     batch_id: int = -1
+    median: int = _LONG_AGO
     clock: int = _LONG_AGO
     next_end: int = _LONG_AGO
     parked: dict[str, int] = field(default_factory=dict)
@@ -45,6 +55,9 @@ class Progress:
 class ClosedWindowJob(StreamJob):
     """Calls ``emit`` with the rows of the windows that have closed, ``wait_seconds`` of arrival time after their end.
 
+    The wait is one slide unless given. A post that comes after one of its windows has closed still joins the others,
+    and is written to ``late_posts`` with its number of ``missed_windows``.
+
     Progress is saved after ``emit``, so a crash repeats windows and never skips one; ``emit`` must be idempotent.
     """
 
@@ -53,11 +66,16 @@ class ClosedWindowJob(StreamJob):
     partition_by: tuple[str, ...] = ()
 
     def __init__(
-        self, spark: SparkSession, folder: str, windows: SlidingWindows = SlidingWindows(), wait_seconds: int = 0
+        self,
+        spark: SparkSession,
+        folder: str,
+        windows: SlidingWindows = SlidingWindows(),
+        wait_seconds: int | None = None,
     ):
         super().__init__(spark, folder)
         self.windows = windows
-        self._wait_seconds = wait_seconds
+        self.wait_seconds = windows.slide if wait_seconds is None else wait_seconds
+        self.late_posts = batch_table(spark, f"{folder}/late_posts", f"{schemas.MESSAGES}, missed_windows int")
         self._own = files.OwnPaths(spark)
         self._draining = False
         self._progress = self._load_progress()
@@ -70,6 +88,10 @@ class ClosedWindowJob(StreamJob):
     def emit(self, rows: DataFrame, first_end: int) -> None:
         """Store the windows that the spans of ``rows`` name. All windows before ``first_end`` are stored already."""
 
+    def first_joinable(self) -> Column:
+        """The end of the first window that a message of the current micro-batch can still join."""
+        return F.lit(self._progress.next_end)
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self._on_batch)
 
@@ -86,9 +108,20 @@ class ClosedWindowJob(StreamJob):
         progress = self._progress
         if batch_id <= progress.batch_id:
             return
-        last_end = self.windows.span(self.time_column)["last_end"]
-        clock, reach = messages.select(F.max(F.unix_seconds("received_at")), F.max(last_end)).first()
-        if clock is None:
+        span = self.windows.span(self.time_column)
+        behind = F.least(self.first_joinable() - span["first_end"], F.lit(self.windows.length))
+        is_late = F.col("payload").isNotNull() & (behind > 0)
+        arrivals = messages.agg(
+            F.count("received_at").alias("stamped"),
+            F.percentile_approx(F.unix_seconds("received_at"), [0.5, _TRUSTED_SHARE]).alias("stamps"),
+            F.max(span["last_end"]).alias("reach"),
+            F.count_if(is_late).alias("late"),
+        ).first()
+        if arrivals.late:
+            late = messages.where(is_late).withColumn("missed_windows", (behind / self.windows.slide).cast("int"))
+            self.late_posts.replace(with_batch_id(late, batch_id))
+            log.warning("%d posts of batch %d missed a window; see %s", arrivals.late, batch_id, self.late_posts.path)
+        if not arrivals.stamped or arrivals.reach is None:
             return
         # Every attempt writes to a folder of its own, which counts only once the saved progress names it.
         name = f"batch={batch_id}-{uuid.uuid4().hex}"
@@ -97,8 +130,9 @@ class ClosedWindowJob(StreamJob):
         progress = replace(
             progress,
             batch_id=batch_id,
-            clock=max(progress.clock, clock),
-            parked={**progress.parked, name: reach},
+            median=arrivals.stamps[0],
+            clock=self._advanced_clock(arrivals),
+            parked={**progress.parked, name: arrivals.reach},
             schema=rows.schema.toDDL(),
         )
         if self._draining:
@@ -106,11 +140,21 @@ class ClosedWindowJob(StreamJob):
         else:
             self._close(progress, include_open=False)
 
+    def _advanced_clock(self, arrivals: Row) -> int:
+        """The clock moves as far as most of a micro-batch confirms, a little further on trust, and never past now.
+
+        A lone message needs the batch before to confirm it. So a wrong stamp only waits for its own windows.
+        """
+        median, newest = arrivals.stamps
+        confirmed = max(self._progress.clock, median if arrivals.stamped > 1 else min(median, self._progress.median))
+        plausible = confirmed < newest <= confirmed + self.windows.length + self.wait_seconds
+        return min(newest if plausible else confirmed, int(time.time()))
+
     def _close(self, progress: Progress, include_open: bool) -> None:
         if not progress.parked:
             return
         slide = self.windows.slide
-        last_closed = (progress.clock - self._wait_seconds) // slide * slide
+        last_closed = (progress.clock - self.wait_seconds) // slide * slide
         last_emitted = max(progress.parked.values()) if include_open else last_closed
         if progress.next_end <= last_emitted:
             reader = self.spark.read.schema(progress.schema).option("basePath", self._parked_path(""))

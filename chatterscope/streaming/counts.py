@@ -2,107 +2,86 @@
 
 from __future__ import annotations
 
-from abc import abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from chatterscope.functions.entities import hashtag_names
 from chatterscope.functions.matching import named_keywords, names_keyword
-from chatterscope.functions.windows import DAY, SPAN, SlidingWindows, floor_seconds
+from chatterscope.functions.windows import SPAN, SlidingWindows
 from chatterscope.operators.deliveries import publish_minute_counts
-from chatterscope.sources.keyed_table import KeyedTable, window_table
+from chatterscope.sources.merge_table import MergeTable
 from chatterscope.sources.messages import decode_posts
+from chatterscope.sources.result_tables import WindowTable
 from chatterscope.streaming.closed_windows import ClosedWindowJob
 from chatterscope.streaming.job import StreamJob
 from chatterscope.streaming.ledger import DeliveryLedger
 
-# A distinct-count sketch has two to this power of registers: 8 KB in the state store, and a standard error of 0.8%.
+# A distinct-count sketch has two to this power of registers: 8 KB, and a standard error of 0.8%.
 SKETCH_BITS = 14
 
-_MAX_STATE_PARTITIONS = 32
 
-
-class WatermarkedCounts(StreamJob):
-    """An aggregation with one row of state per open window. Every micro-batch upserts the windows that it changed.
-
-    A window's state is dropped once arrival time is ``wait_seconds`` past its end.
-    """
-
-    columns: str
-
-    def __init__(
-        self, spark: SparkSession, folder: str, windows: SlidingWindows = SlidingWindows(), wait_seconds: int = 0
-    ):
-        super().__init__(spark, folder)
-        schema = f"window_end timestamp, window_start timestamp, {self.columns}"
-        self.table = KeyedTable(spark, f"{folder}/table", schema, ["window_end"], floor_seconds("window_end", DAY))
-        self._windows = windows
-        self._wait_seconds = wait_seconds
-
-    @abstractmethod
-    def aggregate(self, posts: DataFrame) -> DataFrame:
-        """The counts, from ``self.per_window``."""
-
-    def query_settings(self) -> dict[str, str]:
-        # Every state partition costs files in every micro-batch, and a few open windows have no use for thousands.
-        partitions = min(self.spark.sparkContext.defaultParallelism, _MAX_STATE_PARTITIONS)
-        return {
-            "spark.sql.shuffle.partitions": str(partitions),
-            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-        }
-
-    def per_window(self, rows: DataFrame) -> GroupedData:
-        return rows.groupBy(self._windows.grouping("received_at"))
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        counts = self.aggregate(decode_posts(stream).withWatermark("received_at", f"{self._wait_seconds} seconds"))
-        rows = counts.withColumns({"window_end": F.col("window.end"), "window_start": F.col("window.start")})
-        changes = rows.drop("window").writeStream.outputMode("update")
-        return changes.foreachBatch(lambda batch, _: self.table.upsert(batch))
-
-
-class PostCounts(WatermarkedCounts):
+class PostCounts(ClosedWindowJob):
     """All posts and security posts per sliding window."""
 
-    columns = "posts bigint, matching_posts bigint"
-
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
         keywords: Sequence[str],
         windows: SlidingWindows = SlidingWindows(),
-        wait_seconds: int = 0,
+        wait_seconds: int | None = None,
     ):
         super().__init__(spark, folder, windows, wait_seconds)
+        columns = "window_start timestamp, posts bigint, matching_posts bigint"
+        self.table = WindowTable(spark, f"{folder}/table", columns)
         self._keywords = keywords
 
-    def aggregate(self, posts: DataFrame) -> DataFrame:
-        flagged = posts.withColumn("matching", names_keyword(F.col("text"), self._keywords))
-        return self.per_window(flagged).agg(F.count("*").alias("posts"), F.count_if("matching").alias("matching_posts"))
+    def prepare(self, messages: DataFrame, batch_id: int) -> DataFrame:
+        columns = {**self.windows.span("received_at"), "matching": names_keyword(F.col("text"), self._keywords)}
+        per_span = decode_posts(messages).withColumns(columns).groupBy(*SPAN)
+        return per_span.agg(F.count("*").alias("posts"), F.count_if("matching").alias("matching_posts"))
+
+    def emit(self, rows: DataFrame, first_end: int) -> None:
+        start = F.timestamp_seconds(F.unix_seconds("window_end") - self.windows.length)
+        totals = [F.sum(name).alias(name) for name in ("posts", "matching_posts")]
+        self.table.replace(self.windows.expand(rows).groupBy("window_end").agg(start.alias("window_start"), *totals))
 
 
-class WindowReach(WatermarkedCounts):
-    """Estimated numbers of distinct accounts and hashtags per sliding window, in state of a fixed size."""
+class WindowReach(ClosedWindowJob):
+    """Estimated numbers of distinct accounts and hashtags per sliding window, from sketches of a fixed size."""
 
-    columns = "posts bigint, accounts bigint, hashtags bigint"
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        windows: SlidingWindows = SlidingWindows(),
+        wait_seconds: int | None = None,
+    ):
+        super().__init__(spark, folder, windows, wait_seconds)
+        self.table = WindowTable(spark, f"{folder}/table", "posts bigint, accounts bigint, hashtags bigint")
 
-    def aggregate(self, posts: DataFrame) -> DataFrame:
-        def distinct(value: Column) -> Column:
+    def prepare(self, messages: DataFrame, batch_id: int) -> DataFrame:
+        def sketch(value: Column) -> Column:
             # The sketch skips empty strings, so it is given their hashes.
-            return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS))
+            return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)
 
+        posts = decode_posts(messages).withColumns(self.windows.span("received_at"))
         tagged = posts.select("*", F.posexplode_outer(hashtag_names(F.col("text"))).alias("position", "name"))
         once_per_post = F.coalesce("position", F.lit(0)) == 0
-        return self.per_window(tagged).agg(
+        return tagged.groupBy(*SPAN).agg(
             F.count_if(once_per_post).alias("posts"),
-            distinct(F.when(once_per_post, F.lower("account"))).alias("accounts"),
-            distinct(F.col("name")).alias("hashtags"),
+            sketch(F.when(once_per_post, F.lower("account"))).alias("accounts"),
+            sketch(F.col("name")).alias("hashtags"),
         )
 
+    def emit(self, rows: DataFrame, first_end: int) -> None:
+        estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("accounts", "hashtags")]
+        per_window = self.windows.expand(rows).groupBy("window_end")
+        self.table.replace(per_window.agg(F.sum("posts").alias("posts"), *estimates))
+
 
 class KeywordCounts(ClosedWindowJob):
     """Per sliding window and keyword, the posts that name it and the exact number of their accounts."""
@@ -113,10 +92,10 @@ class KeywordCounts(ClosedWindowJob):
         folder: str,
         keywords: Sequence[str],
         windows: SlidingWindows = SlidingWindows(),
-        wait_seconds: int = 0,
+        wait_seconds: int | None = None,
     ):
         super().__init__(spark, folder, windows, wait_seconds)
-        self.table = window_table(spark, f"{folder}/table", "keyword string, posts bigint, accounts bigint")
+        self.table = WindowTable(spark, f"{folder}/table", "keyword string, posts bigint, accounts bigint")
         self._keywords = keywords
 
     def prepare(self, messages: DataFrame, batch_id: int) -> DataFrame:
@@ -131,7 +110,7 @@ class KeywordCounts(ClosedWindowJob):
     def emit(self, rows: DataFrame, first_end: int) -> None:
         per_keyword = self.windows.expand(rows).groupBy("window_end", "keyword")
         counts = per_keyword.agg(F.sum("count").alias("posts"), F.count_distinct("account").alias("accounts"))
-        self.table.replace_small_shards(counts)
+        self.table.replace(counts)
 
 
 class PublishMinuteCounts(StreamJob):
@@ -139,12 +118,12 @@ class PublishMinuteCounts(StreamJob):
 
     _COUNTS = ("message_count", "matching_count", "late_count")
 
-    def __init__(self, spark: SparkSession, folder: str, keywords: Sequence[str], lookback_batches: int | None = None):
+    def __init__(self, spark: SparkSession, folder: str, keywords: Sequence[str]):
         super().__init__(spark, folder)
-        schema = f"minute_start timestamp, {', '.join(f'{name} bigint' for name in self._COUNTS)}, batch_id bigint"
-        self.table = KeyedTable(spark, f"{folder}/table", schema, ["minute_start"], floor_seconds("minute_start", DAY))
+        schema = f"minute_start timestamp, {', '.join(f'{name} bigint' for name in self._COUNTS)}"
+        self.table = MergeTable(spark, f"{folder}/table", schema, self._add_up)
         self._keywords = keywords
-        self._ledger = DeliveryLedger(spark, f"{folder}/delivered", lookback_batches)
+        self._ledger = DeliveryLedger(spark, f"{folder}/delivered")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self._on_batch)
@@ -152,4 +131,7 @@ class PublishMinuteCounts(StreamJob):
     def _on_batch(self, messages: DataFrame, batch_id: int) -> None:
         posts = decode_posts(messages).withColumn("matching", names_keyword(F.col("text"), self._keywords))
         increments = publish_minute_counts(self._ledger.admit(posts.drop("text", "account"), batch_id))
-        self.table.accumulate(increments, batch_id, [F.sum(name).alias(name) for name in self._COUNTS])
+        self.table.merge(increments, batch_id)
+
+    def _add_up(self, increments: DataFrame) -> DataFrame:
+        return increments.groupBy("minute_start").agg(*(F.sum(name).alias(name) for name in self._COUNTS))

@@ -9,15 +9,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from chatterscope.functions.windows import SlidingWindows
 from chatterscope.operators import hashtags
 from chatterscope.sources import schemas
-from chatterscope.sources.keyed_table import KeyedTable, window_table
+from chatterscope.sources.merge_table import MergeTable
 from chatterscope.sources.messages import decode_posts
+from chatterscope.sources.result_tables import WindowTable
 from chatterscope.streaming.closed_windows import ClosedWindowJob
 from chatterscope.streaming.job import StreamJob
 
 
-def hashtag_snapshots(spark: SparkSession, folder: str) -> KeyedTable:
+def hashtag_snapshots(spark: SparkSession, folder: str) -> WindowTable:
     """The snapshots that a ``TrendingHashtags`` job keeps in its folder."""
-    return window_table(spark, f"{folder}/snapshots", f"hashtags {schemas.HASHTAG_LIST}")
+    return WindowTable(spark, f"{folder}/snapshots", f"hashtags {schemas.HASHTAG_LIST}")
 
 
 class TrendingHashtags(ClosedWindowJob):
@@ -28,7 +29,7 @@ class TrendingHashtags(ClosedWindowJob):
         spark: SparkSession,
         folder: str,
         windows: SlidingWindows = SlidingWindows(),
-        wait_seconds: int = 0,
+        wait_seconds: int | None = None,
         count: int = 10,
     ):
         super().__init__(spark, folder, windows, wait_seconds)
@@ -39,7 +40,7 @@ class TrendingHashtags(ClosedWindowJob):
         return hashtags.counts_per_span(decode_posts(messages), self.windows)
 
     def emit(self, rows: DataFrame, first_end: int) -> None:
-        self.table.replace_small_shards(hashtags.trending(rows, self.windows, self._count))
+        self.table.replace(hashtags.trending(rows, self.windows, self._count))
 
 
 class HashtagTotals(StreamJob):
@@ -47,16 +48,16 @@ class HashtagTotals(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = (
-            "name string, occurrences bigint, posts bigint, first_seen timestamp, last_seen timestamp, batch_id bigint"
-        )
-        # The hashtags of any micro-batch would touch every shard, so there is just one, written by many tasks.
-        self.table = KeyedTable(spark, f"{folder}/table", schema, ["name"], F.lit(0))
+        schema = "name string, occurrences bigint, posts bigint, first_seen timestamp, last_seen timestamp"
+        self.table = MergeTable(spark, f"{folder}/table", schema, self._add_up)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return decode_posts(stream).select("received_at", "text").writeStream.foreachBatch(self._on_batch)
 
     def _on_batch(self, posts: DataFrame, batch_id: int) -> None:
+        self.table.merge(hashtags.totals(posts), batch_id)
+
+    @staticmethod
+    def _add_up(partial_totals: DataFrame) -> DataFrame:
         folds = {"occurrences": F.sum, "posts": F.sum, "first_seen": F.min, "last_seen": F.max}
-        totals = [fold(name).alias(name) for name, fold in folds.items()]
-        self.table.accumulate(hashtags.totals(posts), batch_id, totals)
+        return partial_totals.groupBy("name").agg(*(fold(name).alias(name) for name, fold in folds.items()))

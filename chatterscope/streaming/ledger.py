@@ -2,48 +2,45 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterscope.operators.deliveries import first_deliveries
-from chatterscope.sources.keyed_table import batch_table, with_batch_id
+from chatterscope.sources.merge_table import MergeTable
+from chatterscope.sources.result_tables import with_batch_id
+
+# Ids are grouped into blocks by all but this many low bits. The last choice cannot give more than _MAX_RANGES blocks.
+_BLOCK_BITS = (20, 36, 48, 56)
+_MAX_RANGES = 256
+
+
+def _first_sightings(ids: DataFrame) -> DataFrame:
+    return ids.groupBy("message_id").agg(F.min("batch_id").alias("batch_id")).sortWithinPartitions("message_id")
+
+
+def id_ranges(posts: DataFrame) -> Column:
+    """A filter that holds for the message ids of the posts: the range that they take up in each block of ids."""
+    for bits in _BLOCK_BITS:
+        blocks = posts.groupBy(F.shiftright("message_id", bits)).agg(F.min("message_id"), F.max("message_id"))
+        ranges = blocks.take(_MAX_RANGES + 1)
+        if len(ranges) <= _MAX_RANGES:
+            break
+    return F.expr(" OR ".join(f"message_id >= {low}L AND message_id <= {high}L" for _, low, high in ranges) or "false")
 
 
 class DeliveryLedger:
-    """The message ids of every micro-batch so far.
+    """The message ids of every micro-batch so far, so that a redelivery is known however late it comes.
 
-    ``dropDuplicates`` would keep an arbitrary delivery of a micro-batch, where the earliest is wanted. The ledger
-    holds one number per message, on disk. A new batch is compared only with the earlier batches whose id ranges
-    overlap its own, which are few as long as ids rise with time. That is exact however late a redelivery comes. Where
-    the broker bounds the delay, ``lookback_batches`` bounds the search for any ids.
+    ``dropDuplicates`` would keep an arbitrary delivery of a micro-batch, where the earliest is wanted. The ledger's
+    files are sorted by id, and a batch asks only for the ranges that it touches, so Parquet skips the other pages.
+    Ids that rise with time, in one sequence or in one per broker partition, thus meet only recent history.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, lookback_batches: int | None = None):
-        self._ids = batch_table(spark, folder, "message_id bigint")
-        self._lookback = math.inf if lookback_batches is None else lookback_batches
-        self._ranges: dict[int, tuple[int, int]] = {}
+    def __init__(self, spark: SparkSession, folder: str):
+        self._ids = MergeTable(spark, folder, "message_id bigint, batch_id bigint", _first_sightings)
 
     def admit(self, posts: DataFrame, batch_id: int) -> DataFrame:
         """Record a micro-batch, and return the first deliveries of the messages that no earlier one held."""
-        self._ids.replace_shards(with_batch_id(posts.select("message_id").distinct(), batch_id))
-        self._index(batch_id)
-        lowest, highest = self._ranges.get(batch_id, (0, -1))
-        overlapping = [
-            earlier
-            for earlier, (first, last) in self._ranges.items()
-            if earlier < batch_id and first <= highest and last >= lowest
-        ]
-        if not overlapping:
-            return first_deliveries(posts)
-        seen = self._ids.read(overlapping).where(F.col("message_id").between(lowest, highest))
+        self._ids.merge(with_batch_id(posts.select("message_id"), batch_id), batch_id)
+        seen = self._ids.read().where(id_ranges(posts)).where(F.col("batch_id") < batch_id)
         return first_deliveries(posts).join(seen, "message_id", "left_anti")
-
-    def _index(self, batch_id: int) -> None:
-        """Note the id range of a recorded batch and, after a restart, those of the batches before it."""
-        oldest = batch_id - self._lookback
-        unknown = [batch_id] if self._ranges else [shard for shard in self._ids.shards() if shard >= oldest]
-        found = self._ids.read(unknown).groupBy("batch_id").agg(F.min("message_id"), F.max("message_id"))
-        ranges = self._ranges | {batch: (first, last) for batch, first, last in found.collect()}
-        self._ranges = {batch: bounds for batch, bounds in ranges.items() if batch >= oldest}

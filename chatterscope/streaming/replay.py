@@ -8,31 +8,50 @@ from collections import deque
 from pyspark.sql import DataFrame
 
 from chatterscope import files
-from chatterscope.operators.deliveries import time_slices
+from chatterscope.operators.deliveries import period_number, time_cuts
 from chatterscope.sources.corpus_csv import RECORDS_PER_FILE, stream_csv, write_csv
 from chatterscope.sources.messages import stream_messages
 from chatterscope.streaming.job import StreamJob
-from chatterscope.workspace import temporary_folder
+from chatterscope.workspace import MIN_TASK_ROWS, temporary_folder
 
 DEFAULT_SLICES = 2
 
+# A larger table is cut into more slices than were asked for.
+MAX_SLICE_ROWS = 100_000_000
+
 
 class Replay:
-    """Releases a table into an inbox folder, one period of arrival time after another.
+    """Releases a table into an inbox, one period of its ``order`` column after another.
 
-    A period is written by many tasks and read as one micro-batch, so the order does not rest on file times.
+    One pass writes every period to a folder of its own, which is then moved into the inbox whole. A period is read
+    as one micro-batch, so the order does not rest on file times. Jobs that need no order read their table in place.
     """
 
-    def __init__(self, messages: DataFrame, inbox: str, slices: int = DEFAULT_SLICES):
-        files.make_folder(messages.sparkSession, inbox)
-        self._inbox = inbox
-        self._stream = stream_messages(messages.sparkSession, inbox)
-        self._pending = deque(time_slices(messages, "received_at", slices))
+    def __init__(
+        self,
+        rows: DataFrame,
+        folder: str,
+        slices: int = DEFAULT_SLICES,
+        order: str = "received_at",
+        records: str = "messages",
+    ):
+        self._spark, self._folder = rows.sparkSession, folder
+        count = rows.count()
+        slices = max(slices, math.ceil(count / MAX_SLICE_ROWS))
+        per_core = math.ceil(count / slices / self._spark.sparkContext.defaultParallelism)
+        sliced = rows.withColumn("period", period_number(order, time_cuts(rows, order, slices)))
+        sliced.write.option("maxRecordsPerFile", max(per_core, MIN_TASK_ROWS)).parquet(
+            f"{folder}/waiting", partitionBy="period"
+        )
+        files.make_folder(self._spark, f"{folder}/inbox")
+        self._stream = stream_messages(self._spark, f"{folder}/inbox/*", records=records)
+        self._pending = deque(files.numbered_children(self._spark, f"{folder}/waiting", "period"))
 
     def play_next(self, job: StreamJob) -> None:
         """Release one more period, and run the job from its checkpoint until it has caught up."""
         if self._pending:
-            self._pending.popleft().write.parquet(self._inbox, mode="append")
+            period = self._pending.popleft()
+            files.move(self._spark, f"{self._folder}/waiting/period={period}", f"{self._folder}/inbox/{period}")
         if self._pending:
             job.catch_up(self._stream)
         else:
@@ -46,8 +65,8 @@ class Replay:
 
 def replay(messages: DataFrame, job: StreamJob, slices: int = DEFAULT_SLICES) -> None:
     """Run a job over a whole table of messages."""
-    with temporary_folder(job.spark, "inbox") as inbox:
-        Replay(messages, inbox, slices).play_rest(job)
+    with temporary_folder(job.spark, "replay") as folder:
+        Replay(messages, folder, slices).play_rest(job)
 
 
 def replay_as_csv(rows: DataFrame, job: StreamJob, slices: int = DEFAULT_SLICES) -> None:

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from chatterscope.jobs.trends import TrendSettings, TrendStore
@@ -39,15 +39,19 @@ class TrendingClusters(ClosedWindowJob):
         settings: TrendSettings,
         handler: WindowHandler | None = None,
         store: TrendStore | None = None,
-        wait_seconds: int = 0,
+        wait_seconds: int | None = None,
     ):
-        super().__init__(spark, folder, settings.windows, wait_seconds + (settings.publish_grace or 0))
+        super().__init__(spark, folder, settings.windows, wait_seconds)
+        self.wait_seconds += settings.publish_grace or 0
         self.store = store or TrendStore(spark, folder)
         self.time_column = "published_at" if settings.by_publish_time else "received_at"
         self._settings = replace(settings, start=self.store.pin_start_model(settings.start))
         self._handler = handler
         self._ledger = DeliveryLedger(spark, f"{folder}/delivered")
 
+    def first_joinable(self) -> Column:
+        return F.greatest(super().first_joinable(), self._settings.span()["first_end"])
+
     def prepare(self, messages: DataFrame, batch_id: int) -> DataFrame:
         posts = decode_posts(messages.drop("account"))
         if self._settings.by_publish_time:

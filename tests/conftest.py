@@ -1,10 +1,8 @@
-import os
-
 import pytest
 
 from chatterscope.session import build_session
 from tests.odd_tables import MADE_UP, write_odd_tables
-from tests.support import SqlTables
+from tests.support import SqlTables, stored_dataset
 
 
 def pytest_addoption(parser):
@@ -46,7 +44,7 @@ def odd_dir(tmp_path_factory):
 def data_dir(request):
     if request.param == MADE_UP:
         return request.getfixturevalue("odd_dir")
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    return stored_dataset(request.param)
 
 
 @pytest.fixture(scope="module")

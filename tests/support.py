@@ -5,6 +5,7 @@ import os
 from datetime import datetime, timedelta, timezone
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 from chatterscope.plans.sql import statement
@@ -13,6 +14,13 @@ from chatterscope.sources import schemas
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
+def stored_dataset(name):
+    """A folder of tables in ``TEST_DATA_DIR``. Tests that need one are skipped where that is not set."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def at(seconds):
     """The instant that many seconds after the epoch."""
     return EPOCH + timedelta(seconds=seconds)
@@ -70,13 +78,19 @@ class SqlTables:
     """The input tables of a folder in DuckDB."""
 
     def __init__(self, folder):
-        self._database = duckdb.connect()
+        self._folder, self._database = folder, duckdb.connect()
         self._database.execute("SET TimeZone = 'UTC'")
         for name in schemas.TABLES:
             path = f"{folder}/{name}.parquet"
             if os.path.exists(path):
                 self._database.read_parquet(f"{path}/*.parquet" if os.path.isdir(path) else path).create_view(name)
 
+    def with_table(self, name, sql):
+        """The same tables, but for one that is replaced by the result of a query."""
+        other = SqlTables(self._folder)
+        other._database.from_arrow(self._database.sql(sql).to_arrow_table()).create_view(name)
+        return other
+
     def run(self, sql):
         return plain(self._database.sql(sql).to_arrow_table().to_pylist())
 

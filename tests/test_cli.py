@@ -5,7 +5,7 @@ import pytest
 from chatterscope.cli import main, parse_arguments
 from chatterscope.operators.snapshots import NO_HASHTAGS
 from chatterscope.sources.corpus_csv import corpus_schema, read_csv
-from tests.support import message, table, tuples
+from tests.support import at, message, table, tuples
 
 
 def run(command):
@@ -44,6 +44,22 @@ def test_pretrain_then_follow_then_read_the_latest_clusters(inbox, folder, odd_d
     assert capsys.readouterr().out == "No clusters in this window.\n0, malware one #x\n"
 
 
+def test_from_crawls_and_broker_records_to_the_last_five_snapshots(spark, tmp_path, odd_dir, capsys):
+    (tmp_path / "accounts.txt").write_text("alba\nbrixo\n")
+    records = [(second % 2, second // 2, at(second), f"malware {second}".encode()) for second in (0, 1, 2, 3, 4, 8)]
+    shape = "partition int, offset long, timestamp timestamp, value binary"
+    spark.createDataFrame(records, shape).coalesce(1).write.json(f"{tmp_path}/topic")
+    run(f"collect --input {odd_dir}/statuses.parquet --watchlist {tmp_path}/accounts.txt --output {tmp_path}/raw")
+    run(f"pretrain --input {tmp_path}/raw/corpus --clusters 2 --passes 1 --output {tmp_path}/topics")
+    source = f"--source {tmp_path}/topic --format json --records broker --option mode=FAILFAST --minutes 0 --drain"
+    run(f"trending-clusters {source} --checkpoint {tmp_path}/live --window 1 --slide 1 --topics {tmp_path}/topics")
+    for report in ("recent", "gap"):
+        run(f"history --input {tmp_path}/live --kind clusters --slide 1 --report {report}")
+    *recent, gap = (line.split("\t") for line in capsys.readouterr().out.splitlines())
+    assert [line[-1] for line in recent] == [f"malware {second}" for second in (8, 4, 3, 2, 1)]
+    assert gap == ["1970-01-01T00:00:05Z", "1970-01-01T00:00:09Z", "3"]
+
+
 def test_the_hashtag_page_shows_a_notice_and_then_the_list(inbox, folder, capsys):
     run(f"latest-hashtags --input {folder}/job")
     run(f"trending-hashtags --source {inbox} --checkpoint {folder}/job --window 60 --slide 20 --minutes 0 --drain")

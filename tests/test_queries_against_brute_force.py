@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from chatterscope.functions.text import term_bucket
 from chatterscope.plans import accounts, corpus_topics, feed, terms, trending, window_topics
+from chatterscope.plans.sql import statement
 from tests import brute_force
 from tests.odd_tables import MADE_UP
-from tests.support import assert_same, at, records
+from tests.support import assert_same, at, records, tuples
 
 DATASETS = [MADE_UP]
 
@@ -175,6 +176,24 @@ def test_reports_list_the_representatives(spark, data_dir, truth):
     assert_same(trending.window_report(spark, data_dir), expected)
 
 
+def test_history_report_tells_what_the_jobs_stored(spark, data_dir, tables, truth):
+    names = grouped(sorted(tables.expected("trending_hashtags_stream"), key=lambda row: row["place"]), "window_end")
+    clusters = {row["window_end"]: [entry["text"] for entry in row["clusters"]] for row in truth.snapshots}
+    hashtags, ends = {end: [row["name"] for row in names[end,]] for end in clusters}, sorted(clusters)
+    expected = []
+    for kind, listed in {"clusters": clusters, "hashtags": hashtags}.items():
+        expected += [(kind, "recent", "", end, end, 1, listed[end]) for end in ends[-5:]]
+        expected += [(kind, "gap", "", a, b, (b - a) // 20 - 1, None) for a, b in zip(ends, ends[1:]) if b - a > 20]
+    for text in set().union(*clusters.values()):
+        seen = [end for end in ends if text in clusters[end]]
+        expected.append(("clusters", "lifetime", text, seen[0], seen[-1], len(seen), None))
+    for name in set().union(*hashtags.values()):
+        seen = np.array([end for end in ends if name in hashtags[end]])
+        for spell in np.split(seen, np.flatnonzero(np.diff(seen) > 20) + 1):
+            expected.append(("hashtags", "streak", name, spell[0], spell[-1], len(spell), None))
+    assert tuples(trending.run_history_report(spark, data_dir)) == sorted(expected)
+
+
 def test_model_history(spark, data_dir, truth):
     expected = [row for window in truth.windows for row in long_form(window.after, window_end=window.end)]
     assert_same(window_topics.model_history(spark, data_dir), expected, 1e-9)
@@ -269,6 +288,15 @@ def test_pretraining(spark, data_dir, truth):
     assert_same(corpus_topics.cluster_pretrain(spark, data_dir), long_form(truth.pretrained), 1e-9)
 
 
+def test_crawl_to_model_trains_on_the_collected_corpus(spark, data_dir, tables, truth):
+    collected = tables.with_table("corpus_rows", f"SELECT status_id AS row_id, * FROM ({statement('corpus_collect')})")
+    vectors = np.reshape([row["features"] for row in collected.expected("corpus_dense_vectors")], (-1, 500))
+    weights = {row["bucket"]: row for row in collected.expected("corpus_idf_fit")}
+    model = long_form(brute_force.train(truth.start, vectors, 10))
+    expected = [{"cluster_id": row["cluster_id"]} | weights[row["bucket"]] | row for row in model]
+    assert_same(corpus_topics.crawl_to_model(spark, data_dir), expected, 1e-9)
+
+
 def test_topic_scoring(spark, data_dir, truth):
     assert_same(corpus_topics.topic_scoring_stream(spark, data_dir), truth.scored, LAST_DECIMAL)
 

@@ -14,10 +14,14 @@ from chatterscope.jobs.merges import LabelledCorpus, MessageArchive, RekeyedSnap
 from chatterscope.models import IdfModel
 from chatterscope.operators.kmeans import random_model
 from chatterscope.sources import model_files
-from chatterscope.sources.keyed_table import KeyedTable
 from chatterscope.sources.lexicons import Lexicon
+from chatterscope.sources.merge_table import MergeTable
+from chatterscope.sources.result_tables import WindowTable
+from chatterscope.streaming.ledger import DeliveryLedger, id_ranges
 from tests.support import at, message, table, tuples
 
+TOTALS = "key bigint, total bigint"
+
 
 def test_archive_ignores_the_order_overlap_and_repetition_of_loads(spark, folder):
     first = message(5, 10, "first", message_id=1, account=None)
@@ -54,21 +58,70 @@ def test_snapshots_merged_again_are_counted_once(spark, folder):
     ]
 
 
-def test_an_upsert_leaves_other_shards_alone(spark, folder):
-    stored = KeyedTable(spark, folder, "key bigint, value string", ["key"], F.col("key") % 2)
-    stored.upsert(spark.createDataFrame([(1, "a"), (2, "b"), (4, "c")], stored.schema))
-    untouched = os.listdir(f"{folder}/shard=1")
-    stored.upsert(spark.createDataFrame([(2, "B")], stored.schema))
-    assert tuples(stored.read()) == [(1, "a"), (2, "B"), (4, "c")]
-    assert os.listdir(f"{folder}/shard=1") == untouched
-
-
-def test_a_micro_batch_is_accumulated_once(spark, folder):
-    stored = KeyedTable(spark, folder, "key bigint, total bigint, batch_id bigint", ["key"], F.col("key") % 2)
-    for batch_id, increments in [(0, [(1, 5)]), (1, [(1, 1)]), (1, [(1, 1), (2, 7)])]:
-        rows = spark.createDataFrame(increments, "key bigint, total bigint")
-        stored.accumulate(rows, batch_id, [F.sum("total").alias("total")])
-    assert tuples(stored.read(), "key", "total") == [(1, 6), (2, 7)]
+def totals_table(spark, folder):
+    return MergeTable(spark, folder, TOTALS, lambda rows: rows.groupBy("key").agg(F.sum("total").alias("total")))
+
+
+def test_small_loads_of_sparse_keys_neither_read_nor_rewrite_the_table(spark, tmp_path):
+    stored = totals_table(spark, str(tmp_path))
+    sparse = spark.range(20_000).select("id", F.xxhash64("id").alias("key"), F.lit(1).alias("total"))
+    stored.merge(sparse)
+    # The large segment is made unreadable for the test while the small loads are merged.
+    contents = {path: path.read_bytes() for path in tmp_path.rglob("*.parquet")}
+    for path in contents:
+        path.write_bytes(b"unreadable")
+    for _ in range(5):
+        stored.merge(sparse.where("id < 3"))
+    for path, content in contents.items():
+        path.write_bytes(content)
+    assert tuples(stored.read().groupBy("total").count()) == [(1, 19_997), (6, 3)]
+    assert len(list(tmp_path.glob("segment-*"))) == 3
+
+
+def test_a_micro_batch_counts_once_even_after_a_crash_before_publishing(spark, folder, monkeypatch):
+    def crash(*_):
+        raise OSError("made-up crash")
+
+    first, second = (spark.createDataFrame(rows, TOTALS) for rows in ([(1, 5)], [(1, 1), (2, 7)]))
+    stored = totals_table(spark, folder)
+    for batch_id in range(3):
+        stored.merge(first, batch_id)
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="made-up"):
+        patched.setattr(files, "write_new_text", crash)
+        stored.merge(second, 3)
+    assert tuples(stored.read()) == [(1, 15)]
+    for _ in range(2):
+        totals_table(spark, folder).merge(second, 3)
+    assert tuples(stored.read()) == [(1, 16), (2, 7)]
+
+
+def test_windows_are_stored_by_the_hour_and_found_without_listing_history(spark, tmp_path, monkeypatch):
+    def windows(ends, value):
+        return spark.createDataFrame([(at(end), value) for end in ends], "window_end timestamp, value string")
+
+    stored = WindowTable(spark, str(tmp_path), "value string")
+    stored.replace(windows(range(0, 10_000, 20), "old"))
+    assert len(list(tmp_path.rglob("*.parquet"))) == 3
+    (tmp_path / "hour=1" / "version=2" / "_temporary").mkdir(parents=True)
+    assert stored.read().count() == 500
+    stored.replace(windows([3_580, 3_600], "new"))
+    assert tuples(stored.read().groupBy("value").count()) == [("new", 2), ("old", 498)]
+    assert tuples(stored.read_last(2, before=10**6)) == [(9_960, "old"), (9_980, "old")]
+    monkeypatch.delattr(WindowTable, "_hours")
+    assert tuples(stored.read_last(before=3_600)) == [(3_580, "new")]
+
+
+def test_the_ledger_asks_only_for_the_id_ranges_of_each_broker_partition(spark, folder):
+    def posts(*offsets):
+        ids = [(partition << 48) + offset for partition in (0, 1) for offset in offsets]
+        return table(spark, "messages", [message(number, 1, "text") for number in ids])
+
+    ledger = DeliveryLedger(spark, folder)
+    ledger.admit(posts(*range(100)), 0)
+    admitted = ledger.admit(posts(99, 100), 1)
+    assert tuples(admitted, "message_id") == [(100,), (2**48 + 100,)]
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual" in admitted._jdf.queryExecution().executedPlan().toString()
+    assert posts(*range(100)).where(id_ranges(posts(99, 100))).count() == 2
 
 
 def test_idf_loads_count_once_and_unfinished_versions_not_at_all(spark, folder):

@@ -15,8 +15,9 @@ from chatterscope.sources.lexicons import Lexicon
 from chatterscope.sources.messages import from_broker, stream_messages
 from chatterscope.streaming.alerts import WatchlistAlerts
 from chatterscope.streaming.appenders import FrozenFeatures, Ingest
-from chatterscope.streaming.counts import PublishMinuteCounts
+from chatterscope.streaming.counts import PostCounts, PublishMinuteCounts
 from chatterscope.streaming.hashtags import HashtagTotals, TrendingHashtags
+from chatterscope.streaming.replay import replay
 from chatterscope.streaming.trending_clusters import TrendingClusters
 from tests.support import assert_same, at, message, table, tuples
 
@@ -56,8 +57,11 @@ def test_windows_are_handed_over_once_in_order_and_equal_a_backfill(spark, folde
     settings = TrendSettings(LEXICON, random_model(spark, 2, 200), SlidingWindows(20, 10))
     handed = []
 
+    def note(end, found):
+        handed.append((end, len(found)))
+
     def job(settings=settings):
-        return TrendingClusters(spark, folder, settings, lambda end, found: handed.append((end, len(found))))
+        return TrendingClusters(spark, folder, settings, note, wait_seconds=0)
 
     job().catch_up(feed.send(message(1, 1, "malware bank"), message(2, 2, "malware in mail"), message(3, 10, "hello")))
     assert handed == [(at(10), 2)]
@@ -76,9 +80,9 @@ def test_windows_are_handed_over_once_in_order_and_equal_a_backfill(spark, folde
 def test_a_late_post_misses_closed_windows_and_joins_open_ones(spark, folder, feed):
     settings = TrendSettings(LEXICON, random_model(spark, 2, 20), publish_grace=10)
     store = TrendStore(spark, folder, keep_members=True)
-    job = TrendingClusters(spark, folder, settings, store=store)
+    job = TrendingClusters(spark, folder, settings, store=store, wait_seconds=0)
     job.catch_up(feed.send(message(1, 5, "malware a"), message(2, 20, "malware b"), message(3, 55, "malware c")))
-    assert store.snapshots.shards() == [20, 40]
+    assert tuples(store.snapshots.read(), "window_end") == [(20,), (40,)]
     job.drain(
         feed.send(
             message(4, 69.9, "malware late", published=6),
@@ -88,6 +92,40 @@ def test_a_late_post_misses_closed_windows_and_joins_open_ones(spark, folder, fe
     )
     members = {20: [1], 40: [1, 2], 60: [1, 2, 3, 4], 80: [2, 3], 100: [3]}
     assert tuples(store.members.read(), "window_end", "post_id") == [(end, p) for end in members for p in members[end]]
+    assert tuples(job.late_posts.read(), "post_id", "missed_windows") == [(4, 2), (5, 3)]
+
+
+@pytest.mark.parametrize("kind", ["clusters", "counts"])
+def test_no_post_is_lost_to_disorder_or_to_a_stamp_in_the_far_future(spark, folder, feed, caplog, kind):
+    def job():
+        if kind == "counts":
+            return PostCounts(spark, folder, LEXICON.keywords, SlidingWindows(20, 20))
+        return TrendingClusters(spark, folder, TrendSettings(LEXICON, random_model(spark, 2, 9), SlidingWindows(20, 20)))
+
+    def stored():
+        rows = job().table if kind == "counts" else job().store.snapshots
+        return tuples(rows.read(), "window_end", "matching_posts")
+
+    for stamps in ([5, 21, 86_400], [86_401], [19, 45, 61], [3, 62]):
+        job().catch_up(feed.send(*(message(stamp, stamp, f"malware {stamp}") for stamp in stamps)))
+    assert stored() == [(20, 2), (40, 1)]
+    job().drain(feed.stream)
+    assert stored() == [(20, 2), (40, 1), (60, 1), (80, 2), (86_420, 2)]
+    assert tuples(job().late_posts.read(), "post_id", "missed_windows") == [(3, 1)]
+    assert "1 posts of batch 3 missed a window" in caplog.text
+
+
+def test_many_slices_and_a_crowded_window_equal_a_backfill(spark, folder):
+    text = "cast(concat('malware w', id % 7, ' v', id % 11, ' u', id % 101) AS binary) AS payload"
+    times = [f"timestamp_millis(id * 3) AS {name}" for name in ("published_at", "received_at")]
+    messages = spark.range(27_000).selectExpr("id AS post_id", "id AS message_id", *times, "'a' AS account", text)
+    settings = TrendSettings(LEXICON, random_model(spark, 3, 50))
+    job, rebuilt = TrendingClusters(spark, folder, settings), TrendStore(spark, f"{folder}/rebuilt")
+    replay(messages, job, slices=5)
+    backfill(messages, rebuilt, settings)
+    assert max(tuples(rebuilt.snapshots.read(), "matching_posts")) == (20_000,)
+    assert_same(rebuilt.snapshots.read(), job.store.snapshots.read(), 0)
+    assert_same(rebuilt.models.read(), job.store.models.read(), 0)
 
 
 def test_short_stretches_give_the_same_results_as_one_long_one(spark, monkeypatch):
@@ -100,7 +138,6 @@ def test_short_stretches_give_the_same_results_as_one_long_one(spark, monkeypatc
             return scored.select("window_end", "post_id", "cluster_id", "sq_dist", "novelty")
 
         return tuples(stretches.gather(track_messages(table(spark, "messages", posts), settings), select))
-        return tuples(found)
 
     whole = results()
     monkeypatch.setattr(tracking, "MAX_STRETCH_WINDOWS", 2)
@@ -116,7 +153,7 @@ def test_a_snapshot_lists_only_its_lowest_clusters(spark):
 
 
 def test_windows_flushed_at_the_end_are_redone_if_the_feed_goes_on(spark, folder, feed):
-    job = TrendingHashtags(spark, folder, SlidingWindows(20, 20))
+    job = TrendingHashtags(spark, folder, SlidingWindows(20, 20), wait_seconds=0)
     job.drain(feed.send(message(1, 5, "#a"), message(2, 25, "#b")))
     job.drain(feed.send(message(3, 30, "#c #C"), message(4, 45, "none")))
     assert tuples(job.table.read(), "window_end", "hashtags.name") == [(20, ["a"]), (40, ["c", "b"]), (60, [])]
@@ -140,12 +177,12 @@ def test_a_micro_batch_repeated_after_a_crash_counts_once(spark, folder, feed, k
         "ingest": (Ingest, lambda job: job.posts().select("post_id"), [(1,), (2,), (3,)]),
         "totals": (HashtagTotals, lambda job: job.table.read().select("occurrences", "posts"), [(4, 3)]),
         "trending": (
-            lambda *place: TrendingHashtags(*place, SlidingWindows(20, 20)),
+            lambda *place: TrendingHashtags(*place, SlidingWindows(20, 20), wait_seconds=50),
             lambda job: job.table.read().select("hashtags.occurrences"),
             [([2],)],
         ),
         "minutes": (
-            lambda *place: PublishMinuteCounts(*place, ["malware"], lookback_batches=1),
+            lambda *place: PublishMinuteCounts(*place, ["malware"]),
             lambda job: job.table.read().select("message_count", "late_count"),
             [(2, 1)],
         ),
