@@ -36,7 +36,7 @@ _FURNITURE_NAMES = re.compile(
     r"|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|replies|share"
     r"|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[-_0-9])"
 )
-_LAYOUT_PREFIXES = ("has-", "with-", "no-", "tag-", "category-")
+_LAYOUT_NAMES = re.compile(r"(?:^|[-_])(?:category|has|layout|no|tag|with)(?:$|[-_])")
 _HEADER_NAMES = re.compile(r"(?:^|[-_])header$")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -75,7 +75,7 @@ def _is_furniture(tag: str, attributes: dict[str, str | None], in_article: bool)
     return any(
         _FURNITURE_NAMES.search(name) or not in_article and _HEADER_NAMES.search(name)
         for name in names
-        if not name.startswith(_LAYOUT_PREFIXES)
+        if not _LAYOUT_NAMES.search(name)
     )
 
 
@@ -112,8 +112,9 @@ class _Stripper(HTMLParser):
             return
         attributes = dict(attrs)
         content = tag in ("article", "main") or attributes.get("role") == "main"
-        # Some sites wrap the whole page in a form, or never close their menu.
-        hidden_by = "" if content and outer.hidden_by in ("form", "header", "nav") else outer.hidden_by
+        # Some sites wrap the whole page in a form or in an ill-named box, or never close their menu.
+        wrappers = ("form", "header", "nav") if tag == "article" else ("form", "header", "nav", "div")
+        hidden_by = "" if content and outer.hidden_by in wrappers else outer.hidden_by
         frame, kind = outer.frame, outer.kind
         if tag in _CONTAINERS and not outer.in_article:
             self._frames += 1

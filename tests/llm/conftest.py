@@ -1,8 +1,7 @@
-import os
-
 import pytest
 
 from chatterscope.session import overriding
+from tests.support import stored_dataset
 
 
 @pytest.fixture(autouse=True, scope="package")
@@ -21,9 +20,9 @@ def distributed(spark):
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return stored_dataset("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return stored_dataset("sf0.01")

@@ -37,6 +37,7 @@ def test_surges_run_from_the_rise_to_the_dive():
         f"<body class=has-sidebar><header>{ASIDE}</header>{BODY}<div id=comments><p>{prose(5, 900)}</div>",
         f"<form><nav>{MENU}<main>{BODY}<aside>{ASIDE}</aside><p hidden>no<form>Name</form></main></form>",
         f"<article>{BODY.replace('<h1>', '<header><h1>').replace('</h1>', '</h1></header>')}</article>{prose(6, 900)}",
+        f"<div class=sidebar-left><main><div class=post-with-comments>{BODY}</div></main><div>{ASIDE}</div></div>",
         f"<title>x</title><style>p{{}}</style><script>'</p>'</script><!-- <p>no -->{BODY}<![odd]>",
     ],
 )
