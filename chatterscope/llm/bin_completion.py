@@ -97,7 +97,7 @@ class _Search:
             count, least = count + 1, least + self.left[count]
 
     def _completions(self, wasted: int) -> Iterator[tuple[Bin, int]]:
-        """The undominated bins around the largest length, with the waste so far. Each is taken out while it is tried."""
+        """The undominated bins around the largest length, with the waste so far. Each is taken out while tried."""
         largest = self.left.pop()
         room = self.capacity - largest
         for waste in range(room + 1):

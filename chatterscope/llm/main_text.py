@@ -26,8 +26,8 @@ _UNSEEN = frozenset(
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _CONTAINERS = frozenset("article body center div main td".split())
 _BLOCKS = (_FURNITURE | _CONTAINERS).union(
-    "address blockquote br caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p pre".split(),
-    "section summary table th tr ul".split(),
+    "address blockquote br caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr li ol".split(),
+    "p pre section summary table th tr ul".split(),
 )
 
 # Words by which a class, id or role declares furniture, unless the name only describes a layout, as "has-sidebar" does.

@@ -36,7 +36,7 @@ class Mix:
     queue: DataFrame
 
     def report(self) -> DataFrame:
-        """``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` (in words) and ``source`` for every input row."""
+        """``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` (in words) and ``source`` for every row."""
         described = ("doc_id", "size", "source_size", "target")
         taken = F.sum(F.when(F.col("drawn"), F.col("size")).otherwise(0)).alias("taken")
         return self.queue.groupBy("entry", "source", *described).agg(taken).select(*described, "taken", "source")

@@ -19,7 +19,7 @@ SHINGLE_WORDS = 5
 
 
 def downscale(hashes: Column, fraction: float) -> Column:
-    """The hashes in the lowest ``fraction`` of the range. Of a sketch, this is the text's sketch at a lower fraction."""
+    """The hashes in the lowest ``fraction`` of the range. This turns a sketch into a coarser one."""
     if not 0 < fraction <= 1:
         raise ValueError("the fraction must be above 0 and at most 1")
     highest = max(int(fraction * 2**64), 1) - 2**63 - 1

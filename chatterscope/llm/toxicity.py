@@ -77,7 +77,9 @@ def _context(tokens: Sequence[str], place: int, quoted: bool) -> float:
     return 1.0 if _ADDRESSING.isdisjoint([*before, *after]) else _ADDRESSED
 
 
-def find_mentions(tokens: Sequence[str], lexicon: FuzzyLexicon, harmless: frozenset[str] = frozenset()) -> list[Mention]:
+def find_mentions(
+    tokens: Sequence[str], lexicon: FuzzyLexicon, harmless: frozenset[str] = frozenset()
+) -> list[Mention]:
     """The tokens that match a term and are not known to be harmless, each with the score of its context."""
     places = [place for place in compress(count(), map(lexicon.match, tokens)) if tokens[place] not in harmless]
     quoted = _quoted_places(tokens) if places else ()

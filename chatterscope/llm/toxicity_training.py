@@ -23,7 +23,9 @@ from chatterscope.llm.words import window_hashes, words
 
 # Common English insults, which the lexicon holds until labels speak against them.
 SEED_TERMS = tuple(
-    "asshole bastard bitch cretin dumbass idiot imbecile jerk loser moron pathetic scum scumbag stupid worthless".split()
+    """
+    asshole bastard bitch cretin dumbass idiot imbecile jerk loser moron pathetic scum scumbag stupid worthless
+    """.split()
 )
 
 _STEM_LETTERS = range(4, 10)
@@ -54,7 +56,7 @@ def allowed_edits(term: str) -> int:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """Labelled texts. Those with the same least shingle hash count once, so that near copies do not outvote the rest."""
+    """Labelled texts. Those with the same least shingle hash count once, so near copies do not outvote the rest."""
     known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     marks = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
@@ -127,7 +129,8 @@ def _learn_terms(examples: DataFrame, base_rate: float, max_candidates: int) ->
     votes = np.frombuffer(b"".join(ballots), np.uint8).reshape(len(ballots), len(candidates))
     terms, explained = [], np.zeros(len(ballots))
     for form, given in zip(candidates, votes.T):
-        if given[explained < _EXPLAINED].any() and not any(_covers(term, form) or _covers(form, term) for term in terms):
+        overlaps = (_covers(term, form) or _covers(form, term) for term in terms)
+        if given[explained < _EXPLAINED].any() and not any(overlaps):
             terms.append(form)
             explained += given
     return terms

@@ -13,7 +13,8 @@ LETTERS = {"xa": "aeiklm", "xb": "aeoprs", "xc": "äöüпрt"}
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [document(None, prose(lang, 3000, letters), lang) for lang, letters in LETTERS.items()]
-    return train_languages(corpus(spark, [*rows, document(1, "zzz", None), document(2, None, "xd"), document(3, "1", "xe")]))
+    rows += [document(1, "zzz", None), document(2, None, "xd"), document(3, "1", "xe")]
+    return train_languages(corpus(spark, rows))
 
 
 def test_only_labelled_letters_teach(model):
@@ -39,10 +40,14 @@ def test_an_unknown_script_scores_nothing(model):
 
 
 def test_odd_rows(spark, model):
-    found = tuples(identify_languages(with_clashes(corpus(spark, odd_documents())), model), "text", "lang_pred", "score")
+    docs = with_clashes(corpus(spark, odd_documents()))
+    found = tuples(identify_languages(docs, model), "text", "lang_pred", "score")
     assert len(found) == len(odd_documents())
     for text, lang, score in found:
-        assert (lang in LETTERS and 0 <= score <= 1) if any(map(str.isalpha, text or "")) else (lang, score) == ("und", 0)
+        if any(map(str.isalpha, text or "")):
+            assert lang in LETTERS and 0 <= score <= 1
+        else:
+            assert (lang, score) == ("und", 0)
 
 
 def test_empty_tables(spark, model):

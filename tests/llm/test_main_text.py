@@ -23,7 +23,8 @@ def article_of(page):
 
 
 def test_surges_run_from_the_rise_to_the_dive():
-    assert list(surges([5, 0, 0, 0, 8, 90, 0, 0, 2, 0, 0, 0, 50, 50], window=3, threshold=80)) == [range(4, 9), range(12, 14)]
+    lengths = [5, 0, 0, 0, 8, 90, 0, 0, 2, 0, 0, 0, 50, 50]
+    assert list(surges(lengths, window=3, threshold=80)) == [range(4, 9), range(12, 14)]
     assert list(surges([0, 4, 0, 0, 0, 7], window=3, threshold=80)) == [range(5, 6)]
 
 
@@ -33,7 +34,7 @@ def test_surges_run_from_the_rise_to_the_dive():
         f"<div>{MENU}</div><div>{ASIDE}</div><div>{BODY}</div><div><p>{ASIDE}</p></div><div>All rights reserved</div>",
         f"<table><tr><td>{MENU}<td>{BODY}<td><p>{ASIDE}</table>",
         f"<div class=a><div>Title</div><div>{FIRST}</div><div>Short.</div><div>{SECOND}</div></div><div>{ASIDE}</div>",
-        f"<div class=a><h1>Title</h1><p>{FIRST}</div><div class=ad>{ASIDE}</div><div class=a><p>Short.<p>{SECOND}</div>",
+        f"<div class=a><h1>Title</h1><p>{FIRST}</div><div class=ad>{ASIDE}</div><div class=a><p>Short.<p>{SECOND}",
         f"<body class=has-sidebar><header>{ASIDE}</header>{BODY}<div id=comments><p>{prose(5, 900)}</div>",
         f"<form><nav>{MENU}<main>{BODY}<aside>{ASIDE}</aside><p hidden>no<form>Name</form></main></form>",
         f"<article>{BODY.replace('<h1>', '<header><h1>').replace('</h1>', '</h1></header>')}</article>{prose(6, 900)}",

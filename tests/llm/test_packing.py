@@ -3,7 +3,7 @@ import random
 import zlib
 from collections import defaultdict
 from functools import cache
-from itertools import accumulate, chain
+from itertools import chain
 
 import numpy as np
 import pytest
@@ -112,7 +112,7 @@ def test_assembled_sequences_give_back_the_documents(spark, distributed):
     restored = {}
     for sequence in records(assemble_sequences(pack_pieces(pieces, 64, batch_pieces=16))):
         parts = np.split(np.frombuffer(sequence["ids"], "<u4"), sequence["offsets"][1:])
-        assert list(accumulate(map(len, parts)))[-1] <= 64
+        assert sum(map(len, parts)) <= 64
         restored |= {doc_id: part.tolist() for doc_id, part in zip(sequence["doc_ids"], parts)}
     assert restored == {row["doc_id"]: [*ids_of(row["text"], name), 50256] for row in rows}
 

@@ -82,7 +82,8 @@ def test_a_long_path_becomes_one_component(spark, distributed):
 
 
 def test_query_matches_brute_force(spark, medium_dir):
-    expected = [(doc_id, f"{value:016x}", least) for doc_id, value, least in expected_classes(stored(medium_dir, "documents"))]
+    rows = stored(medium_dir, "documents")
+    expected = [(doc_id, f"{value:016x}", least) for doc_id, value, least in expected_classes(rows)]
     assert tuples(near_duplicates(spark, medium_dir)) == ordered(expected)
 
 

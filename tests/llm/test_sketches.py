@@ -20,7 +20,8 @@ def brute_force_sketch(text, fraction):
 
 
 def test_every_hash_below_the_threshold_is_retained(spark):
-    for text, found, digits in tuples(corpus(spark, odd_documents()).select("text", sketch("text"), to_hex(sketch("text")))):
+    sketched = corpus(spark, odd_documents()).select("text", sketch("text"), to_hex(sketch("text")))
+    for text, found, digits in tuples(sketched):
         if not 0 < len(split_words(text)) < 5:
             assert found == brute_force_sketch(text, 1 / 8)
         assert digits == "".join(f"{value % 2**64:016x}" for value in found)
@@ -28,7 +29,8 @@ def test_every_hash_below_the_threshold_is_retained(spark):
 
 def test_a_page_is_found_in_a_book(spark):
     page, other = prose("page", 1000), prose("other", 1000)
-    texts = spark.createDataFrame([(page, f"{page} {other}", f"{prose(0, 20_000)} {page}", "")], "page string, half string, book string, blank string")
+    row = page, f"{page} {other}", f"{prose(0, 20_000)} {page}", ""
+    texts = spark.createDataFrame([row], "page string, half string, book string, blank string")
     pairs = [("page", "book"), ("half", "book"), ("book", "page"), ("page", "blank"), ("blank", "page")]
     (found,) = tuples(texts.select(*(containment(sketch(part), sketch(whole)) for part, whole in pairs)))
     assert found == (1.0, pytest.approx(0.5, abs=0.1), pytest.approx(1 / 21, abs=0.02), 0.0, None)

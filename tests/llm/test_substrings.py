@@ -23,7 +23,8 @@ def kept_words(rows, width):
 
 
 def assert_like_brute_force(docs, rows, width):
-    found = tuples(substrings.remove_repeated_spans(docs, width), "doc_id", "n_words", "n_removed", "clean_text", "text")
+    cut = substrings.remove_repeated_spans(docs, width)
+    found = tuples(cut, "doc_id", "n_words", "n_removed", "clean_text", "text")
     assert ordered((*row[:3], split_words(row[3])) for row in found) == ordered(kept_words(rows, width))
     assert all(clean == text for _, _, removed, clean, text in found if not removed)
 
@@ -47,7 +48,8 @@ def test_odd_rows_and_passages_around_the_window_length(spark):
 
 def test_layout_around_a_cut_is_kept(spark):
     rows = [document(0, "Title\n\na b c  rest\tof it\n"), document(1, "x a b c\n"), document(2, " a b c ")]
-    assert tuples(substrings.remove_repeated_spans(corpus(spark, rows), 3), "doc_id", "clean_text", "removed_spans") == [
+    cut = substrings.remove_repeated_spans(corpus(spark, rows), 3)
+    assert tuples(cut, "doc_id", "clean_text", "removed_spans") == [
         (0, "Title\n\nrest\tof it\n", [{"start": 1, "stop": 4}]),
         (1, "x", [{"start": 1, "stop": 4}]),
         (2, "", [{"start": 0, "stop": 3}]),

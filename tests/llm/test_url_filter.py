@@ -33,7 +33,8 @@ def labelled_urls(seed, count):
         words = prose(draw.random(), 4).split()
         yield f"https://{words[0]}.{draw.choice(['example', 'test'])}/{words[1]}/{words[2]}.html", False
         host = f"{words[3]}-{draw.getrandbits(40):x}.{draw.choice(['test', 'invalid'])}"
-        yield f"http://{host}/go?" + "&".join(f"{word}={draw.getrandbits(16)}" for word in words[: draw.randint(0, 4)]), True
+        query = "&".join(f"{word}={draw.getrandbits(16)}" for word in words[: draw.randint(0, 4)])
+        yield f"http://{host}/go?{query}", True
 
 
 def test_rules_on_odd_urls_with_an_untrained_model(spark):
