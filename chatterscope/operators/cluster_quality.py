@@ -127,8 +127,8 @@ def _lloyd_step(
 
 def _farthest_vectors(vectors: VectorSet, space: TermSpace, centers: np.ndarray, count: int) -> np.ndarray:
     """Up to ``count`` different vectors that the centres serve worst."""
-    distinct = _distances(vectors, space, centers).select(F.sort_array("buckets").alias("buckets"), "sq_dist").distinct()
-    return _first_vectors(distinct.orderBy(F.desc("sq_dist"), "buckets"), space, count)
+    served = _distances(vectors, space, centers).select(F.sort_array("buckets").alias("buckets"), "sq_dist")
+    return _first_vectors(served.distinct().orderBy(F.desc("sq_dist"), "buckets"), space, count)
 
 
 def _settle(

@@ -64,7 +64,7 @@ def cluster_pretrain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crawl_to_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From raw crawls to a saved model, by way of the collected CSV files: a row per cluster and bucket, with its IDF."""
+    """From raw crawls to a saved model, by way of the collected CSV: a row per cluster and bucket, with its IDF."""
     data, folder = Dataset(spark, data_dir), new_folder(spark, "crawl-to-model")
     collect_corpus(data.table("statuses"), data.watchlist(), f"{folder}/raw")
     pretrain(read_corpus_texts(spark, f"{folder}/raw/corpus"), data.lexicon(), data.start_model(), f"{folder}/topics")

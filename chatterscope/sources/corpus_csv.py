@@ -50,7 +50,7 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def read_corpus_texts(spark: SparkSession, path: str) -> DataFrame:
-    """The raw ``text`` of each row of a corpus. Files with ``.csv`` in their name are read as CSV, others as Parquet."""
+    """The raw ``text`` of each corpus row. Files with ``.csv`` in their name are read as CSV, others as Parquet."""
     names = (file.rpartition("/")[2] for file in spark.read.text(path).inputFiles())
     if any(".csv" in name for name in names):
         rows = read_csv(spark, path, corpus_schema())

@@ -99,7 +99,8 @@ def test_account_profiles_and_candidates(raw, watchlist):
 
 def test_watchlist_coverage(spark, watchlist):
     good = '{"full_text": "x"}'
-    rows = [(1, "Alba", 1, good), (1, "alba", 1, good), (2, "alba", 2, good), (3, "alba", 3, "{"), (4, "other", 4, None)]
+    rows = [(1, "Alba", 1, good), (1, "alba", 1, good), (2, "alba", 2, good)]
+    rows += [(3, "alba", 3, "{"), (4, "other", 4, None)]
     fetches = table(spark, "statuses", [(key, name, at(time), at(9), body) for key, name, time, body in rows])
     assert tuples(accounts.coverage(parse_fetches(fetches), watchlist, per_account=1)) == [
         ("alba", True, 4, 1, 2, 2, 1),

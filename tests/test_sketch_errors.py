@@ -25,7 +25,8 @@ def test_heavy_terms(numbers):
 
 def test_quantiles_of_distances_and_of_lags(numbers):
     slack = 0.002 * ROWS + 1
-    (distances,) = tuples(cluster_quality.distance_quantiles(numbers.selectExpr("0L AS cluster_id", "value AS sq_dist")))
+    assigned = numbers.selectExpr("0L AS cluster_id", "value AS sq_dist")
+    (distances,) = tuples(cluster_quality.distance_quantiles(assigned))
     assert distances[2:] == pytest.approx((50_000, 90_000, 99_000), abs=slack)
     messages = numbers.selectExpr("timestamp_millis(-value) AS published_at", "timestamp_millis(0) AS received_at")
     (lags,) = tuples(deliveries.lag_quantiles(messages), "p50_ms", "p95_ms", "p99_ms")

@@ -97,10 +97,12 @@ def test_a_late_post_misses_closed_windows_and_joins_open_ones(spark, folder, fe
 
 @pytest.mark.parametrize("kind", ["clusters", "counts"])
 def test_no_post_is_lost_to_disorder_or_to_a_stamp_in_the_far_future(spark, folder, feed, caplog, kind):
+    settings = TrendSettings(LEXICON, random_model(spark, 2, 9), SlidingWindows(20, 20))
+
     def job():
         if kind == "counts":
-            return PostCounts(spark, folder, LEXICON.keywords, SlidingWindows(20, 20))
-        return TrendingClusters(spark, folder, TrendSettings(LEXICON, random_model(spark, 2, 9), SlidingWindows(20, 20)))
+            return PostCounts(spark, folder, LEXICON.keywords, settings.windows)
+        return TrendingClusters(spark, folder, settings)
 
     def stored():
         rows = job().table if kind == "counts" else job().store.snapshots
