@@ -100,12 +100,10 @@ def _group_totals(
 
 def _choose_anchors(left_over: np.ndarray, space: TermSpace, count: int) -> np.ndarray:
     """The heaviest buckets. One that nearly every post has would lump all themes together, so it gets the last pick."""
-
-    def descending(scores: np.ndarray) -> np.ndarray:
-        return np.argsort(-np.round(scores, 9), kind="stable")
-
-    heaviest = descending(left_over * space.scale)[: min(count, np.count_nonzero(left_over))]
-    return heaviest[descending(left_over[heaviest] * (space.scale[heaviest] - _BASE_WEIGHT))]
+    used = np.flatnonzero(left_over)
+    amounts = left_over[used]
+    distinctive = amounts * (space.scale[used] - _BASE_WEIGHT)
+    return used[np.lexsort(-np.round([amounts, distinctive], 9))[:count]]
 
 
 def _merge_alike(topics: list[Topic], space: TermSpace, threshold: float) -> list[Topic]:

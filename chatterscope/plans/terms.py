@@ -17,7 +17,7 @@ from chatterscope.sources.lexicons import Lexicon
 from chatterscope.sources.messages import decode_posts
 from chatterscope.sources.model_files import IdfStore
 from chatterscope.streaming.appenders import FrozenFeatures
-from chatterscope.workspace import new_folder, temporary_folder
+from chatterscope.workspace import new_folder, temporary_folder, write_table
 
 WINDOWS = SlidingWindows()
 BUCKET_COUNTS = (200, 500, 2_048, 16_384, 262_144)

@@ -108,7 +108,7 @@ def test_near_ties_go_to_the_lowest_cluster_id(spark):
 
 
 def test_count_sweep_fills_clusters_that_its_seeds_leave_empty(spark, monkeypatch):
-    monkeypatch.setattr(cluster_quality, "SEED_ROWS", 1)
+    monkeypatch.setattr(cluster_quality, "_spread_seeds", lambda candidates, sizes, count, _: candidates[[0] * count])
     rows = documents(spark, [[0]] * 300 + [[1], [2], [2, 2, 2]])
     swept = cluster_quality.sweep_cluster_counts(rows, "row_id", TermSpace(np.ones(3)), [4, 6])
     assert tuples(swept.select("k", "cluster_id").distinct().groupBy("k").count()) == [(4, 4), (6, 4)]
