@@ -61,7 +61,8 @@ def connected_components(links: DataFrame, hold: Hold) -> DataFrame:
     """
     links = links.select(F.greatest("node", "parent").alias("node"), F.least("node", "parent").alias("parent"))
     while True:
-        forest = hold(links.repartition("node").mapInArrow(_contract, LINKS))
+        # Many tasks report the same link of a well-connected node.
+        forest = hold(links.distinct().repartition("node").mapInArrow(_contract, LINKS))
         # A parent counts as its own parent, so any node with two values is not yet part of a star.
         labels = hold(
             forest.select(F.explode(F.array("node", "parent")).alias("node"), "parent")
