@@ -6,6 +6,8 @@ gives no rows for no rows. Ids, languages and sources may be null.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from chatterscope.llm.mixing import mix_sources
 from chatterscope.llm.queries import read_table, rotating_weights, sequence_layout
 from chatterscope.llm.simhash import drop_near_duplicates
 from chatterscope.llm.substrings import remove_repeated_spans
+from chatterscope.session import build_session
 from chatterscope.workspace import stage
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -77,3 +80,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, step in STAGES:
         docs = stage(step(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and pack a corpus of documents.")
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the layout of the sequences")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.data).write.parquet(arguments.output)
