@@ -9,9 +9,9 @@ document comes a second time before all of its source have come once.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+import sys
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from fractions import Fraction
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -19,13 +19,11 @@ from pyspark.sql import functions as F
 
 from chatterscope.llm.frames import ROW_KEY, Hold, fetch, keyed, scratch
 from chatterscope.llm.words import words
+from chatterscope.operators.ranking import rank_in_groups
 from chatterscope.workspace import stage
 
-# Weights are a mapping held by the application, and are broadcast, so the number of sources is bounded.
-MAX_SOURCES = 1_000_000
-
-Source = str | None
-Weights = Mapping[Source, float]
+# Weights by the name of the source, or a function from its rank to an expression for its weight.
+Weights = Mapping[str | None, float] | Callable[[Column], Column]
 
 
 @dataclass(frozen=True)
@@ -46,18 +44,44 @@ class Mix:
         return fetch(self.docs, self.queue.where("drawn").select(*ROW_KEY, "epoch", "position"))
 
 
-def source_targets(sizes: Mapping[Source, int], weights: Weights, budget: int, max_epochs: int) -> dict[Source, float]:
-    """Share the budget by weight. No source gets over ``max_epochs`` times its size; the others share the excess."""
-    if any(not 0 <= weight < math.inf for weight in weights.values()):
+def _weighted_sources(sized: DataFrame, weights: Weights, hold: Hold) -> DataFrame:
+    """Each ``source`` with its ``source_size``, its ``weight`` and its ``lane``, which is its rank from 0."""
+    totals = hold(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
+    ranked = rank_in_groups(totals.withColumn("unnamed", F.col("source").isNull()), [], ["unnamed", "source"], "lane")
+    sources = ranked.withColumn("lane", F.col("lane") - 1)
+    if callable(weights):
+        sources = sources.withColumn("weight", weights(F.col("lane")).cast("double"))
+    else:
+        listed = {"name": pa.array(list(weights), pa.string()), "weight": pa.array(weights.values(), pa.float64())}
+        sources = sources.join(sized.sparkSession.createDataFrame(pa.table(listed)), _is_named(), "left")
+    return hold(sources.select("source", "source_size", "lane", F.coalesce("weight", F.lit(0.0)).alias("weight")))
+
+
+def _is_named() -> Column:
+    return F.col("source").eqNullSafe(F.col("name"))
+
+
+def source_targets(sources: DataFrame, budget: int, max_epochs: int) -> DataFrame:
+    """Add ``target`` to a stored table of ``source_size`` and ``weight``: each source's share of the budget.
+
+    No source gets over ``max_epochs`` times its size, and the others share the excess. Each pass over the table
+    reshares what the sources that are full so far leave, until no further one fills.
+    """
+    weight, ceiling = F.col("weight"), max_epochs * F.col("source_size")
+    if not sources.where(~weight.between(0, sys.float_info.max)).isEmpty():
         raise ValueError("weights must be finite and not negative")
-    wanted = {source: Fraction(weights[source]) for source in sizes if weights.get(source)}
-    targets = dict.fromkeys(sizes, 0.0)
-    words_left, weight_left = Fraction(budget), sum(wanted.values())
-    for source in sorted(wanted, key=lambda source: sizes[source] / wanted[source]):
-        target = min(words_left * wanted[source] / weight_left, max_epochs * sizes[source])
-        targets[source] = float(target)
-        words_left, weight_left = words_left - target, weight_left - wanted[source]
-    return targets
+    share, full_before = F.lit(0.0), -1
+    while True:
+        is_full = ceiling <= share
+        full, given, open_weight = sources.agg(
+            F.count_if(is_full),
+            F.sum(F.when(is_full, ceiling)),
+            # A sum of decimals is the same in any order.
+            F.sum(F.when(~is_full, weight.cast("decimal(38,18)"))),
+        ).first()
+        if full <= full_before or not open_weight:
+            return sources.withColumn("target", F.least(share, ceiling))
+        share, full_before = float(budget - (given or 0)) * weight / float(open_weight), full
 
 
 def _words_before(rows: DataFrame, within: list[str], ranges: Column, order: list[str], hold: Hold) -> DataFrame:
@@ -93,18 +117,17 @@ def _sort_by_finish_time(entries: DataFrame, rows: int, max_epochs: int, seed: i
 
 
 def mix_sources(
-    docs: DataFrame,
-    weights: Weights | Callable[[Sequence[Source]], Weights],
-    budget: int | None = None,
-    max_epochs: int = 3,
-    seed: int = 0,
+    docs: DataFrame, weights: Weights, budget: int | None = None, max_epochs: int = 3, seed: int = 0
 ) -> Mix:
     """Draw whole documents, up to ``budget`` words, so that each ``source`` comes near its share by weight.
 
-    The budget defaults to the words of all documents. ``weights`` may be a function of the sources, which it gets in
-    code point order with null last. Null is a source like any other; one without a weight is not drawn from. Null and
-    blank texts have size 0 and are never drawn, and a very long text is drawn whole or not at all. Repeated rows and
-    rows with null ids are documents of their own. Equal finish times go to the earlier source. The result depends on
+    The budget defaults to the words of all documents. ``weights`` may be a column function of a source's rank, from 0
+    in code point order with null last, which may also read ``source`` and ``source_size``. The sources stay a table,
+    so there may be any number of them.
+
+    Null is a source like any other; one without a weight is not drawn from. Null and blank texts have size 0 and are
+    never drawn, and a very long text is drawn whole or not at all. Repeated rows and rows with null ids are documents
+    of their own, and no rows give an empty mix. Equal finish times go to the earlier source. The result depends on
     the seed and not on how the rows are partitioned.
     """
     if max_epochs < 1 or (budget or 0) < 0:
@@ -114,23 +137,12 @@ def mix_sources(
         measures = F.xxhash64("text").alias("content"), F.size(words("text")).cast("long").alias("size")
         measured = keyed(docs, "doc_id", F.col("source").cast("string"), *measures)
         sized = hold(measured.withColumn("entry", F.monotonically_increasing_id()))
-        totals = sized.groupBy("source").agg(F.sum("size"), F.count("*")).limit(MAX_SOURCES + 1).collect()
-        if len(totals) > MAX_SOURCES:
-            raise ValueError(f"cannot weigh more than {MAX_SOURCES} sources; group them first")
-        sizes = {source: size for source, size, _ in sorted(totals, key=lambda row: (row[0] is None, row[0]))}
-        budget = sum(sizes.values()) if budget is None else budget
-        targets = source_targets(sizes, weights(list(sizes)) if callable(weights) else weights, budget, max_epochs)
-
-        lanes = {
-            "name": pa.array(list(sizes), pa.string()),
-            "lane": pa.array(range(len(sizes)), pa.int32()),
-            "source_size": pa.array(sizes.values(), pa.int64()),
-            "target": pa.array(targets.values(), pa.float64()),
-        }
-        named = F.col("source").eqNullSafe(F.col("name"))
-        entries = sized.join(F.broadcast(spark.createDataFrame(pa.table(lanes))), named).drop("name")
+        rows, all_words = sized.agg(F.count("*"), F.sum("size")).first()
+        budget = (all_words or 0) if budget is None else budget
+        lanes = source_targets(_weighted_sources(sized, weights, hold), budget, max_epochs)
+        entries = sized.join(lanes.withColumnRenamed("source", "name"), _is_named()).drop("name", "weight")
         waiting = (F.col("size") > 0) & (F.col("target") > 0)
-        ordered = _sort_by_finish_time(entries.where(waiting), sum(row[2] for row in totals), max_epochs, seed, hold)
+        ordered = _sort_by_finish_time(entries.where(waiting), rows, max_epochs, seed, hold)
         queue = ordered.unionByName(entries.where(~waiting), allowMissingColumns=True)
         drawn = F.coalesce(F.col("position") + F.col("size") <= budget, F.lit(False))
         return Mix(docs, stage(queue.withColumn("drawn", drawn).drop("content", "lot", "lane"), "mix"))

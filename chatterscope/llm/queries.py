@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
-from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +10,7 @@ from pyspark.sql import functions as F
 from chatterscope.llm.language import identify_languages, train_languages
 from chatterscope.llm.line_frequency import remove_frequent_lines
 from chatterscope.llm.main_text import extract_main_text
-from chatterscope.llm.mixing import Source, Weights, mix_sources
+from chatterscope.llm.mixing import mix_sources
 from chatterscope.llm.packing import pack_pieces
 from chatterscope.llm.simhash import near_duplicate_classes
 from chatterscope.llm.substrings import remove_repeated_spans
@@ -46,9 +44,9 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
-def rotating_weights(sources: Sequence[Source]) -> Weights:
+def rotating_weights(rank: Column) -> Column:
     """Weights of 1, 2, 3, 1, 2, 3 and so on."""
-    return dict(zip(sources, cycle((1, 2, 3))))
+    return rank % 3 + 1
 
 
 def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

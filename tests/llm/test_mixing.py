@@ -2,18 +2,46 @@ from collections import Counter
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
 from chatterscope.llm.mixing import mix_sources, source_targets
 from chatterscope.llm.queries import rotating_weights, source_mix
 from tests.llm.support import corpus, document, odd_documents, ordered, prose, split_words, stored, with_clashes
 from tests.support import records, tuples
 
+SOURCES = "source string, source_size long, weight double"
 
-def test_excess_is_reshared_until_no_target_is_too_high():
-    targets = source_targets({"a": 1, "b": 10, "c": 89, "d": 5}, {"a": 1, "b": 1, "c": 2}, budget=100, max_epochs=3)
-    assert targets == {"a": 3, "b": 30, "c": 67, "d": 0}
+
+def test_excess_is_reshared_until_no_target_is_too_high(spark):
+    sources = spark.createDataFrame([("a", 1, 1.0), ("b", 10, 1.0), ("c", 89, 2.0), ("d", 5, 0.0)], SOURCES)
+    targets = source_targets(sources, budget=100, max_epochs=3)
+    assert dict(tuples(targets, "source", "target")) == {"a": 3, "b": 30, "c": 67, "d": 0}
+
+
+@pytest.mark.parametrize("weight", [-1.0, float("inf"), float("nan")])
+def test_unusable_weights_are_refused(spark, weight):
     with pytest.raises(ValueError):
-        source_targets({"a": 1}, {"a": -1}, 1, 1)
+        source_targets(spark.createDataFrame([("a", 1, weight)], SOURCES), 1, 1)
+
+
+def test_many_small_sources_beside_a_busy_one(spark, distributed):
+    names = [f"host{number}" if number % 3 else "busy" for number in range(900)]
+    rows = [document(number, "w " * (1 + number % 40), source=name) for number, name in enumerate(names)]
+    sizes = Counter()
+    for row in rows:
+        sizes[row["source"]] += len(split_words(row["text"]))
+    weights = {name: (rank % 3 + 1) * sizes[name] ** 0.25 for rank, name in enumerate(sorted(sizes))}
+    targets = {}
+    while True:
+        level = (sizes.total() - sum(targets.values())) / sum(weights[name] for name in sizes.keys() - targets.keys())
+        full = {name: 3 * size for name, size in sizes.items() if level * weights[name] >= 3 * size}
+        if full == targets:
+            break
+        targets = full
+
+    mix = mix_sources(corpus(spark, rows), lambda rank: rotating_weights(rank) * F.col("source_size") ** 0.25)
+    expected = {name: level * weight for name, weight in weights.items()} | targets
+    assert targets and dict(tuples(mix.report(), "source", "target")) == pytest.approx(expected)
 
 
 def test_every_prefix_has_the_target_shares_however_rows_are_partitioned(spark, distributed):
