@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Callable, Iterator
 from functools import partial
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,9 @@ _ENTRY_BYTES = 120
 # In UTF-8, accents that combine with the letter before them start with these bytes. How they combine depends on case.
 _COMBINING_MARK_BYTES = (b"\xcc", b"\xcd")
 
+# The small letters of the Latin, Greek and Cyrillic blocks. None of them combines with a neighbouring letter.
+_SMALL_LETTERS = [letter for letter in map(chr, range(0x530)) if unicodedata.category(letter) == "Ll"]
+
 
 class TextEncoder:
     """Encodes a whole text at once, which suits any vocabulary."""
@@ -59,25 +64,60 @@ class _WordCache(dict):
         return ids
 
 
+def _plain_words(letters: str, marks: str, special_tokens: list[str]) -> re.Pattern | None:
+    """A pattern for a run of letters and the marks after it, unless a special token could hide in such a word."""
+    if not letters or not marks:
+        return None
+    pattern = re.compile(f"([{letters}]+)([{re.escape(marks)}]*)")
+    return None if any(pattern.fullmatch(letters[0] + token) for token in special_tokens) else pattern
+
+
 class WordEncoder(TextEncoder):
     """Encodes each distinct word once. That gives the same ids if the vocabulary splits at white space and drops it.
 
     Where the vocabulary lower-cases, or parts a letter from a following comma or stop, that is done beforehand,
-    which halves the number of distinct words.
+    which halves the number of distinct words. A run of letters that it would not split goes straight to its subword
+    model, which takes a quarter of the time.
     """
 
     def __init__(self, vocabulary: str):
         super().__init__(vocabulary)
-        self._known = _WordCache(super().encode)
-        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
-        self._folds_case = normalizer is not None and normalizer.normalize_str("A") == "a"
+        self._known = _WordCache(self._encode_word)
+        self._subwords = self._tokenizer.model.tokenize
+        self._folds_case = self._parts("A") == ["a"]
+        parted = "".join(mark for mark in punctuation if self._parts(f"a{mark}") == ["a", mark])
         self._marks = [
             (re.compile(rf"[{mark}](?<=[a-z][{mark}])".encode()), f" {mark}".encode())
             for mark in ",."
-            if splitter is not None and len(splitter.pre_tokenize_str(f"a{mark}")) == 2
+            if mark in parted
         ]
-        special = [token.content.encode().lower() for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._delicate = [*special, *_COMBINING_MARK_BYTES]
+        special = [token.content.lower() for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._delicate = [*map(str.encode, special), *_COMBINING_MARK_BYTES]
+        self._spellings = dict(self._letter_spellings())
+        self._plain_word = _plain_words("".join(map(chr, self._spellings)), parted, special)
+
+    def _parts(self, text: str) -> list[str]:
+        """What the subword model gets to see of a text."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [part for part, _ in splitter.pre_tokenize_str(text)]
+
+    def _letter_spellings(self) -> Iterator[tuple[int, str]]:
+        """The code of each small letter that stays within its word, and how the subword model spells it."""
+        for letter in _SMALL_LETTERS:
+            alone = self._parts(letter)
+            if len(alone) == 1 and self._parts(f"a{letter}a") == [f"a{alone[0]}a"]:
+                yield ord(letter), alone[0]
+
+    def _encode_word(self, word: bytes) -> bytes:
+        plain = self._plain_word and self._plain_word.fullmatch(word.decode(errors="replace"))
+        if not plain:
+            return super().encode(word)
+        letters, marks = plain.groups()
+        if marks:
+            return self._known[letters.encode()] + self._known[marks.encode()]
+        subwords = self._subwords(letters.translate(self._spellings))
+        return b"".join([subword.id.to_bytes(ID_TYPE.itemsize, "little") for subword in subwords])
 
     def _simplified(self, text: bytes) -> bytes:
         lowered = text.lower()

@@ -3,7 +3,8 @@ import random
 import zlib
 from collections import defaultdict
 from functools import cache
-from itertools import chain
+from itertools import chain, cycle
+from string import punctuation
 
 import numpy as np
 import pytest
@@ -92,6 +93,21 @@ def test_encoding_word_by_word_changes_no_id(text):
     assert np.frombuffer(word_encoder().encode(text.encode()), "<u4").tolist() == ids_of(text)
 
 
+def test_every_letter_and_closing_mark_keeps_its_ids():
+    pairs = zip(map(chr, range(0x21, 0x600)), cycle(punctuation))
+    text = " ".join(f"{char} {char}{char}{mark} wa{char}ng{mark}{mark}. é{mark}{char}" for char, mark in pairs)
+    for word in text.split(" "):
+        assert np.frombuffer(word_encoder().encode(word.encode()), "<u4").tolist() == ids_of(word)
+
+
+@pytest.mark.parametrize("added", ["ell", "!?", "o!"])
+def test_an_added_token_is_found_inside_a_word(added):
+    extended = Tokenizer.from_str(tokenizer().to_str())
+    extended.add_special_tokens([added])
+    found = tokens.WordEncoder(extended.to_str()).encode(b"hello!?")
+    assert np.frombuffer(found, "<u4").tolist() == extended.encode("hello!?", add_special_tokens=False).ids
+
+
 def test_a_full_word_cache_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokens, "_CACHE_BYTES", 1000)
     assert np.frombuffer(word_encoder().encode(prose(0, 200).encode()), "<u4").tolist() == ids_of(prose(0, 200))
