@@ -4,6 +4,9 @@ Each source is a queue of its documents in shuffled order, repeated for every al
 finish time is the words of its queue up to and including it, divided by the source's share. All documents are sorted
 by that time and the list is cut at the budget. Every prefix of the mix then has the target proportions too, and no
 document comes a second time before all of its source have come once.
+
+A long document that straddles a source's target would hold up its queue and leave the source short. So in the epoch in
+which the target falls, and only from that document on, those that fit the gap go first.
 """
 
 from __future__ import annotations
@@ -25,6 +28,9 @@ from chatterscope.workspace import stage
 # Weights by the name of the source, or a function from its rank to an expression for its weight.
 Weights = Mapping[str | None, float] | Callable[[Column], Column]
 
+# Documents that fit the gap before a target are told apart in this many classes of size.
+_GAP_CLASSES = 4
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -101,6 +107,16 @@ def _words_before(rows: DataFrame, within: list[str], ranges: Column, order: lis
     return rows.join(offsets, keys).withColumn("before", F.col("offset") + earlier(keys, order)).drop("range", "offset")
 
 
+def _with_delay(queued: DataFrame, hold: Hold) -> DataFrame:
+    """Add ``delay``: 0 for the documents that end within the target, and for the rest their size against the gap."""
+    room = F.col("target") % F.col("source_size")
+    beyond = F.col("before") + F.col("size") > room
+    straddling = queued.where(beyond & (F.col("before") <= room))
+    gaps = hold(straddling.select("lane", (room - F.col("before")).alias("gap")))
+    size_class = F.ceil(F.least(F.try_divide(_GAP_CLASSES * F.col("size"), "gap"), F.lit(_GAP_CLASSES + 1)))
+    return queued.join(gaps, "lane").withColumn("delay", F.when(beyond, size_class).otherwise(0)).drop("gap")
+
+
 def _sort_by_finish_time(entries: DataFrame, rows: int, max_epochs: int, seed: int, hold: Hold) -> DataFrame:
     """Repeat entries for each ``epoch`` and add their ``position``, the words that finish before them."""
     resolution = max(1024, math.isqrt(rows))
@@ -108,9 +124,15 @@ def _sort_by_finish_time(entries: DataFrame, rows: int, max_epochs: int, seed: i
     lot_ranges = F.floor(F.col("lot") / 2.0**64 * resolution)
     queued = hold(_words_before(shuffled, ["lane"], lot_ranges, ["lot", *ROW_KEY], hold))
 
-    served = F.col("epoch") * F.col("source_size") + F.col("before") + F.col("size")
-    timed = queued.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
-    timed = timed.withColumn("finish", served / F.col("target"))
+    delayed = _with_delay(queued, hold).withColumnRenamed("before", "shuffled_before")
+    delay_ranges = F.col("delay") * 2 * resolution + lot_ranges
+    requeued = hold(_words_before(delayed, ["lane"], delay_ranges, ["shuffled_before"], hold))
+
+    holds_target = F.col("epoch") == F.floor(F.col("target") / F.col("source_size"))
+    ahead = F.when(holds_target, F.col("before")).otherwise(F.col("shuffled_before"))
+    served = F.col("epoch") * F.col("source_size") + ahead + F.col("size")
+    timed = requeued.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
+    timed = timed.withColumn("finish", served / F.col("target")).drop("delay", "shuffled_before", "content", "lot")
     # Queues only ever run dry, so ranges of equal ratio hold at most 1 / resolution of all words each.
     time_ranges = F.floor(F.log("finish") * resolution)
     return _words_before(timed, [], time_ranges, ["finish", "lane"], hold).withColumnRenamed("before", "position")
@@ -145,4 +167,4 @@ def mix_sources(
         ordered = _sort_by_finish_time(entries.where(waiting), rows, max_epochs, seed, hold)
         queue = ordered.unionByName(entries.where(~waiting), allowMissingColumns=True)
         drawn = F.coalesce(F.col("position") + F.col("size") <= budget, F.lit(False))
-        return Mix(docs, stage(queue.withColumn("drawn", drawn).drop("content", "lot", "lane"), "mix"))
+        return Mix(docs, stage(queue.withColumn("drawn", drawn).drop("content", "lane"), "mix"))

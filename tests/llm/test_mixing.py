@@ -73,7 +73,16 @@ def test_query_comes_near_each_target(spark, medium_dir):
         own = [row for row in found if row["source"] == source]
         assert own[0]["source_size"] == sum(row["size"] for row in own)
         excess = sum(row["taken"] for row in own) - own[0]["target"]
-        assert -max(row["size"] for row in own) < excess < 0.05 * own[0]["target"]
+        assert abs(excess) < min(max(row["size"] for row in own), 0.05 * own[0]["target"])
+
+
+@pytest.mark.parametrize("epochs_before", [0, 1])
+def test_short_documents_pass_a_long_one_that_straddles_the_target(spark, epochs_before):
+    sizes = [5000] * 6 + [10] * 60
+    rows = [document(number, prose(number, size), source="a") for number, size in enumerate(sizes)]
+    mix = mix_sources(corpus(spark, rows), {"a": 1}, budget=epochs_before * sum(sizes) + 500)
+    copies = Counter((size, taken // size - epochs_before) for size, taken in tuples(mix.report(), "size", "taken"))
+    assert copies == {(5000, 0): 6, (10, 1): 50, (10, 0): 10}
 
 
 def test_odd_rows_are_reported_and_drawn_alike(spark):
