@@ -69,7 +69,7 @@ def clean_post(text: Column, stopwords: Sequence[str]) -> Column:
 
 def split_at_white_space(text: Column) -> Column:
     """The pieces between single ASCII white-space characters, empty ones included."""
-    return F.split(_replace_each(text, dict.fromkeys(ASCII_WHITE_SPACE.replace(" ", ""), " ")), " ")
+    return F.split(text, r"\s")
 
 
 def post_terms(text: Column, stopwords: Sequence[str]) -> Column:
