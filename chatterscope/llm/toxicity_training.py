@@ -137,9 +137,9 @@ def _learn_terms(examples: DataFrame, base_rate: float, max_candidates: int) ->
 
 
 def _harmless_words(mentions: DataFrame) -> frozenset[str]:
-    """Ordinary words that lie close to a term, as "closer" does to "loser"."""
+    """Ordinary words that lie close to a term, as "closer" does to "loser", or begin with a stem, as "jerky" does."""
     toxic, clean = (F.count_distinct(F.when(F.col("toxic") == label, F.col("example"))) for label in (True, False))
-    counted = mentions.where("edits > 0").groupBy("word").agg(toxic.alias("pro"), clean.alias("contra"))
+    counted = mentions.where("word != term").groupBy("word").agg(toxic.alias("pro"), clean.alias("contra"))
     common = counted.where("contra >= 2 AND contra >= pro").orderBy(F.desc("contra"), "word")
     return frozenset(row.word for row in common.limit(_MAX_HARMLESS_WORDS).collect())
 

@@ -72,6 +72,15 @@ def test_labels_teach_new_stems_and_excuse_near_words(spark):
     assert score(model, "closer and closer and closer") == score(model, prose(100, 40)) == score(model, "") < 0.1
 
 
+def test_an_ordinary_word_that_begins_with_a_stem_is_excused(spark):
+    rows = [document(number, prose(number, 40) + " zorblatic" * (number < 4)) for number in range(100)]
+    rows += [document(number, prose(number, 40) + f" zorblat{prose(number, 1)}" * 3) for number in range(100, 115)]
+    labels = spark.createDataFrame([(row["doc_id"], int(row["doc_id"] >= 100)) for row in rows], LABELS)
+    model = train_toxicity(corpus(spark, rows), labels)
+    assert score(model, "zorblatic zorblatic zorblatic") == score(model, "") < 0.1
+    assert score(model, "zorblatter zorblatter zorblatter") > 0.5
+
+
 def test_odd_rows(spark, untrained):
     rows = odd_documents() + [document(1, prose("long", 30_000) + " you stupid, worthless idiot")]
     found = tuples(score_toxicity(with_clashes(corpus(spark, rows)), untrained), "doc_id", "score")
