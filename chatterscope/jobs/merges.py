@@ -6,7 +6,7 @@ and a merge whose tasks failed is simply run again.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,11 +22,21 @@ from chatterscope.sources.statuses import parse_fetches
 
 _CLUSTER_LIST = "array<struct<cluster_id:bigint,tweet:string>>"
 
+# The label of a segment that holds a load as it came, not yet reduced.
+_LOAD = "load"
 
-class CountedTable:
+
+def _loads(segments: Iterable[str]) -> list[str]:
+    return [name for name in segments if name.startswith(_LOAD)]
+
+
+class CountedTable(MergeTable):
     """A merge table that also tells, per key, how many different rows it has ever been given.
 
     A count cannot be merged twice, so the rows' identities are kept as a set beside the table and counted there.
+    A load is stored as it comes, in one pass without a shuffle, and shows its own identities until it is compacted.
+    Only then is it reduced to a row per key, and its identities added to the set.
+
     ``identity`` declares the key columns and then the row's id, and ``rest`` the other columns. The ``count`` is
     read as the last column but one.
     """
@@ -40,19 +50,31 @@ class CountedTable:
         reduce: Callable[[DataFrame], DataFrame],
         count: str,
     ):
-        self._rows = MergeTable(spark, f"{folder}/rows", f"{identity}, {rest}", reduce)
+        super().__init__(spark, f"{folder}/rows", f"{identity}, {rest}", reduce)
         self._receipts = MergeTable(spark, f"{folder}/receipts", identity, lambda known: known.distinct())
         self._identity, self._count = StructType.fromDDL(identity).names, count
 
-    def merge(self, rows: DataFrame) -> None:
-        self._receipts.merge(rows.select(self._identity))
-        self._rows.merge(rows)
-
     def read(self) -> DataFrame:
-        rows, keys = self._rows.read(), self._identity[:-1]
-        counts = self._receipts.read().groupBy(keys).agg(F.count("*").alias(self._count))
+        segments, keys = self._manifest().segments, self._identity[:-1]
+        if loads := _loads(segments):
+            rows = self._reduce(self._scan(segments))
+            known = self._receipts.read_segments().unionByName(self._identities(loads)).distinct()
+        else:
+            rows, known = super().read(), self._receipts.read()
+        counts = known.groupBy(keys).agg(F.count("*").alias(self._count))
         return rows.join(counts, keys).select(*rows.columns[:-1], self._count, rows.columns[-1])
 
+    def _store(self, load: DataFrame) -> dict[str, int]:
+        return self._write(load.select(StructType.fromDDL(self._schema).names), _LOAD)
+
+    def _compact(self, names: list[str]) -> dict[str, int]:
+        compacted = super()._compact(names)
+        self._receipts.merge(self._identities(_loads(names)))
+        return compacted
+
+    def _identities(self, loads: list[str]) -> DataFrame:
+        return self._scan(loads).select(self._identity)
+
 
 class MessageArchive:
     """Each message once, from its first delivery, with the number of its deliveries and the time of the last."""

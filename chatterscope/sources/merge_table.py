@@ -41,17 +41,21 @@ class MergeTable:
         segments = self._manifest().segments
         return self._reduce(self._scan(segments)) if len(segments) > 1 else self._scan(segments)
 
+    def read_segments(self) -> DataFrame:
+        """The rows as they are stored, in which a key may come more than once."""
+        return self._scan(self._manifest().segments)
+
     def merge(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows. Those of a micro-batch that is in the table already are skipped, so they count exactly once."""
         old = self._manifest()
         if batch_id is not None and batch_id <= old.batch_id:
             return
-        segments = old.segments | self._write(rows)
+        segments = old.segments | self._store(rows)
         names, sizes = list(segments), list(segments.values())
         similar = next((names[at:] for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), [])
         replaced = similar if len(similar) >= _COMPACTED_TOGETHER else []
         if replaced:
-            segments = {name: segments[name] for name in names[: -len(replaced)]} | self._write(self._scan(replaced))
+            segments = {name: segments[name] for name in names[: -len(replaced)]} | self._compact(replaced)
 
         new = _Manifest(old.version + 1, old.batch_id if batch_id is None else batch_id, segments)
         files.write_new_text(self._spark, self._own.claim(self._manifest_path(new.version)), json.dumps(asdict(new)))
@@ -62,9 +66,15 @@ class MergeTable:
     def _scan(self, names: Iterable[str]) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*(f"{self._path}/{name}" for name in names))
 
-    def _write(self, rows: DataFrame) -> dict[str, int]:
-        name = f"segment-{uuid.uuid4().hex}"
-        self._reduce(rows).write.parquet(self._own.claim(f"{self._path}/{name}"))
+    def _store(self, load: DataFrame) -> dict[str, int]:
+        return self._write(self._reduce(load))
+
+    def _compact(self, names: list[str]) -> dict[str, int]:
+        return self._write(self._reduce(self._scan(names)))
+
+    def _write(self, rows: DataFrame, label: str = "segment") -> dict[str, int]:
+        name = f"{label}-{uuid.uuid4().hex}"
+        rows.write.parquet(self._own.claim(f"{self._path}/{name}"))
         return {name: files.size_in_bytes(self._spark, f"{self._path}/{name}")}
 
     def _manifest_path(self, version: int) -> str:

@@ -37,6 +37,60 @@ def test_archive_ignores_the_order_overlap_and_repetition_of_loads(spark, folder
     ]
 
 
+def test_archive_reads_each_load_once(spark, folder):
+    def counted(post):
+        posts_read.add(1)
+        return post
+
+    posts_read = spark.sparkContext.accumulator(0)
+    posts = [message(number, number, "text", message_id=number % 2) for number in range(5)]
+    load = table(spark, "messages", spark.sparkContext.parallelize(posts, 2).map(counted))
+    archive = MessageArchive(spark, folder)
+    for _ in range(4):
+        archive.merge(load)
+    assert tuples(archive.table.read(), "message_id", "deliveries") == [(0, 3), (1, 2)]
+    assert posts_read.value == 4 * len(posts)
+
+
+def test_archive_counts_odd_and_repeated_posts_alike_before_and_after_compaction(spark, folder):
+    def merged(load):
+        MessageArchive(spark, folder).merge(table(spark, "messages", load).coalesce(1))
+        return tuples(MessageArchive(spark, folder).table.read(), "message_id", "post_id", "text", "deliveries")
+
+    # The null ids and the damaged payload are made up for the test.
+    odd = [
+        *[message(5, 10, "twice", message_id=1)] * 2,
+        message(6, 20, "again", message_id=1),
+        message(6, 20, b"same post id \xff", message_id=2),
+        *[message(None, 30, "", message_id=3)] * 2,
+        message(7, 5, None, message_id=4),
+        (8, None, at(5), at(5), None, b"no message id"),
+    ]
+    others = [(2, 6, "same post id \ufffd", 1), (3, None, "", 1)]
+    assert tuples(MessageArchive(spark, folder).table.read()) == merged([]) == []
+    for _ in range(4):
+        assert merged(odd) == [(1, 5, "twice", 2), *others]
+    for _ in range(5):
+        assert merged([message(9, 1, "earliest", message_id=1)]) == [(1, 9, "earliest", 3), *others]
+
+
+def test_archive_is_compacted_to_a_row_per_message_even_after_a_crash(spark, folder, monkeypatch):
+    def crash(*_):
+        raise OSError("made-up crash")
+
+    *earlier, last = (table(spark, "messages", [message(number, number, "text", message_id=1)]) for number in range(4))
+    archive = MessageArchive(spark, folder)
+    for load in earlier:
+        archive.merge(load)
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="made-up"):
+        patched.setattr(files, "write_new_text", crash)
+        archive.merge(last)
+    assert tuples(archive.table.read(), "post_id", "deliveries", "last_received_at") == [(0, 3, 2)]
+    archive.merge(last)
+    assert tuples(archive.table.read(), "post_id", "deliveries", "last_received_at") == [(0, 4, 3)]
+    assert archive.table.read_segments().count() == 1
+
+
 def test_an_older_or_damaged_crawl_overwrites_no_newer_text(spark, folder):
     def fetch(seconds, text):
         return 1, "alba", at(0), at(seconds), text and json.dumps({"full_text": text})
