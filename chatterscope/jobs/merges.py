Store delivery counts when the archive is compacted

Symptom: message_archive_merge read 7,257,154 rows for a feed of 1,000,000, in 9 scans and 13 stages.
Evidence: Reading the freshly compacted archive scanned its 997,003 receipts again and shuffled every message a second time (105 MB), only to attach the counts.
Fix: Compaction makes counts and receipts from one scan of the ids and writes them with the rows, so a fully compacted table is read by a plain scan. Archives stored earlier keep their counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 511 -> 513 s, shuffle 4.24 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 2.86 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2064 -> 1599 s, shuffle 25.64 -> 10.53 GB, spill 0.00 -> 0.00 GB, read 22.43 -> 17.29 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 537 -> 541 MB; with hot keys, at 1 GB of input CPU 614 -> 456 s, shuffle 4.20 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 2.83 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -7,38 +7,41 @@ and a merge whose tasks failed is simply run again.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chatterscope.functions.text import clean_corpus_text
 from chatterscope.operators import corpus, snapshots
 from chatterscope.operators.deliveries import first_deliveries
+from chatterscope.session import half_size_tasks
 from chatterscope.sources.merge_table import MergeTable
 from chatterscope.sources.messages import decode_posts
 from chatterscope.sources.statuses import parse_fetches
 
 _CLUSTER_LIST = "array<struct<cluster_id:bigint,tweet:string>>"
 
-# The label of a segment that holds a load as it came, not yet reduced.
-_LOAD = "load"
+# The labels of segments: a load as it came, counted rows with their receipts, and reduced rows without either.
+# The last kind is no longer written, but stored tables may have some. Their receipts are in a separate table.
+_LOAD, _COUNTED, _UNCOUNTED = "load", "counted", "segment"
 
 
-def _loads(segments: Iterable[str]) -> list[str]:
-    return [name for name in segments if name.startswith(_LOAD)]
+def _labels(segments: Iterable[str]) -> list[str]:
+    return [name.partition("-")[0] for name in segments]
 
 
 class CountedTable(MergeTable):
     """A merge table that also tells, per key, how many different rows it has ever been given.
 
-    A count cannot be merged twice, so the rows' identities are kept as a set beside the table and counted there.
-    A load is stored as it comes, in one pass without a shuffle, and shows its own identities until it is compacted.
-    Only then is it reduced to a row per key, and its identities added to the set.
+    A load is stored as it comes, in one pass without a shuffle. Compaction leaves a row per key with its count, so a
+    fully compacted table is read by a plain scan. A count cannot be merged twice, so the same write keeps each row's
+    identity as a *receipt*, from which several segments are counted anew. Receipts get files of their own, which
+    Parquet skips when only the rows are wanted.
 
     ``identity`` declares the key columns and then the row's id, and ``rest`` the other columns. The ``count`` is
-    read as the last column but one.
+    read as the last column but one. ``reduce`` takes rows and any further aggregates. It must never keep a row that
+    holds only a key and a count.
     """
 
     def __init__(
@@ -47,41 +50,60 @@ class CountedTable(MergeTable):
         folder: str,
         identity: str,
         rest: str,
-        reduce: Callable[[DataFrame], DataFrame],
+        reduce: Callable[..., DataFrame],
         count: str,
     ):
-        super().__init__(spark, f"{folder}/rows", f"{identity}, {rest}", reduce)
-        self._receipts = MergeTable(spark, f"{folder}/receipts", identity, lambda known: known.distinct())
+        super().__init__(spark, f"{folder}/rows", f"{identity}, {rest}, {count} bigint, receipt boolean", reduce)
+        self._older_receipts = MergeTable(spark, f"{folder}/receipts", identity, lambda known: known.distinct())
         self._identity, self._count = StructType.fromDDL(identity).names, count
+        self._keys, self._columns = self._identity[:-1], self._identity + StructType.fromDDL(rest).names
 
     def read(self) -> DataFrame:
-        segments, keys = self._manifest().segments, self._identity[:-1]
-        if loads := _loads(segments):
-            rows = self._reduce(self._scan(segments))
-            known = self._receipts.read_segments().unionByName(self._identities(loads)).distinct()
+        names = list(self._manifest().segments)
+        if _labels(names) == [_COUNTED]:
+            rows = self._scan(names).where(F.col(self._count).isNotNull()).dropna(subset=self._keys)
         else:
-            rows, known = super().read(), self._receipts.read()
-        counts = known.groupBy(keys).agg(F.count("*").alias(self._count))
-        return rows.join(counts, keys).select(*rows.columns[:-1], self._count, rows.columns[-1])
+            rows = self._reduce(self._rows(names)).join(self._counts(self._identities(names)), self._keys)
+        return rows.select(*self._columns[:-1], self._count, self._columns[-1])
+
+    def read_segments(self) -> DataFrame:
+        return self._rows(self._manifest().segments)
 
     def _store(self, load: DataFrame) -> dict[str, int]:
-        return self._write(load.select(StructType.fromDDL(self._schema).names), _LOAD)
+        return self._write(load.select(self._columns), _LOAD)
 
     def _compact(self, names: list[str]) -> dict[str, int]:
-        compacted = super()._compact(names)
-        self._receipts.merge(self._identities(_loads(names)))
-        return compacted
+        known, count = self._identities(names), F.col(self._count)
+        # Counts above one pass through the rows' own aggregation. A join would add to the memory of its tasks.
+        rows = self._rows(names).unionByName(self._counts(known).where(count > 1), allowMissingColumns=True)
+        counted = self._reduce(rows, F.coalesce(F.max(count), F.lit(1)).alias(self._count))
+        receipts = known.withColumn("receipt", F.lit(True))
+        # Identities take far more memory than their shuffled size suggests.
+        with half_size_tasks(self._spark):
+            return self._write(counted.unionByName(receipts, allowMissingColumns=True), _COUNTED)
+
+    def _rows(self, names: Iterable[str]) -> DataFrame:
+        return self._scan(names).where(F.col("receipt").isNull()).select(self._columns)
 
-    def _identities(self, loads: list[str]) -> DataFrame:
-        return self._scan(loads).select(self._identity)
+    def _identities(self, names: list[str]) -> DataFrame:
+        """Each identity once. Loads show their own, and those of counted rows are among the receipts."""
+        known = self._scan(names).where(F.col(self._count).isNull()).select(self._identity)
+        if _UNCOUNTED in _labels(names):
+            known = known.unionByName(self._older_receipts.read_segments().join(known, self._keys, "left_semi"))
+        return known.distinct()
+
+    def _counts(self, known: DataFrame) -> DataFrame:
+        return known.groupBy(self._keys).agg(F.count("*").alias(self._count))
 
 
 class MessageArchive:
     """Each message once, from its first delivery, with the number of its deliveries and the time of the last."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        def reduce(posts: DataFrame) -> DataFrame:
-            return first_deliveries(posts, F.max("last_received_at").alias("last_received_at"))
+        def reduce(posts: DataFrame, *aggregates: Column) -> DataFrame:
+            last = F.max("last_received_at").alias("last_received_at")
+            # Every post has a text, and a row that only brings a count has none.
+            return first_deliveries(posts, *aggregates, last, among=F.col("text").isNotNull())
 
         rest = "published_at timestamp, received_at timestamp, account string, text string, last_received_at timestamp"
         self.table = CountedTable(spark, folder, "message_id bigint, post_id bigint", rest, reduce, "deliveries")
@@ -94,9 +116,12 @@ class RekeyedSnapshots:
     """One cluster snapshot per run and window, from snapshots with wall-clock times and retry duplicates."""
 
     def __init__(self, spark: SparkSession, folder: str, slide: int = snapshots.SLIDE):
+        def reduce(stamped: DataFrame, *aggregates: Column) -> DataFrame:
+            # A row that only brings a count has no stored_at, so it is never the one written last.
+            return snapshots.last_writes(stamped, "clusters", *aggregates)
+
         ids = "run_id bigint, window_end timestamp, snapshot_id bigint"
         rest = f"stored_at timestamp, clusters {_CLUSTER_LIST}"
-        reduce = partial(snapshots.last_writes, entries="clusters")
         self.table = CountedTable(spark, folder, ids, rest, reduce, "writes")
         self._slide = slide
 

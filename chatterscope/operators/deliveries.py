@@ -16,13 +16,17 @@ GRACE_SECONDS = 10
 QUANTILE_ACCURACY = 2_000
 
 
-def first_deliveries(posts: DataFrame, *aggregates: Column) -> DataFrame:
-    """Each message's earliest post, ties to the lowest ``post_id``, with any aggregates over all its posts."""
-    fields = [name for name in posts.columns if name != "message_id"]
-    first = F.min_by(F.struct(*fields), F.struct("received_at", "post_id"))
+def first_deliveries(posts: DataFrame, *aggregates: Column, among: Column | None = None) -> DataFrame:
+    """Each message's earliest post, ties to the lowest ``post_id``, with any aggregates over all its posts.
+
+    With ``among``, only the rows for which it holds can be the earliest. The others still count in the aggregates.
+    """
+    computed = posts.select(*aggregates).columns
+    fields = [name for name in posts.columns if name not in ("message_id", *computed)]
+    arrival = F.struct("received_at", "post_id")
+    first = F.min_by(F.struct(*fields), arrival if among is None else F.when(among, arrival))
     reduced = posts.groupBy("message_id").agg(first.alias("_first"), *aggregates)
-    computed = reduced.columns[2:]
-    return reduced.select("message_id", *(f"_first.{name}" for name in fields if name not in computed), *computed)
+    return reduced.select("message_id", "_first.*", *computed)
 
 
 def _windows_missed(windows: SlidingWindows, grace: int) -> Column:

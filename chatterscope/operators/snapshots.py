@@ -46,10 +46,11 @@ def with_window_end(snapshots: DataFrame, slide: int = SLIDE) -> DataFrame:
     return snapshots.withColumn("window_end", floor_time("stored_at", slide))
 
 
-def last_writes(snapshots: DataFrame, entries: str) -> DataFrame:
-    """One snapshot per run and ``window_end``: the one written last, which supersedes the earlier attempts."""
-    kept = snapshots.groupBy(RUN_WINDOW).agg(_last_written("snapshot_id", "stored_at", entries).alias("kept"))
-    return kept.select(*RUN_WINDOW, "kept.*")
+def last_writes(snapshots: DataFrame, entries: str, *aggregates: Column) -> DataFrame:
+    """One snapshot per run and ``window_end``: the one written last, with any aggregates over all the attempts."""
+    last = _last_written("snapshot_id", "stored_at", entries)
+    kept = snapshots.groupBy(RUN_WINDOW).agg(last.alias("kept"), *aggregates)
+    return kept.select(*RUN_WINDOW, "kept.*", *snapshots.select(*aggregates).columns)
 
 
 def gaps(snapshots: DataFrame, slide: int = SLIDE) -> DataFrame:

@@ -38,3 +38,12 @@ def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+@contextmanager
+def half_size_tasks(spark: SparkSession) -> Iterator[None]:
+    """Halve the size up to which Spark combines shuffle partitions into one task, for the length of a block."""
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    usual = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(key))
+    with overriding(spark, {key: str(max(1, usual // 2))}):
+        yield

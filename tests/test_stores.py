@@ -91,6 +91,69 @@ def test_archive_is_compacted_to_a_row_per_message_even_after_a_crash(spark, fol
     assert archive.table.read_segments().count() == 1
 
 
+def redelivered(spark):
+    """Forty posts of ten messages."""
+    return table(spark, "messages", [message(number, number, "text", message_id=number % 10) for number in range(40)])
+
+
+def test_a_compacted_archive_is_read_by_one_scan_of_a_row_per_message(spark, folder):
+    archive = MessageArchive(spark, folder)
+    for _ in range(4):
+        archive.merge(redelivered(spark))
+    stored = archive.table.read()
+    assert [row.deliveries for row in stored.collect()] == [4] * 10
+    plan = stored._jdf.queryExecution().executedPlan()
+    assert plan.toString().count("FileScan") == 1 and "Exchange" not in plan.toString()
+    assert plan.collectLeaves().head().metrics().apply("numOutputRows").value() == 10
+
+
+def test_compaction_makes_counts_and_receipts_from_one_scan_of_the_ids(spark, folder, monkeypatch):
+    def noting_plan(stored, rows, *label):
+        rows.collect()
+        plans.append(rows._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0])
+        return write(stored, rows, *label)
+
+    archive, write, plans, settings = MessageArchive(spark, folder), MergeTable._write, [], spark.conf
+    task_size = settings.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    monkeypatch.setattr(MergeTable, "_write", noting_plan)
+    for _ in range(4):
+        archive.merge(redelivered(spark))
+    (compaction,) = plans[4:]
+    assert compaction.count("FileScan") == 2 and "ReusedExchange" in compaction
+    assert not [word for word in ("Join", "Window", "collect_") if word in compaction]
+    assert settings.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == task_size
+
+
+def test_a_post_without_time_or_id_is_still_a_first_delivery(spark, folder):
+    # The null times and ids are made up for the test.
+    posts = [(None, 1, None, None, None, b"blank"), message(2, 10, "x", message_id=1), (3, 2, None, None, None, b"")]
+    archive = MessageArchive(spark, folder)
+    for _ in range(5):
+        archive.merge(table(spark, "messages", posts).coalesce(1))
+        assert tuples(archive.table.read()) == [
+            (1, None, None, None, None, "blank", 2, 10),
+            (2, 3, None, None, None, "", 1, None),
+        ]
+
+
+def test_an_archive_with_a_separate_table_of_receipts_keeps_its_counts(spark, folder):
+    def store(name, rows, schema):
+        MergeTable(spark, f"{folder}/{name}", schema, lambda same: same).merge(spark.createDataFrame(rows, schema))
+
+    ids = "message_id bigint, post_id bigint"
+    rest = "published_at timestamp, received_at timestamp, account string, text string, last_received_at timestamp"
+    store("rows", [(1, 1, at(1), at(1), None, "first", at(3))], f"{ids}, {rest}")
+    # The last receipt is of a load that crashed before it was published.
+    store("receipts", [(1, 1), (1, 2), (1, 3), (2, 9)], ids)
+    archive = MessageArchive(spark, folder)
+    assert tuples(archive.table.read(), "text", "deliveries") == [("first", 3)]
+    load = table(spark, "messages", [message(number, number, "again", message_id=1) for number in range(3, 1_001)])
+    for _ in range(3):
+        archive.merge(load)
+        assert tuples(archive.table.read(), "text", "deliveries") == [("first", 1_000)]
+    assert archive.table.read_segments().count() == 1
+
+
 def test_an_older_or_damaged_crawl_overwrites_no_newer_text(spark, folder):
     def fetch(seconds, text):
         return 1, "alba", at(0), at(seconds), text and json.dumps({"full_text": text})
@@ -112,6 +175,19 @@ def test_snapshots_merged_again_are_counted_once(spark, folder):
     ]
 
 
+def test_snapshots_are_counted_alike_however_often_they_are_compacted(spark, folder):
+    # The null ids and times are made up for the test.
+    odd = [(5, None, at(21), None), (6, 1, None, None), *[(None, 2, at(21), None)] * 2]
+    writes = table(spark, "cluster_snapshots", [(9, 1, at(21), [(0.0, "early")]), (3, 1, at(39), None), *odd])
+    rekeyed = RekeyedSnapshots(spark, folder)
+    for _ in range(4):
+        rekeyed.merge(writes.limit(0))
+    assert tuples(rekeyed.table.read()) == []
+    for load in (writes, *[writes.where("snapshot_id = 3")] * 7):
+        rekeyed.merge(load.coalesce(1))
+        assert tuples(rekeyed.table.read()) == [(1, 20, 3, 39, 2, []), (2, 20, None, 21, 1, [])]
+
+
 def totals_table(spark, folder):
     return MergeTable(spark, folder, TOTALS, lambda rows: rows.groupBy("key").agg(F.sum("total").alias("total")))
 
