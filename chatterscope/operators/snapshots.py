Count a representative's windows and clusters in one aggregation

Symptom: representative_lifetimes wrote and read 47 MB of shuffle for 4 MB of snapshots.
Evidence: Its two distinct counts expanded each list entry, text included, into three rows, which then crossed two shuffles of 22 and 16 MB.
Fix: Count a window at a text's first listing in it, which needs no shuffle of its own, and gather the few cluster ids in a set. Totals are still partial before the shuffle, and nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 136 -> 125 s, shuffle 0.52 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 113 -> 70 MB; at 6 GB of input CPU 346 -> 227 s, shuffle 3.18 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 474 -> 222 MB; with hot keys, at 1 GB of input CPU 173 -> 172 s, shuffle 0.53 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 113 -> 70 MB.

@@ -65,16 +65,24 @@ def gaps(snapshots: DataFrame, slide: int = SLIDE) -> DataFrame:
 
 
 def lifetimes(kept: DataFrame) -> DataFrame:
-    """Per run and text, the windows and the number of clusters that the text represented."""
+    """Per run and text, the windows and the number of clusters that the text represented.
+
+    Two distinct counts would shuffle each text up to six times. Instead a window counts at a text's first listing in
+    it, which needs no shuffle after ``last_writes``, and the ids of a run's few clusters are gathered in a set.
+    """
+    listing = F.row_number().over(Window.partitionBy(*RUN_WINDOW, "tweet").orderBy("cluster_id"))
+    # collect_set alone would keep every NaN.
+    cluster_ids = F.array_distinct(F.collect_set("cluster_id"))
     return (
         kept.select(*RUN_WINDOW, F.inline("clusters"))
         .where(F.col("tweet").isNotNull())
+        .withColumn("counted_window", F.when(listing == 1, F.col("window_end")))
         .groupBy("run_id", "tweet")
         .agg(
-            F.count_distinct("window_end").alias("snapshot_count"),
+            F.count("counted_window").alias("snapshot_count"),
             F.min("window_end").alias("first_window_end"),
             F.max("window_end").alias("last_window_end"),
-            F.count_distinct("cluster_id").alias("cluster_count"),
+            F.size(cluster_ids).cast("bigint").alias("cluster_count"),
         )
     )
 

@@ -64,6 +64,37 @@ def test_lifetimes(spark):
     ]
 
 
+def test_lifetimes_of_odd_and_repeated_snapshots(spark):
+    nan = float("nan")
+    rows = [
+        (1, 1, at(21), [(0.0, "superseded"), (4.0, "x")]),
+        *[(2, 1, at(25), [None, (0.0, "x"), (1.0, "x"), (1.0, "x"), (2.0, None), (None, "X"), (3.0, "")])] * 2,
+        (2, 1, at(61), [(None, "x")]),
+        (3, 1, at(81), []),
+        (4, 1, at(101), None),
+        (5, 1, None, [(2.0, "x"), (0.0, "timeless")]),
+        (6, None, at(21), [(0.0, "x")]),
+        (7, 2, at(21), [(0.0, "zero"), (-0.0, "zero"), (0.5, "zero"), (nan, "nan"), (nan, "nan")]),
+        (8, 2, at(41), [(-0.0, "zero"), (nan, "nan")]),
+    ]
+    kept = snapshots.last_writes(snapshots.with_window_end(table(spark, "cluster_snapshots", rows)), "clusters")
+    assert tuples(snapshots.lifetimes(kept.limit(0))) == []
+    assert tuples(snapshots.lifetimes(kept)) == [
+        (None, "x", 1, 20, 20, 1),
+        (1, "", 1, 20, 20, 1),
+        (1, "X", 1, 20, 20, 0),
+        (1, "timeless", 0, None, None, 1),
+        (1, "x", 2, 20, 60, 3),
+        (2, "nan", 2, 20, 40, 1),
+        (2, "zero", 2, 20, 40, 2),
+    ]
+
+
+def test_lifetimes_count_a_window_once_even_if_it_comes_in_several_rows(spark):
+    stored = table(spark, "cluster_snapshots", [(1, 1, at(21), [(0.0, "x")]), (2, 1, at(25), [(1.0, "x")])])
+    assert tuples(snapshots.lifetimes(snapshots.with_window_end(stored))) == [(1, "x", 1, 20, 20, 2)]
+
+
 def test_bursts(spark):
     rows = [(at(5), ["old"])] * 9 + [(at(15), ["old", "new", "new"])] * 5 + [(at(15), ["old", "rare"])]
     posts = spark.createDataFrame(rows, "received_at timestamp, terms array<string>")

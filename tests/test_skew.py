@@ -87,6 +87,12 @@ def test_work_on_single_posts_needs_no_shuffle_no_python_and_no_other_columns(sp
     assert not [word for word in ("Exchange", "Python", "account", "published_at") if word in plan]
 
 
+def test_lifetimes_shuffle_the_snapshots_once_and_partial_totals_once(spark, data_dir):
+    plan = plan_of(QUERIES["representative_lifetimes"](spark, data_dir))
+    assert plan.count("Exchange") == 2 and "Expand" not in plan
+    assert all("partial_" in below for below in plan.split("Exchange")[1:])
+
+
 @pytest.fixture
 def lopsided(spark):
     """Made-up statuses, 95% of them by one account and with one hashtag."""
